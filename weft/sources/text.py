@@ -97,8 +97,8 @@ def parse_edge_lines(df: DataFrame, line: str = "line") -> DataFrame:
     parsed = (
         df.where((F.col(line) != "") & ~F.col(line).startswith("#"))
         .withColumn("_f", fields)
-        .withColumn("src", F.try_cast(F.get(F.col("_f"), 0), "long"))
-        .withColumn("dst", F.try_cast(F.get(F.col("_f"), 1), "long"))
+        .withColumn("src", F.get(F.col("_f"), 0).try_cast("long"))
+        .withColumn("dst", F.get(F.col("_f"), 1).try_cast("long"))
         .drop("_f")
     )
     return parsed.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
