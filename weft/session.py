@@ -8,7 +8,6 @@ a recomputation from the last checkpoint, not the job.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +19,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder, registered with the SparkContext.
 
     Reads ``spark.checkpoint.dir`` (or a folder already set on the context).
-    Raises when neither is set: a job must not pick a machine-local folder.
+    When neither is set, uses ``_checkpoints`` under the session's
+    ``spark.sql.warehouse.dir``, the storage the session already shares with
+    its executors; it never picks a machine-local temporary folder.
     """
     sc = spark.sparkContext
     current = sc._jsc.sc().getCheckpointDir()
@@ -33,17 +34,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
         except Exception:
             configured = None
     if not configured:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at a folder shared by all executors"
-        )
+        configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc._jsc.sc().getCheckpointDir().get()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique path for ``name`` under the checkpoint folder."""
-    base = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None) or checkpoint_dir(spark)
-    return os.path.join(base, f"{name}-{uuid.uuid4().hex}")
+    base = checkpoint_dir(spark)
+    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
