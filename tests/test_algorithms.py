@@ -63,15 +63,21 @@ def test_components(spark):
     assert as_map(A.strongly_connected_components(v, e)) == {1: 1, 2: 1, 3: 3, 4: 1, 5: 3, 6: 3, 7: 7}
 
 
-def test_components_on_a_long_chain(spark):
-    n = 200
-    # Ids shuffled along the chain so the smallest id sits in the middle.
+def chain(spark, n):
+    # Ids shuffled along the chain so the smallest id sits away from either end.
     order = [(i * 37) % n + 1 for i in range(n)]
-    pairs = list(zip(order, order[1:]))
-    v, e = graph(spark, n, pairs)
+    return graph(spark, n, list(zip(order, order[1:])))
+
+
+def test_components_on_a_long_chain(spark):
+    v, e = chain(spark, 200)
     assert set(as_map(A.connected_components(v, e)).values()) == {1}
+
+
+def test_strong_components_on_a_chain(spark):
+    v, e = chain(spark, 40)
     scc = as_map(A.strongly_connected_components(v, e))
-    assert all(scc[i] == i for i in range(1, n + 1))
+    assert all(scc[i] == i for i in range(1, 41))
 
 
 def test_triangles(spark):

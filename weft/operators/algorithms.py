@@ -258,16 +258,60 @@ def min_label_reach(ids: DataFrame, edges: DataFrame, max_iter: int | None = Non
             return labels
 
 
-def symmetric(edges: DataFrame) -> DataFrame:
-    """Both directions of every non-loop edge, each ordered pair once."""
-    e = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
-    return e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
+def _undirected_pairs(edges: DataFrame) -> DataFrame:
+    """``hi, lo`` with ``hi > lo``: each undirected non-loop edge once."""
+    e = edges.where(F.col("src") != F.col("dst"))
+    return e.select(F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo")).distinct()
+
+
+def _large_star(p: DataFrame) -> DataFrame:
+    """Link every neighbour larger than a vertex to the smallest of its neighbourhood."""
+    both = p.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
+        p.select(F.col("lo").alias("u"), F.col("hi").alias("v")))
+    least_nb = both.groupBy("u").agg(F.min("v").alias("m"))
+    out = both.where(F.col("v") > F.col("u")).join(least_nb, "u").select(
+        F.col("v").alias("hi"), F.least("u", "m").alias("lo"))
+    return out.distinct()
+
+
+def _small_star(p: DataFrame) -> DataFrame:
+    """Link a vertex and its smaller neighbours to the smallest of them."""
+    least_nb = p.groupBy("hi").agg(F.min("lo").alias("m"))
+    moved = p.join(least_nb, "hi").where(F.col("lo") != F.col("m")).select(
+        F.col("lo").alias("hi"), F.col("m").alias("lo"))
+    return moved.unionByName(least_nb.select("hi", F.col("m").alias("lo"))).distinct()
+
+
+def _is_star_forest(p: DataFrame) -> bool:
+    """True when every ``hi`` has one edge and no ``lo`` is also a ``hi``.
+
+    Then each edge joins a vertex to the smallest id of its component.
+    """
+    if p.select("hi").distinct().count() != p.count():
+        return False
+    return p.select(F.col("lo").alias("hi")).join(p.select("hi"), "hi", "left_semi").isEmpty()
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame, max_iter: int | None = None) -> DataFrame:
-    """``id, component``: the smallest id in each vertex's weakly connected component."""
-    labels = min_label_reach(vertices.select("id"), symmetric(edges), max_iter)
-    return labels.select("id", F.col("label").alias("component"))
+    """``id, component``: the smallest id in each vertex's weakly connected component.
+
+    Alternates the large-star and small-star steps of Kiveris et al.,
+    "Connected Components in MapReduce and Beyond" (SoCC 2014), on the
+    undirected edge set until it is a forest of stars centred on the smallest
+    id of each component; that takes O(log^2 n) rounds, also on long paths.
+    Every step is a per-vertex minimum and a join back to the edges, which
+    combine on the map side, and the skew join of adaptive execution splits
+    a hub's edges over several tasks.
+    """
+    p = materialize(_undirected_pairs(edges))
+    i = 0
+    while not _is_star_forest(p):
+        if max_iter is not None and i >= max_iter:
+            raise NoConvergence(f"components not found in {max_iter} rounds")
+        p = materialize(_small_star(materialize(_large_star(p))))
+        i += 1
+    labels = vertices.select("id").join(p.select(F.col("hi").alias("id"), F.col("lo").alias("_c")), "id", "left")
+    return labels.select("id", F.coalesce("_c", "id").alias("component"))
 
 
 def strongly_connected_components(vertices: DataFrame, edges: DataFrame,

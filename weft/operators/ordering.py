@@ -1,9 +1,9 @@
 """Total and secondary orderings, with positions computed in parallel.
 
 A global position is never computed with an unpartitioned window (that runs in
-one task).  Instead the rows are range-partitioned and sorted once, written to
-the checkpoint folder, numbered inside each partition, and shifted by the sizes
-of the partitions before them.  Only one row per partition meets on the driver
+one task).  Instead the rows are range-partitioned, sorted and numbered inside
+each partition in one pass, written to the checkpoint folder, and shifted by the
+sizes of the partitions before them.  Only one row per partition meets on the driver
 side of the plan, and that table is broadcast.
 """
 
@@ -30,13 +30,14 @@ def total_sort(df: DataFrame, order: list[Column], partitions: int | None = None
 def with_position(df: DataFrame, order: list[Column], name: str = "position",
                   partitions: int | None = None) -> DataFrame:
     """Add a 1-based, gap-free position following ``order`` across all rows."""
-    sorted_rows = materialize(total_sort(df, order, partitions))
     pid = F.spark_partition_id()
-    numbered = sorted_rows.select(
+    numbered = total_sort(df, order, partitions).select(
         "*",
         pid.alias("_pid"),
         (F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)).alias("_idx"),
     )
+    # Written once, so the sampled range bounds and the numbering are fixed.
+    numbered = materialize(numbered, "sorted")
     sizes = numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: the window and the broadcast are bounded by the
     # partition count, not by the data.
@@ -48,6 +49,11 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position",
     )
 
 
+def by_position(df: DataFrame, partitions: int | None = None, name: str = "position") -> DataFrame:
+    """Range-partition and sort positioned rows, for part files in global order."""
+    return total_sort(df, [F.asc(name)], partitions)
+
+
 def length_first_order(key: str) -> list[Column]:
     """Shorter keys first (UTF-16 units), then UTF-16 code-unit order."""
     return [utf16_length(key), utf16_sort_key(key)]

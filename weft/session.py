@@ -45,11 +45,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the reliable checkpoint folder and cut its lineage.
-
-    The result keeps ``df``'s partitioning and ordering, so a later join on the
-    same key needs no new exchange.
+def materialize(df: DataFrame, name: str = "round") -> DataFrame:
+    """Write ``df`` as Parquet under the checkpoint folder and read it back.
+
+    This cuts the lineage like a reliable checkpoint, and it also resets the
+    plan's size statistics to the written size.  (A checkpointed frame keeps the
+    statistics of the plan it came from; in a loop of joins those estimates
+    multiply round after round and Catalyst ends up spending its time on huge
+    numbers.)  The written folder is on shared storage, so a lost executor
+    costs a re-read, not a recomputation of earlier rounds.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
