@@ -94,9 +94,17 @@ def read_stream_table(
 ):
     """Open one input table as a file stream with its declared schema.
 
-    New Parquet files landing in the table's directory become new micro-batches.
+    New Parquet files landing in the table's folder become new micro-batches,
+    oldest first.  A table stored as a single file is streamed from its parent
+    folder, filtered to that file name.
     """
+    path = table_path(data_dir, name)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(data_dir, name))
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
+        return reader.option("pathGlobFilter", hpath.getName()).parquet(hpath.getParent().toString())
+    return reader.parquet(path)
