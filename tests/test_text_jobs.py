@@ -106,3 +106,9 @@ def test_approximations(spark, sf001):
     below = sum(c for length, c in hist.items() if length < med)
     above = sum(c for length, c in hist.items() if length > med)
     assert med in hist and below <= n / 2 + 0.01 * n and above <= n / 2 + 0.01 * n
+
+
+def test_combined_count_pre_aggregates_before_its_one_exchange(spark, sf0001):
+    plan = tj.word_count_combined_job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert plan.index("partial_sum") > plan.index("Exchange")  # printed top-down: partial below the exchange

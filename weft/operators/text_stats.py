@@ -36,18 +36,16 @@ def word_count(df: DataFrame, text: Column | str = "line") -> DataFrame:
 
 
 def word_count_combined(df: DataFrame, text: Column | str = "line") -> DataFrame:
-    """``word, n`` with an explicit per-partition pre-aggregation.
+    """``word, n`` counted in two phases: per input partition, then per word.
 
-    Counts are summed inside each input partition first (no exchange), then the
-    partial counts are shuffled and summed.  The rows equal :func:`word_count`.
+    The plan's partial aggregation is the combiner: each task sums its own
+    words in a hash map before the exchange, so only one row per word and task
+    is shuffled, and a very frequent word costs no more network than a rare
+    one.  (Grouping on the partition id as well would add a second exchange.)
+    The rows equal :func:`word_count`.
     """
-    partial = (
-        words(df, text)
-        .withColumn("_part", F.spark_partition_id())
-        .groupBy("_part", "word")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    return partial.groupBy("word").agg(F.sum("n").cast("long").alias("n"))
+    counted = words(df, text).groupBy("word").agg(F.sum(F.lit(1)).cast("long").alias("n"))
+    return counted
 
 
 def chained_word_count(df: DataFrame, text: Column | str = "line") -> DataFrame:
