@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import collections
 import heapq
+import os
 
 import pytest
 
+from tests.oracle import assert_same, duck
 from weft.operators import algorithms as A
+from weft.plans import member_algorithms as ma
+from weft.plans.member_graph import member_graph
 
 
 def graph(spark, n_or_ids, pairs, weights=None):
@@ -159,3 +163,49 @@ def test_random_graphs_match_python_models(spark, seed):
         nb[b].add(a)
     tri = {i: sum(1 for x in nb[i] for y in nb[i] if x < y and y in nb[x]) for i in range(1, n + 1)}
     assert as_map(A.triangle_counts(v, e)) == tri
+
+
+SQL_CASES = [
+    (ma.member_connected_components, ma.CONNECTED_COMPONENTS_SQL),
+    (ma.member_component_sizes, ma.COMPONENT_SIZES_SQL),
+    (ma.components_masked_to_known, ma.COMPONENTS_MASKED_SQL),
+    (ma.member_strong_components, ma.STRONG_COMPONENTS_SQL),
+    (ma.strong_components_per_weak, ma.STRONG_PER_WEAK_SQL),
+    (ma.max_reachable_score, ma.MAX_REACHABLE_SQL),
+    (ma.member_triangle_counts, ma.TRIANGLE_COUNTS_SQL),
+    (ma.clustering_coefficient, ma.CLUSTERING_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", SQL_CASES, ids=[c[0].__name__ for c in SQL_CASES])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_member_algorithms_match_sql(spark, data_root, job, sql, folder):
+    data_dir = os.path.join(data_root, folder)
+    assert_same(job(spark, data_dir), duck(data_dir), sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_member_pagerank_matches_python_model(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    g = member_graph(spark, data_dir)
+    ids = [r.id for r in g.vertices.select("id").collect()]
+    pairs = [(r.src, r.dst) for r in g.edges.select("src", "dst").collect()]
+    out = collections.defaultdict(list)
+    for a, b in pairs:
+        out[a].append(b)
+    rank, delta, senders = {i: 0.15 for i in ids}, {i: 0.15 for i in ids}, set(ids)
+    while True:
+        msgs = collections.defaultdict(float)
+        for v in senders:
+            if delta[v] > 0.001:
+                for d in out[v]:
+                    msgs[d] += delta[v] / len(out[v])
+        if not msgs:
+            break
+        for v, s in msgs.items():
+            delta[v] = 0.85 * s
+            rank[v] += delta[v]
+        senders = set(msgs)
+    got = {r.id: r.rank for r in ma.member_pagerank(spark, data_dir).collect()}
+    assert got.keys() == rank.keys()
+    assert all(got[k] == pytest.approx(rank[k], rel=1e-9) for k in rank)

@@ -168,3 +168,16 @@ EDGE_LIST_TRIANGLES_SQL = f"""
     SELECT count(*)::BIGINT AS triangles
     FROM e x JOIN e y ON x.b = y.a JOIN e z ON z.a = x.a AND z.b = y.b
 """
+_EDGE_VERTICES = f"SELECT src AS id FROM ({EDGES_SQL}) UNION SELECT dst FROM ({EDGES_SQL})"
+EDGE_LIST_COMPONENTS_SQL = f"""
+    WITH RECURSIVE e AS (SELECT src AS a, dst AS b FROM ({EDGES_SQL}) UNION SELECT dst, src FROM ({EDGES_SQL})),
+    reach(id, other) AS (
+        SELECT id, id FROM ({_EDGE_VERTICES})
+        UNION
+        SELECT r.id, e.b FROM reach r JOIN e ON e.a = r.other)
+    SELECT id, min(other) AS component FROM reach GROUP BY id
+"""
+EDGE_LIST_COMPONENT_LABELS_SQL = f"SELECT DISTINCT component FROM ({EDGE_LIST_COMPONENTS_SQL})"
+EDGE_LIST_COMPONENT_SIZES_SQL = f"""
+    SELECT component, count(*)::BIGINT AS size FROM ({EDGE_LIST_COMPONENTS_SQL}) GROUP BY component
+"""

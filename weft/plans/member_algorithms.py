@@ -12,7 +12,7 @@ from pyspark.sql.window import Window
 
 from weft.operators import algorithms as A
 from weft.operators import graph as G
-from weft.plans.member_graph import member_graph, members
+from weft.plans.member_graph import LINKS_SQL, VERTICES_SQL, member_graph, members
 
 RESET = 0.15
 TOL = 0.001
@@ -106,3 +106,59 @@ def pagerank_top_members(spark: SparkSession, data_dir: str, k: int = 20) -> Dat
     # The window runs over at most k rows.
     w = Window.orderBy(F.desc("rank"), F.asc("id"))
     return named.select(F.row_number().over(w).cast("int").alias("position"), "id", "name", "rank")
+
+
+# Plain-SQL statements of the same results, over the raw tables by name.  The
+# component statements enumerate every reachable pair, so they suit small data only.
+_REACH_SQL = """
+    e AS ({edges}),
+    reach(id, other) AS (
+        SELECT id, id FROM ({vertices})
+        UNION
+        SELECT r.id, e.b FROM reach r JOIN e ON e.a = r.other)
+"""
+_UNDIRECTED = f"SELECT src AS a, dst AS b FROM ({LINKS_SQL}) UNION SELECT dst, src FROM ({LINKS_SQL})"
+_DIRECTED = f"SELECT DISTINCT src AS a, dst AS b FROM ({LINKS_SQL})"
+
+CONNECTED_COMPONENTS_SQL = f"""
+    WITH RECURSIVE {_REACH_SQL.format(edges=_UNDIRECTED, vertices=VERTICES_SQL)}
+    SELECT id, min(other) AS component FROM reach GROUP BY id
+"""
+COMPONENT_SIZES_SQL = f"""
+    SELECT component, count(*)::BIGINT AS size FROM ({CONNECTED_COMPONENTS_SQL}) GROUP BY component
+"""
+COMPONENTS_MASKED_SQL = f"""
+    SELECT id, component FROM ({CONNECTED_COMPONENTS_SQL}) WHERE id IN (SELECT member_id FROM members)
+"""
+STRONG_COMPONENTS_SQL = f"""
+    WITH RECURSIVE {_REACH_SQL.format(edges=_DIRECTED, vertices=VERTICES_SQL)}
+    SELECT x.id, min(x.other) AS component
+    FROM reach x JOIN reach y ON y.id = x.other AND y.other = x.id
+    GROUP BY x.id
+"""
+STRONG_PER_WEAK_SQL = f"""
+    SELECT w.component, count(*)::BIGINT AS size, count(DISTINCT s.component)::BIGINT AS strong
+    FROM ({CONNECTED_COMPONENTS_SQL}) w JOIN ({STRONG_COMPONENTS_SQL}) s ON s.id = w.id
+    GROUP BY w.component
+"""
+MAX_REACHABLE_SQL = f"""
+    WITH RECURSIVE {_REACH_SQL.format(edges=_DIRECTED, vertices=VERTICES_SQL)},
+    v AS ({VERTICES_SQL})
+    SELECT r.other AS id, max(v.score) AS best FROM reach r JOIN v ON v.id = r.id GROUP BY r.other
+"""
+_SIMPLE = f"SELECT DISTINCT least(src, dst) AS a, greatest(src, dst) AS b FROM ({LINKS_SQL}) WHERE src <> dst"
+TRIANGLE_COUNTS_SQL = f"""
+    WITH e AS ({_SIMPLE}),
+    t AS (SELECT x.a, x.b, y.b AS c FROM e x JOIN e y ON x.b = y.a JOIN e z ON z.a = x.a AND z.b = y.b),
+    per AS (SELECT id, count(*) AS n
+            FROM (SELECT a AS id FROM t UNION ALL SELECT b FROM t UNION ALL SELECT c FROM t) GROUP BY id)
+    SELECT v.id, coalesce(per.n, 0)::BIGINT AS triangles FROM ({VERTICES_SQL}) v LEFT JOIN per ON per.id = v.id
+"""
+CLUSTERING_SQL = f"""
+    WITH e AS ({_SIMPLE}),
+    deg AS (SELECT id, count(*) AS d FROM (SELECT a AS id FROM e UNION ALL SELECT b FROM e) GROUP BY id),
+    tri AS ({TRIANGLE_COUNTS_SQL})
+    SELECT tri.id, coalesce(deg.d, 0)::BIGINT AS degree,
+           CASE WHEN deg.d >= 2 THEN tri.triangles / (deg.d * (deg.d - 1) / 2.0) END AS coefficient
+    FROM tri LEFT JOIN deg ON deg.id = tri.id
+"""
