@@ -19,7 +19,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weft.session import materialize
+from weft.operators.ordering import with_position
+from weft.session import keep_partitioned, materialize
 
 
 def _union_all(frames: list[DataFrame]) -> DataFrame:
@@ -49,7 +50,7 @@ def transition_edges(edges: DataFrame) -> DataFrame:
     """
     deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_deg"))
     w = edges.select("src", "dst").join(deg, "src").select("src", "dst", (1.0 / F.col("_deg")).alias("w"))
-    return materialize(w.repartition("src"))
+    return keep_partitioned(w, "src")
 
 
 def _send(frontier: DataFrame, w: DataFrame, value: str) -> DataFrame:
@@ -157,7 +158,7 @@ def propagate_best(
     """
     agg = F.min if better == "min" else F.max
     improves = (lambda new, old: new < old) if better == "min" else (lambda new, old: new > old)
-    e = materialize(edges.repartition("src"))
+    e = keep_partitioned(edges, "src")
     state = materialize(initial.select("id", "value").groupBy("id").agg(agg("value").alias("value")))
     frontier = state
     i = 0
@@ -200,12 +201,23 @@ def max_reachable(vertices: DataFrame, edges: DataFrame, value: str, max_iter: i
     """``id, best``: the largest non-null ``value`` among vertices reaching each vertex.
 
     A vertex reaches itself.  ``best`` is null when no vertex reaching it has a
-    value.
+    value.  Vertices are renumbered by descending value (nulls last, then id),
+    so the best value reaching a vertex is that of the smallest number reaching
+    it, which :func:`min_label_reach` finds with label jumping in few rounds,
+    also along long paths.
     """
-    start = vertices.where(F.col(value).isNotNull()).select("id", F.col(value).alias("value"))
-    best = propagate_best(start, edges.select("src", "dst"), lambda x: x, "max", max_iter)
-    out = vertices.select("id").join(best, "id", "left")
-    return out.select("id", F.col("value").alias("best"))
+    ranked = with_position(vertices.select("id", F.col(value).alias("_v")),
+                           [F.desc_nulls_last("_v"), F.asc("id")], name="_r")
+    ranked = materialize(ranked, "ranked")
+    to_rank = ranked.select("id", "_r")
+    e = (edges.select("src", "dst")
+         .join(to_rank.select(F.col("id").alias("src"), F.col("_r").alias("_rs")), "src")
+         .join(to_rank.select(F.col("id").alias("dst"), F.col("_r").alias("_rd")), "dst")
+         .select(F.col("_rs").alias("src"), F.col("_rd").alias("dst")))
+    labels = min_label_reach(ranked.select(F.col("_r").alias("id")), e, max_iter)
+    own = labels.join(to_rank.select(F.col("_r").alias("id"), F.col("id").alias("vid")), "id")
+    best = ranked.select(F.col("_r").alias("label"), F.col("_v").alias("best"))
+    return own.join(best, "label").select(F.col("vid").alias("id"), "best")
 
 
 # ---------------------------------------------------------------------------
@@ -233,7 +245,7 @@ def min_label_reach(ids: DataFrame, edges: DataFrame, max_iter: int | None = Non
         e = (e.join(cls.select(F.col("id").alias("src"), F.col(group).alias("_gs")), "src")
              .join(cls.select(F.col("id").alias("dst"), F.col(group).alias("_gd")), "dst")
              .where(F.col("_gs") == F.col("_gd")).select("src", "dst"))
-    e = materialize(e.distinct().repartition("src"))
+    e = keep_partitioned(e.distinct(), "src")
     labels = materialize(ids.select("id", F.col("id").alias("label")))
     i = 0
     while True:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -59,3 +60,14 @@ def materialize(df: DataFrame, name: str = "round") -> DataFrame:
     path = scratch_path(spark, name)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def keep_partitioned(df: DataFrame, *cols: str) -> DataFrame:
+    """Hash-partition ``df`` on ``cols`` once and keep it for reuse.
+
+    For a table that stays the same through a loop (the edges): every round's
+    join finds it already partitioned on the join key, so only the round's small
+    frontier is exchanged.  The kept blocks spill to disk; blocks lost with an
+    executor are recomputed from the table's short lineage.
+    """
+    return df.repartition(*cols).persist(StorageLevel.MEMORY_AND_DISK)
