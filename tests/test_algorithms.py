@@ -209,3 +209,60 @@ def test_member_pagerank_matches_python_model(spark, data_root, folder):
     got = {r.id: r.rank for r in ma.member_pagerank(spark, data_dir).collect()}
     assert got.keys() == rank.keys()
     assert all(got[k] == pytest.approx(rank[k], rel=1e-9) for k in rank)
+
+
+def _member_edges(spark, data_dir, weighted=False):
+    g = member_graph(spark, data_dir)
+    ids = [r.id for r in g.vertices.select("id").collect()]
+    cols = ["src", "dst", "weight"] if weighted else ["src", "dst"]
+    return ids, [tuple(r) for r in g.edges.select(*cols).collect()]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_member_personalized_pagerank_matches_python_model(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    ids, pairs = _member_edges(spark, data_dir)
+    out = collections.defaultdict(list)
+    for a, b in pairs:
+        out[a].append(b)
+    src = ma.PERSONALIZED_SOURCE
+    rank, delta, senders = {src: 0.15}, {src: 0.15}, {src}
+    while True:
+        msgs = collections.defaultdict(float)
+        for v in senders:
+            if delta[v] > 0.001:
+                for d in out[v]:
+                    msgs[d] += delta[v] / len(out[v])
+        if not msgs:
+            break
+        for v, s in msgs.items():
+            new = 0.85 * s
+            old = rank.get(v, 0.0)
+            rank[v], delta[v] = (old + new, new) if v == src else (new, new - old)
+        senders = set(msgs)
+    got = {r.id: r.rank for r in ma.member_personalized_pagerank(spark, data_dir).collect()}
+    assert got.keys() == set(ids)
+    assert all(got[k] == pytest.approx(rank.get(k, 0.0), rel=1e-9, abs=1e-12) for k in ids)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_member_shortest_paths_match_dijkstra(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    ids, edges = _member_edges(spark, data_dir, weighted=True)
+    out_deg = collections.Counter(a for a, _, _ in edges)
+    source = min(out_deg, key=lambda v: (-out_deg[v], v))
+    adj = collections.defaultdict(list)
+    for a, b, w in edges:
+        if w is not None:
+            adj[a].append((b, float(w)))
+    dist, heap = {source: 0.0}, [(0.0, source)]
+    while heap:
+        d, x = heapq.heappop(heap)
+        if d > dist[x]:
+            continue
+        for y, w in adj[x]:
+            if d + w < dist.get(y, float("inf")):
+                dist[y] = d + w
+                heapq.heappush(heap, (d + w, y))
+    got = {r.id: r.distance for r in ma.member_shortest_paths(spark, data_dir).collect()}
+    assert got == {i: dist.get(i, float("inf")) for i in ids}
