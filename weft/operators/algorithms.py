@@ -87,6 +87,7 @@ def pagerank(vertices: DataFrame, edges: DataFrame, tol: float = 0.001, reset: f
         rounds.append(recv)
         frontier = recv.where(F.col("delta") > tol)
         i += 1
+    w.unpersist()
     ranks = vertices.select("id")
     if rounds:
         gained = _union_all(rounds).groupBy("id").agg(F.sum("delta").alias("_gain"))
@@ -132,6 +133,7 @@ def personalized_pagerank(vertices: DataFrame, edges: DataFrame, source: int, to
         state = materialize(state.join(upd.select("id"), "id", "left_anti").unionByName(upd.select("id", "rank")))
         frontier = upd.where(F.col("delta") > tol).select("id", "delta")
         i += 1
+    w.unpersist()
     ranks = vertices.select("id").join(state, "id", "left")
     return ranks.select("id", F.coalesce("rank", F.lit(0.0)).alias("rank"))
 
@@ -179,6 +181,7 @@ def propagate_best(
         state = materialize(state.join(improved.select("id"), "id", "left_anti").unionByName(improved))
         frontier = improved
         i += 1
+    e.unpersist()
     return state
 
 
@@ -267,6 +270,7 @@ def min_label_reach(ids: DataFrame, edges: DataFrame, max_iter: int | None = Non
         labels = step.select("id", "label")
         i += 1
         if not changed:
+            e.unpersist()
             return labels
 
 
