@@ -7,6 +7,7 @@ import heapq
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.oracle import assert_same, duck
 from weft.operators import algorithms as A
@@ -266,3 +267,54 @@ def test_member_shortest_paths_match_dijkstra(spark, data_root, folder):
                 heapq.heappush(heap, (d + w, y))
     got = {r.id: r.distance for r in ma.member_shortest_paths(spark, data_dir).collect()}
     assert got == {i: dist.get(i, float("inf")) for i in ids}
+
+
+def _propagated_distances(v, e, source, weight=None):
+    inf = F.lit(float("inf"))
+    start = v.select("id", F.when(F.col("id") == source, 0.0).otherwise(inf).alias("d"))
+    step = F.col(weight) if weight else F.lit(1.0)
+    out = A.propagate(start, e, "d", inf, update=lambda a, m: F.least(a, m), merge=F.min,
+                      to_dst=lambda sv, dv: F.when(sv + step < dv, sv + step))
+    return as_map(out, val="value")
+
+
+def test_propagate_gives_shortest_paths(spark):
+    pairs = [(2, 1), (2, 4), (3, 2), (3, 6), (4, 1), (5, 2), (5, 3), (5, 6)]
+    v, e = graph(spark, 6, pairs, [7, 2, 4, 3, 1, 2, 8, 3])
+    assert _propagated_distances(v, e, 3, "weight") == {1: 7.0, 2: 4.0, 3: 0.0, 4: 6.0, 5: float("inf"),
+                                                        6: 3.0}
+
+
+def test_propagate_min_labels_both_ways_are_components(spark):
+    v, e = graph(spark, 7, CC_EDGES)
+    out = A.propagate(v.select("id", F.col("id").alias("c")), e, "c", F.lit(None).cast("long"),
+                      update=lambda a, m: F.least(a, F.coalesce(m, a)), merge=F.min,
+                      to_dst=lambda s, d: F.when(s < d, s), to_src=lambda s, d: F.when(d < s, d))
+    assert as_map(out, val="value") == as_map(A.connected_components(v, e))
+
+
+def test_propagate_checks_its_arguments(spark):
+    v, e = graph(spark, 3, [(1, 2)])
+    with pytest.raises(ValueError):
+        A.propagate(v.select("id", F.lit(0).alias("x")), e, "x", F.lit(0), lambda a, m: a, F.min,
+                    to_dst=lambda s, d: s, active_direction="sideways")
+    with pytest.raises(ValueError):
+        A.propagate(v.select("id", F.lit(0).alias("x")), e, "x", F.lit(0), lambda a, m: a, F.min)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_member_hop_distances_match_bfs(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    ids, pairs = _member_edges(spark, data_dir)
+    adj = collections.defaultdict(set)
+    for a, b in pairs:
+        adj[a].add(b)
+    want, frontier, hop = {ma.PERSONALIZED_SOURCE: 0.0}, [ma.PERSONALIZED_SOURCE], 0
+    while frontier:
+        hop += 1
+        nxt = {y for x in frontier for y in adj[x] if y not in want}
+        for y in nxt:
+            want[y] = float(hop)
+        frontier = list(nxt)
+    got = {r.id: r.hops for r in ma.member_hop_distances(spark, data_dir).collect()}
+    assert got == {i: want.get(i, float("inf")) for i in ids}

@@ -155,3 +155,12 @@ def test_generated_graph_shortest_paths_are_hop_counts(spark, sf0001):
             want.setdefault(y, float(hop))
         frontier = list(set(nxt))
     assert d == {v: want.get(v, float("inf")) for v in d}
+
+
+def test_canonical_edges_point_upwards_and_keep_repeats(spark, sf0001):
+    plain = ej.edge_list_edges(spark, sf0001)
+    canon = ej.edge_list_edges(spark, sf0001, canonical=True)
+    assert canon.count() == plain.count()
+    assert canon.where(F.col("src") > F.col("dst")).isEmpty()
+    want = sorted((r.line_id, min(r.src, r.dst), max(r.src, r.dst)) for r in plain.collect())
+    assert sorted(tuple(r) for r in canon.collect()) == want

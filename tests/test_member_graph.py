@@ -58,7 +58,10 @@ def people(spark):
 
 def test_people_degrees(spark):
     g = people(spark)
-    as_map = lambda df: {r.id: r.degree for r in df.collect()}
+
+    def as_map(df):
+        return {r.id: r.degree for r in df.collect()}
+
     assert as_map(G.in_degrees(g.edges)) == {1: 2, 2: 2, 3: 1, 4: 1, 6: 2}
     assert as_map(G.out_degrees(g.edges)) == {2: 2, 3: 2, 4: 1, 5: 3}
     assert as_map(G.degrees(g.edges)) == {1: 2, 2: 4, 3: 3, 4: 2, 5: 3, 6: 2}
@@ -67,6 +70,15 @@ def test_people_degrees(spark):
     assert mean == {1: 42.0, 2: 60.0, 6: 60.0}
 
 
+def test_map_triplets_recomputes_edges_from_endpoints(spark):
+    g = people(spark)
+    gap = G.map_triplets(g, ["age"], ["age"], weight=(F.col("src_age") - F.col("dst_age")).cast("int"))
+    got = {(r.src, r.dst): r.weight for r in gap.edges.collect()}
+    ages = {1: 28, 2: 27, 3: 65, 4: 42, 5: 55, 6: 50}
+    assert got == {(a, b): ages[a] - ages[b] for a, b in got}
+    assert len(got) == 8 and gap.vertices is g.vertices
+
+
 def test_build_adds_missing_vertices(spark):
     v = spark.createDataFrame([(i, f"n{i}", "r") for i in (2, 3, 4, 5, 7)], "id long, name string, role string")
     e = spark.createDataFrame([(3, 7), (5, 3), (2, 5), (5, 7), (4, 0), (5, 0)], "src long, dst long")

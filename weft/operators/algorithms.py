@@ -138,6 +138,76 @@ def personalized_pagerank(vertices: DataFrame, edges: DataFrame, source: int, to
     return ranks.select("id", F.coalesce("rank", F.lit(0.0)).alias("rank"))
 
 
+# ---------------------------------------------------------------------------
+# General propagation
+# ---------------------------------------------------------------------------
+
+
+def propagate(
+    vertices: DataFrame,
+    edges: DataFrame,
+    value: str,
+    initial_msg: Column,
+    update: Callable[[Column, Column], Column],
+    merge: Callable[[Column], Column],
+    to_dst: Callable[[Column, Column], Column] | None = None,
+    to_src: Callable[[Column, Column], Column] | None = None,
+    active_direction: str = "either",
+    max_iter: int | None = None,
+) -> DataFrame:
+    """``id, value``: vertex values after propagating messages until none is sent.
+
+    The vertex-centric loop as DataFrame jobs.  First every vertex's ``value``
+    becomes ``update(value, initial_msg)``.  Then, each round, messages are
+    computed for every edge: ``to_dst(src_value, dst_value)`` goes to the
+    target and ``to_src(src_value, dst_value)`` to the source; the functions
+    may also use the edge's columns, and a null message is not sent.  Each
+    receiver merges its messages with ``merge`` (an aggregate such as
+    ``F.min``) and sets ``value = update(value, merged)``.  From the second
+    round on, only edges touching a vertex updated in the round before may
+    send: at its source (``'out'``), its target (``'in'``), either end
+    (``'either'``) or both ends (``'both'``).  The loop ends when no message
+    is sent.  Each round's updates are written to the checkpoint folder.
+    """
+    if active_direction not in ("either", "out", "in", "both"):
+        raise ValueError("active_direction must be 'either', 'out', 'in' or 'both'")
+    if to_dst is None and to_src is None:
+        raise ValueError("give to_dst, to_src or both")
+    e = keep_partitioned(edges, "src")
+    state = materialize(vertices.select("id", update(F.col(value), initial_msg).alias("value")))
+    active: DataFrame | None = None
+    i = 0
+    while True:
+        if max_iter is not None and i >= max_iter:
+            break
+        s = state.select(F.col("id").alias("src"), F.col("value").alias("_sv"))
+        d = state.select(F.col("id").alias("dst"), F.col("value").alias("_dv"))
+        t = e.join(s, "src").join(d, "dst")
+        if active is not None:
+            a_src = active.select(F.col("id").alias("src"), F.lit(True).alias("_as"))
+            a_dst = active.select(F.col("id").alias("dst"), F.lit(True).alias("_ad"))
+            t = t.join(a_src, "src", "left").join(a_dst, "dst", "left")
+            src_on, dst_on = F.col("_as").isNotNull(), F.col("_ad").isNotNull()
+            keep = {"out": src_on, "in": dst_on, "either": src_on | dst_on, "both": src_on & dst_on}
+            t = t.where(keep[active_direction])
+        parts = []
+        if to_dst is not None:
+            parts.append(t.select(F.col("dst").alias("id"), to_dst(F.col("_sv"), F.col("_dv")).alias("_m")))
+        if to_src is not None:
+            parts.append(t.select(F.col("src").alias("id"), to_src(F.col("_sv"), F.col("_dv")).alias("_m")))
+        msgs = _union_all(parts).where(F.col("_m").isNotNull())
+        merged = msgs.groupBy("id").agg(merge(F.col("_m")).alias("_m"))
+        updated = merged.join(state, "id").select("id", update(F.col("value"), F.col("_m")).alias("value"))
+        updated = materialize(updated)
+        if updated.isEmpty():
+            break
+        state = materialize(state.join(updated.select("id"), "id", "left_anti").unionByName(updated))
+        active = updated.select("id")
+        i += 1
+    e.unpersist()
+    return state
+
+
 # ---------------------------------------------------------------------------
 # Best-value propagation (shortest paths, reachable maxima)
 # ---------------------------------------------------------------------------

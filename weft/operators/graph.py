@@ -80,6 +80,17 @@ def triplets(g: Graph, src_attrs: list[str], dst_attrs: list[str],
     return out
 
 
+def map_triplets(g: Graph, src_attrs: list[str], dst_attrs: list[str], **exprs: Column) -> Graph:
+    """Recompute edge attributes from the edge and its endpoints' attributes.
+
+    ``exprs`` may use the edge's columns and ``src_<attr>`` / ``dst_<attr>``
+    for the named endpoint attributes; the structure is unchanged.
+    """
+    t = triplets(g, src_attrs, dst_attrs)
+    keep = [c for c in g.edges.columns if c not in exprs]
+    return Graph(g.vertices, t.select(*keep, *[e.alias(n) for n, e in exprs.items()]))
+
+
 def counts(g: Graph) -> DataFrame:
     """One row: ``num_vertices, num_edges`` (loops and parallel edges counted)."""
     nv = g.vertices.agg(F.count(F.lit(1)).alias("num_vertices"))

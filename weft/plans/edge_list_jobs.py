@@ -31,15 +31,22 @@ SAMPLE_FRACTION = 0.1
 SSSP_SOURCE = 3
 
 
-def edge_list_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``line_id, src, dst``: one directed edge per edge line."""
+def edge_list_edges(spark: SparkSession, data_dir: str, canonical: bool = False) -> DataFrame:
+    """``line_id, src, dst``: one directed edge per edge line.
+
+    With ``canonical``, each edge points from the lower to the higher id;
+    repeated edges are kept.
+    """
     lines = read_table(spark, data_dir, "edge_lines").select("line_id", "line")
-    return parse_edge_lines(lines).select("line_id", "src", "dst")
+    edges = parse_edge_lines(lines).select("line_id", "src", "dst")
+    if canonical:
+        edges = edges.select("line_id", F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
+    return edges
 
 
-def edge_list_graph(spark: SparkSession, data_dir: str) -> G.Graph:
+def edge_list_graph(spark: SparkSession, data_dir: str, canonical: bool = False) -> G.Graph:
     """The edge-list graph: vertices ``id`` are the distinct endpoints."""
-    edges = edge_list_edges(spark, data_dir)
+    edges = edge_list_edges(spark, data_dir, canonical)
     vertices = edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
     return G.Graph(vertices, edges)
 

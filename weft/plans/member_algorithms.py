@@ -31,6 +31,25 @@ def member_personalized_pagerank(spark: SparkSession, data_dir: str) -> DataFram
     return A.personalized_pagerank(g.vertices, g.edges, PERSONALIZED_SOURCE, TOL, RESET)
 
 
+def member_hop_distances(spark: SparkSession, data_dir: str, source: int = PERSONALIZED_SOURCE) -> DataFrame:
+    """``id, hops``: fewest directed links from member 1; +Infinity if unreachable.
+
+    Built on the general propagation operator: a vertex that learns a shorter
+    hop count passes it on along its out-links.
+    """
+    g = member_graph(spark, data_dir)
+    inf = F.lit(float("inf"))
+    start = g.vertices.select("id", F.when(F.col("id") == source, 0.0).otherwise(inf).alias("hops"))
+    out = A.propagate(
+        start, g.edges.select("src", "dst"), "hops", inf,
+        update=lambda v, m: F.least(v, m),
+        merge=F.min,
+        to_dst=lambda sv, dv: F.when(sv + 1 < dv, sv + 1),
+        active_direction="out",
+    )
+    return out.select("id", F.col("value").alias("hops"))
+
+
 def busiest_source(edges: DataFrame) -> int:
     """Id of the vertex with the most outgoing edges, lowest id on ties."""
     top = G.max_degree(G.out_degrees(edges)).first()
