@@ -112,3 +112,15 @@ def test_combined_count_pre_aggregates_before_its_one_exchange(spark, sf0001):
     plan = tj.word_count_combined_job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
     assert plan.index("partial_sum") > plan.index("Exchange")  # printed top-down: partial below the exchange
+
+
+def test_line_counts_over_raw_files_include_empty_files(spark, scratch):
+    root = os.path.join(scratch, "tree")
+    os.makedirs(os.path.join(root, "sub"))
+    files = {"a.txt": "x\n\n  \ny\n", "empty.txt": "", os.path.join("sub", "b.txt"): "1\n2", "c.log": "skip\n"}
+    for name, text in files.items():
+        with open(os.path.join(root, name), "w", encoding="utf-8") as fh:
+            fh.write(text)
+    rows = tj.file_line_counts_in_files(spark, root, "*.txt").collect()
+    got = {(os.path.basename(r.path) if r.path else None): (r.files, r.lines) for r in rows}
+    assert got == {"a.txt": (1, 3), "empty.txt": (1, 0), "b.txt": (1, 2), None: (3, 5)}

@@ -158,6 +158,11 @@ def file_line_counts(df: DataFrame, path: str = "file_path", line: str = "line")
         F.lit(1).cast("long").alias("files"),
         F.count_if(F.coalesce(F.length(line) > 0, F.lit(False))).cast("long").alias("lines"),
     )
+    return with_totals(per_file)
+
+
+def with_totals(per_file: DataFrame) -> DataFrame:
+    """``per_file`` (``path, files, lines``) plus a row with null path and the sums."""
     totals = per_file.agg(
         F.lit(None).cast("string").alias("path"),
         F.count(F.lit(1)).cast("long").alias("files"),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from weft.operators import text_stats
 from weft.sources.sinks import write_kv_text
 from weft.sources.tables import read_table
+from weft.sources.text import list_files, read_text_files
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,6 +89,19 @@ def file_line_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return text_stats.file_line_counts(df)
 
 
+def file_line_counts_in_files(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
+    """``path, files, lines`` for the text files under ``root`` (recursively) matching ``glob``.
+
+    Empty files count as files with no lines; whitespace-only lines count.
+    """
+    lines = read_text_files(spark, root, glob, recursive=True)
+    counted = text_stats.file_line_counts(lines).where(F.col("path").isNotNull())
+    files = list_files(spark, root, glob, recursive=True).select(F.col("file_path").alias("path"))
+    per_file = files.join(counted, "path", "left").select(
+        "path", F.lit(1).cast("long").alias("files"), F.coalesce("lines", F.lit(0)).cast("long").alias("lines"))
+    return text_stats.with_totals(per_file)
+
+
 def top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """``rank, word, n``: the hundred most frequent words."""
     return text_stats.top_words(text_stats.word_count(_lines(spark, data_dir)), 100)

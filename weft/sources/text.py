@@ -6,7 +6,7 @@ into the scan's code-generated stage and never leaves the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weft.functions.keys import (
@@ -35,7 +35,30 @@ def read_text_files(
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     df = reader.text(path)
-    return df.select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("line"))
+    return df.select(normalize_file_uri(F.col("_metadata.file_path")).alias("file_path"), F.col("value").alias("line"))
+
+
+def normalize_file_uri(path: Column) -> Column:
+    """``file:///x`` as ``file:/x``, the form a scan's ``_metadata.file_path`` takes."""
+    return F.regexp_replace(path, r"^file:///", "file:/")
+
+
+def list_files(spark: SparkSession, path: str, glob: str | None = None, recursive: bool = False) -> DataFrame:
+    """``file_path`` of every file a text read of the same arguments sees, empty ones too.
+
+    A scan produces no rows, not even a split, for an empty file, so the names
+    come from the file index that Spark builds on the driver for every file
+    scan.  Names starting with ``_`` or ``.`` are skipped, as by every file
+    source.
+    """
+    reader = spark.read
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    names = reader.text(path).inputFiles()
+    listed = spark.createDataFrame([(n,) for n in names], "file_path string")
+    return listed.select(normalize_file_uri(F.col("file_path")).alias("file_path"))
 
 
 def parse_kv(df: DataFrame, line: str = "line") -> DataFrame:
