@@ -318,3 +318,10 @@ def test_member_hop_distances_match_bfs(spark, data_root, folder):
         frontier = list(nxt)
     got = {r.id: r.hops for r in ma.member_hop_distances(spark, data_dir).collect()}
     assert got == {i: want.get(i, float("inf")) for i in ids}
+
+
+def test_pagerank_without_edges_or_vertices(spark):
+    v = spark.createDataFrame([(1,), (2,)], "id long")
+    no_edges = spark.createDataFrame([], "src long, dst long")
+    assert as_map(A.pagerank(v, no_edges)) == {1: 0.15, 2: 0.15}
+    assert A.pagerank(spark.createDataFrame([], "id long"), no_edges).collect() == []

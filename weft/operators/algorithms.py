@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weft.operators.ordering import with_position
-from weft.session import keep_partitioned, materialize
+from weft.session import keep_partitioned, materialize, materialize_observed
 
 
 def _union_all(frames: list[DataFrame]) -> DataFrame:
@@ -77,13 +77,15 @@ def pagerank(vertices: DataFrame, edges: DataFrame, tol: float = 0.001, reset: f
         raise ValueError("need tol >= 0 and 0 <= reset < 1")
     w = transition_edges(edges)
     frontier = vertices.select("id", F.lit(reset).alias("delta")).where(F.col("delta") > tol)
+    senders = 0 if reset <= tol else 1
     rounds: list[DataFrame] = []
     i = 0
-    while not _empty(frontier):
+    while senders > 0:
         if max_iter is not None and i >= max_iter:
             raise NoConvergence(f"pagerank did not converge in {max_iter} rounds")
         recv = _send(frontier, w, "delta").select("id", ((1 - reset) * F.col("s")).alias("delta"))
-        recv = materialize(recv)
+        recv, seen = materialize_observed(recv, senders=F.count_if(F.col("delta") > tol))
+        senders = seen["senders"]
         rounds.append(recv)
         frontier = recv.where(F.col("delta") > tol)
         i += 1

@@ -11,7 +11,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -62,6 +62,21 @@ def materialize(df: DataFrame, name: str = "round") -> DataFrame:
     return spark.read.parquet(path)
 
 
+def materialize_observed(df: DataFrame, name: str = "round", **metrics: Column) -> tuple[DataFrame, dict]:
+    """:func:`materialize`, also returning aggregate ``metrics`` computed during the write.
+
+    The metrics (for instance how many rows still need another round) come
+    back with the write itself, so a loop needs no second job to decide
+    whether to go on.
+    """
+    obs = Observation(f"{name}-{uuid.uuid4().hex}")
+    observed = df.observe(obs, *[m.alias(k) for k, m in metrics.items()])
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    observed.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path), obs.get
+
+
 def keep_partitioned(df: DataFrame, *cols: str) -> DataFrame:
     """Hash-partition ``df`` on ``cols`` once and keep it for reuse.
 
