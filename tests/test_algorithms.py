@@ -325,3 +325,29 @@ def test_pagerank_without_edges_or_vertices(spark):
     no_edges = spark.createDataFrame([], "src long, dst long")
     assert as_map(A.pagerank(v, no_edges)) == {1: 0.15, 2: 0.15}
     assert A.pagerank(spark.createDataFrame([], "id long"), no_edges).collect() == []
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_member_textbook_personalized_pagerank_matches_python_model(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    ids, pairs = _member_edges(spark, data_dir)
+    out = collections.defaultdict(list)
+    for a, b in pairs:
+        out[a].append(b)
+    src = ma.PERSONALIZED_SOURCE
+    rank, delta, senders = {src: 0.15}, {src: 0.15}, {src}
+    while True:
+        msgs = collections.defaultdict(float)
+        for v in senders:
+            if delta[v] > 0.001:
+                for d in out[v]:
+                    msgs[d] += delta[v] / len(out[v])
+        if not msgs:
+            break
+        for v, s in msgs.items():
+            delta[v] = 0.85 * s
+            rank[v] = rank.get(v, 0.0) + delta[v]
+        senders = set(msgs)
+    got = {r.id: r.rank for r in ma.member_textbook_personalized_pagerank(spark, data_dir).collect()}
+    assert got.keys() == set(ids)
+    assert all(got[k] == pytest.approx(rank.get(k, 0.0), rel=1e-9, abs=1e-12) for k in ids)

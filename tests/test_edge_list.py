@@ -17,6 +17,7 @@ CASES = [
     (ej.edge_list_graph_counts, ej.EDGE_LIST_GRAPH_COUNTS_SQL),
     (ej.edge_list_triangles_job, ej.EDGE_LIST_TRIANGLES_SQL),
     (ej.edge_list_edges, ej.EDGES_SQL),
+    (ej.edge_list_canonical_edges, ej.EDGE_LIST_CANONICAL_SQL),
 ]
 
 
@@ -164,3 +165,11 @@ def test_canonical_edges_point_upwards_and_keep_repeats(spark, sf0001):
     assert canon.where(F.col("src") > F.col("dst")).isEmpty()
     want = sorted((r.line_id, min(r.src, r.dst), max(r.src, r.dst)) for r in plain.collect())
     assert sorted(tuple(r) for r in canon.collect()) == want
+
+
+def test_lognormal_degree_histogram_covers_every_vertex(spark, sf0001):
+    hist = {r.degree: r.vertices for r in ej.lognormal_degree_histogram(spark, sf0001).collect()}
+    n = ej.lognormal_size(spark, sf0001)
+    assert sum(hist.values()) == n and all(0 <= d < n for d in hist)
+    degrees = generators.lognormal_out_degrees(spark, n).collect()
+    assert hist == dict(collections.Counter(r.degree for r in degrees))

@@ -36,6 +36,7 @@ CASES = [
     (mg.reciprocal_links, mg.RECIPROCAL_SQL),
     (mg.in_degree_distribution, mg.IN_DEGREE_DISTRIBUTION_SQL),
     (mg.seeded_split_links, mg.SEEDED_SPLIT_SQL),
+    (mg.incoming_link_weights, mg.INCOMING_WEIGHTS_SQL),
 ]
 
 

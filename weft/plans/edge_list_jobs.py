@@ -51,6 +51,11 @@ def edge_list_graph(spark: SparkSession, data_dir: str, canonical: bool = False)
     return G.Graph(vertices, edges)
 
 
+def edge_list_canonical_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``line_id, src, dst``: every edge line pointed from the lower to the higher id."""
+    return edge_list_edges(spark, data_dir, canonical=True)
+
+
 def edge_list_graph_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """``num_vertices, num_edges`` of the edge-list graph."""
     return G.counts(edge_list_graph(spark, data_dir))
@@ -148,6 +153,12 @@ def generate_lognormal_graph(spark: SparkSession, data_dir: str, seed: int = 0)
     return lognormal_graph(spark, lognormal_size(spark, data_dir), seed=seed).edges
 
 
+def lognormal_degree_histogram(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """``degree, vertices``: how many vertices of the generated graph have each out-degree."""
+    g = lognormal_graph(spark, lognormal_size(spark, data_dir), seed=seed)
+    return g.vertices.groupBy("degree").agg(F.count(F.lit(1)).alias("vertices"))
+
+
 def lognormal_graph_sssp_job(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """``id, distance``: shortest paths from vertex 3 of a generated log-normal graph.
 
@@ -165,6 +176,7 @@ EDGES_SQL = r"""
           WHERE line <> '' AND NOT starts_with(line, '#'))
     WHERE TRY_CAST(f[1] AS BIGINT) IS NOT NULL AND TRY_CAST(f[2] AS BIGINT) IS NOT NULL
 """
+EDGE_LIST_CANONICAL_SQL = f"SELECT line_id, least(src, dst) AS src, greatest(src, dst) AS dst FROM ({EDGES_SQL})"
 EDGE_LIST_GRAPH_COUNTS_SQL = f"""
     SELECT (SELECT count(*) FROM (SELECT src FROM ({EDGES_SQL}) UNION SELECT dst FROM ({EDGES_SQL})))::BIGINT
                AS num_vertices,

@@ -50,6 +50,12 @@ def member_hop_distances(spark: SparkSession, data_dir: str, source: int = PERSO
     return out.select("id", F.col("value").alias("hops"))
 
 
+def member_textbook_personalized_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``id, rank``: PageRank seeded at member 1 where every recipient adds to its rank."""
+    g = member_graph(spark, data_dir)
+    return A.personalized_pagerank(g.vertices, g.edges, PERSONALIZED_SOURCE, TOL, RESET, accumulate=True)
+
+
 def busiest_source(edges: DataFrame) -> int:
     """Id of the vertex with the most outgoing edges, lowest id on ties."""
     top = G.max_degree(G.out_degrees(edges)).first()

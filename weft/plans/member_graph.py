@@ -240,6 +240,17 @@ def seeded_split_links(spark: SparkSession, data_dir: str, fraction: float = 0.1
     return sample.select("link_id", "src", "dst")
 
 
+def incoming_link_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``id, total_weight``: summed weight of the links each vertex receives.
+
+    A message per link carries its weight to the target; links without a
+    weight send nothing, and vertices that receive nothing are absent.
+    """
+    g = member_graph(spark, data_dir)
+    msgs = G.aggregate_messages(g, F.col("weight").cast("long"), None, F.sum)
+    return msgs.select("id", F.col("msg").alias("total_weight"))
+
+
 def approx_in_degree_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
     """``q, in_degree`` for q = 0.5, 0.9, 0.99, within a rank error of 1 / accuracy."""
     qs = [0.5, 0.9, 0.99]
@@ -346,6 +357,9 @@ RECIPROCAL_SQL = f"""
     SELECT DISTINCT a.src AS a, a.dst AS b FROM ({LINKS_SQL}) a JOIN ({LINKS_SQL}) b
     ON a.src = b.dst AND a.dst = b.src WHERE a.src < a.dst
 """
+INCOMING_WEIGHTS_SQL = f"""
+    SELECT dst AS id, sum(weight)::BIGINT AS total_weight FROM ({LINKS_SQL}) WHERE weight IS NOT NULL GROUP BY dst
+"""
 IN_DEGREE_DISTRIBUTION_SQL = f"""
     SELECT coalesce(d.degree, 0)::BIGINT AS in_degree, count(*)::BIGINT AS vertices
     FROM ({VERTICES_SQL}) v LEFT JOIN ({IN_DEGREES_SQL}) d ON d.id = v.id GROUP BY 1
