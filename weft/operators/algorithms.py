@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weft.operators.ordering import with_position
-from weft.session import keep_partitioned, materialize, materialize_observed
+from weft.session import keep_partitioned, materialize, materialize_observed, release
 
 
 def _union_all(frames: list[DataFrame]) -> DataFrame:
@@ -118,6 +118,7 @@ def personalized_pagerank(vertices: DataFrame, edges: DataFrame, source: int, to
     w = transition_edges(edges)
     state = materialize(spark.createDataFrame([(source, reset)], "id long, rank double"))
     frontier = state.select("id", F.col("rank").alias("delta")).where(F.col("delta") > tol)
+    last_upd: DataFrame | None = None
     i = 0
     while not _empty(frontier):
         if max_iter is not None and i >= max_iter:
@@ -132,7 +133,9 @@ def personalized_pagerank(vertices: DataFrame, edges: DataFrame, source: int, to
             F.when(adds, F.col("S")).otherwise(F.col("S") - old).alias("delta"),
         )
         upd = materialize(upd)
-        state = materialize(state.join(upd.select("id"), "id", "left_anti").unionByName(upd.select("id", "rank")))
+        new_state = materialize(state.join(upd.select("id"), "id", "left_anti").unionByName(upd.select("id", "rank")))
+        release(state, last_upd)
+        state, last_upd = new_state, upd
         frontier = upd.where(F.col("delta") > tol).select("id", "delta")
         i += 1
     w.unpersist()
@@ -178,6 +181,7 @@ def propagate(
     e = keep_partitioned(edges, "src")
     state = materialize(vertices.select("id", update(F.col(value), initial_msg).alias("value")))
     active: DataFrame | None = None
+    last_updated: DataFrame | None = None
     i = 0
     while True:
         if max_iter is not None and i >= max_iter:
@@ -202,8 +206,11 @@ def propagate(
         updated = merged.join(state, "id").select("id", update(F.col("value"), F.col("_m")).alias("value"))
         updated = materialize(updated)
         if updated.isEmpty():
+            release(updated)
             break
-        state = materialize(state.join(updated.select("id"), "id", "left_anti").unionByName(updated))
+        new_state = materialize(state.join(updated.select("id"), "id", "left_anti").unionByName(updated))
+        release(state, last_updated)
+        state, last_updated = new_state, updated
         active = updated.select("id")
         i += 1
     e.unpersist()
@@ -250,9 +257,12 @@ def propagate_best(
             F.col("value").isNull() | improves(F.col("cand"), F.col("value"))
         ).select("id", F.col("cand").alias("value"))
         improved = materialize(improved)
-        state = materialize(state.join(improved.select("id"), "id", "left_anti").unionByName(improved))
-        frontier = improved
+        new_state = materialize(state.join(improved.select("id"), "id", "left_anti").unionByName(improved))
+        release(state, frontier if frontier is not state else None)
+        state, frontier = new_state, improved
         i += 1
+    if frontier is not state:
+        release(frontier)
     e.unpersist()
     return state
 
@@ -322,6 +332,7 @@ def min_label_reach(ids: DataFrame, edges: DataFrame, max_iter: int | None = Non
              .where(F.col("_gs") == F.col("_gd")).select("src", "dst"))
     e = keep_partitioned(e.distinct(), "src")
     labels = materialize(ids.select("id", F.col("id").alias("label")))
+    previous = labels
     i = 0
     while True:
         if max_iter is not None and i >= max_iter:
@@ -338,6 +349,8 @@ def min_label_reach(ids: DataFrame, edges: DataFrame, max_iter: int | None = Non
             step = step.join(hop, "label", "left").select(
                 "id", "_old", F.least("label", F.coalesce("_hop", "label")).alias("label"))
         step = materialize(step)
+        release(previous)
+        previous = step
         changed = not step.where(F.col("label") < F.col("_old")).isEmpty()
         labels = step.select("id", "label")
         i += 1
@@ -396,7 +409,10 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_iter: int |
     while not _is_star_forest(p):
         if max_iter is not None and i >= max_iter:
             raise NoConvergence(f"components not found in {max_iter} rounds")
-        p = materialize(_small_star(materialize(_large_star(p))))
+        large = materialize(_large_star(p))
+        small = materialize(_small_star(large))
+        release(p, large)
+        p = small
         i += 1
     labels = vertices.select("id").join(p.select(F.col("hi").alias("id"), F.col("lo").alias("_c")), "id", "left")
     return labels.select("id", F.coalesce("_c", "id").alias("component"))
@@ -437,8 +453,11 @@ def strongly_connected_components(vertices: DataFrame, edges: DataFrame,
         bwd = min_label_reach(remaining, back_edges, group="_class").withColumnRenamed("label", "_b")
         both = materialize(fwd.join(bwd, "id"))
         settled = both.where(F.col("_f") == F.col("_b")).select("id", F.col("_f").alias("component"))
-        done = materialize(done.unionByName(settled))
-        remaining = materialize(both.where(F.col("_f") != F.col("_b")).select("id", F.struct("_f", "_b").alias("_class")))
+        new_done = materialize(done.unionByName(settled))
+        rest = both.where(F.col("_f") != F.col("_b")).select("id", F.struct("_f", "_b").alias("_class"))
+        new_remaining = materialize(rest)
+        release(done, remaining, both)
+        done, remaining = new_done, new_remaining
     return done
 
 

@@ -59,7 +59,35 @@ def materialize(df: DataFrame, name: str = "round") -> DataFrame:
     spark = df.sparkSession
     path = scratch_path(spark, name)
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return _remember(spark.read.parquet(path), path)
+
+
+_WRITTEN_ATTR = "_weft_written_path"
+
+
+def _remember(df: DataFrame, path: str) -> DataFrame:
+    setattr(df, _WRITTEN_ATTR, path)
+    return df
+
+
+def release(*frames: DataFrame | None) -> None:
+    """Delete the folders that :func:`materialize` wrote for ``frames``.
+
+    Only frames returned by :func:`materialize` in this process are affected;
+    any other frame is ignored.  Call it once nothing still reads the frame:
+    a loop releases a round after the next round has been written.
+    """
+    for df in frames:
+        if df is None:
+            continue
+        path = getattr(df, _WRITTEN_ATTR, None)
+        if path is None:
+            continue
+        setattr(df, _WRITTEN_ATTR, None)
+        spark = df.sparkSession
+        jvm = spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
 def materialize_observed(df: DataFrame, name: str = "round", **metrics: Column) -> tuple[DataFrame, dict]:
@@ -74,7 +102,7 @@ def materialize_observed(df: DataFrame, name: str = "round", **metrics: Column)
     spark = df.sparkSession
     path = scratch_path(spark, name)
     observed.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path), obs.get
+    return _remember(spark.read.parquet(path), path), obs.get
 
 
 def keep_partitioned(df: DataFrame, *cols: str) -> DataFrame:
