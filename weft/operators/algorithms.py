@@ -43,6 +43,10 @@ class NoConvergence(RuntimeError):
 # ---------------------------------------------------------------------------
 
 
+# PageRank keeps at most this many written rounds before summing them into one.
+FOLD_ROUNDS = 8
+
+
 def transition_edges(edges: DataFrame) -> DataFrame:
     """``src, dst, w`` with ``w = 1 / out-degree(src)``, hash-partitioned on ``src``.
 
@@ -71,7 +75,9 @@ def pagerank(vertices: DataFrame, edges: DataFrame, tol: float = 0.001, reset: f
     nothing is sent.  Rank that reaches a vertex without out-edges stays there.
 
     Only the frontier moves each round; each round's recipients are kept, and the
-    rank is ``reset`` plus the sum of a vertex's deltas over all rounds.
+    rank is ``reset`` plus the sum of a vertex's deltas over all rounds.  Every
+    :data:`FOLD_ROUNDS` rounds the kept rounds are summed into one table and
+    their folders deleted, so storage does not grow with the round count.
     """
     if tol < 0 or not 0 <= reset < 1:
         raise ValueError("need tol >= 0 and 0 <= reset < 1")
@@ -87,6 +93,11 @@ def pagerank(vertices: DataFrame, edges: DataFrame, tol: float = 0.001, reset: f
         recv, seen = materialize_observed(recv, senders=F.count_if(F.col("delta") > tol))
         senders = seen["senders"]
         rounds.append(recv)
+        if len(rounds) > FOLD_ROUNDS:
+            # Sum the older rounds into one table; the newest is still the frontier.
+            folded = materialize(_union_all(rounds[:-1]).groupBy("id").agg(F.sum("delta").alias("delta")), "gains")
+            release(*rounds[:-1])
+            rounds = [folded, recv]
         frontier = recv.where(F.col("delta") > tol)
         i += 1
     w.unpersist()
