@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weft.operators.ordering import with_position
-from weft.session import keep_partitioned, materialize, materialize_observed, release
+from weft.session import carry_folder, keep_partitioned, materialize, materialize_observed, release
 
 
 def _union_all(frames: list[DataFrame]) -> DataFrame:
@@ -363,7 +363,7 @@ def min_label_reach(ids: DataFrame, edges: DataFrame, max_iter: int | None = Non
         release(previous)
         previous = step
         changed = not step.where(F.col("label") < F.col("_old")).isEmpty()
-        labels = step.select("id", "label")
+        labels = carry_folder(step.select("id", "label"), step)
         i += 1
         if not changed:
             e.unpersist()
@@ -459,10 +459,11 @@ def strongly_connected_components(vertices: DataFrame, edges: DataFrame,
         passes += 1
         if max_iter is not None and passes > max_iter:
             raise NoConvergence(f"strong components not found in {max_iter} passes")
-        fwd = min_label_reach(remaining, e, group="_class").withColumnRenamed("label", "_f")
+        fwd = min_label_reach(remaining, e, group="_class")
         back_edges = e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-        bwd = min_label_reach(remaining, back_edges, group="_class").withColumnRenamed("label", "_b")
-        both = materialize(fwd.join(bwd, "id"))
+        bwd = min_label_reach(remaining, back_edges, group="_class")
+        both = materialize(fwd.withColumnRenamed("label", "_f").join(bwd.withColumnRenamed("label", "_b"), "id"))
+        release(fwd, bwd)
         settled = both.where(F.col("_f") == F.col("_b")).select("id", F.col("_f").alias("component"))
         new_done = materialize(done.unionByName(settled))
         rest = both.where(F.col("_f") != F.col("_b")).select("id", F.struct("_f", "_b").alias("_class"))

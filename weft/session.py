@@ -70,6 +70,14 @@ def _remember(df: DataFrame, path: str) -> DataFrame:
     return df
 
 
+def carry_folder(df: DataFrame, source: DataFrame) -> DataFrame:
+    """Mark ``df``, a projection of ``source``, as reading ``source``'s written folder.
+
+    Releasing ``df`` then deletes that folder.
+    """
+    return _remember(df, getattr(source, _WRITTEN_ATTR, None))
+
+
 def release(*frames: DataFrame | None) -> None:
     """Delete the folders that :func:`materialize` wrote for ``frames``.
 
