@@ -30,9 +30,9 @@ KeysOf = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray | N
 
 
 def bucket_count(docs: DataFrame, text: str) -> int:
-    """Buckets that keep each one's keys well within a task's memory: one per 32 MB of text at least."""
+    """Buckets that keep each one's keys well within a task's memory: one per 32 MB of text, and 64 at least."""
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    return max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(total / (32 << 20)))
+    return max(64, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(total / (32 << 20)))
 
 
 def codes(keys: np.ndarray, buckets: int, exact: bool) -> np.ndarray:
@@ -127,8 +127,10 @@ def matched_keys(docs: DataFrame, id_col: str, text: str, keys_of: KeysOf, bucke
 
         for batch in slices(batches, text):
             key, row, anchor = keys_of(batch)
-            ids = batch.column(id_col).to_numpy(zero_copy_only=False)
-            held.append((key, ids[row].astype(np.int64), np.ones(len(key), bool) if anchor is None else anchor))
+            ids = batch.column(id_col)
+            known = ids.is_valid().to_numpy(zero_copy_only=False)[row]
+            anchor = np.ones(len(key), bool) if anchor is None else anchor
+            held.append((key[known], ids.fill_null(0).to_numpy()[row[known]].astype(np.int64), anchor[known]))
             size += len(key)
             if size > 2_000_000:
                 yield from flush()
@@ -136,7 +138,7 @@ def matched_keys(docs: DataFrame, id_col: str, text: str, keys_of: KeysOf, bucke
         if size:
             yield from flush()
 
-    rows = docs.where(F.col(id_col).isNotNull()).mapInArrow(packed, _PACKED)
+    rows = docs.mapInArrow(packed, _PACKED)
     hits = rows.groupBy("bucket").applyInArrow(lambda t: _match(t, exact, first_too), "match_id long, matches binary")
     return hits.groupBy("match_id").agg(F.listagg("matches").alias("matches"))
 

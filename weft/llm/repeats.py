@@ -49,25 +49,30 @@ def remove_repeats(docs: DataFrame, window: int = 50, id_col: str = "doc_id", te
     """
     block = (window + 1) // 2
     buckets = bucket_count(docs, text)
-    plain = docs.select(F.col(id_col).alias("id"), F.col(text).alias("body"))
+    matches_col, match_id, done = (free_name(docs, n) for n in ("matches", "match_id", "cut"))
+    plain = docs.select(id_col, text)
 
     def anchors(batch: pa.RecordBatch):
-        words, keys, at, row = _block_probes(batch.column("body"), window)
+        words, keys, at, row = _block_probes(batch.column(text), window)
         return keys, row, (at - words.first[row]) % block == 0
 
     def windows_near_hits(batch: pa.RecordBatch):
-        words, keys, at, row = _block_probes(batch.column("body"), window)
+        words, keys, at, row = _block_probes(batch.column(text), window)
         hit = np.zeros(len(words.hashes) + window + 1, np.int64)
-        hit[at[in_matches(codes(keys, buckets, False), row, batch.column("matches"))] + 1] = 1
+        hit[at[in_matches(codes(keys, buckets, False), row, batch.column(matches_col))] + 1] = 1
         hits = np.cumsum(hit)
         whole, start = words.windows(window)
         near = hits[start + window - block + 1] > hits[start]
         return whole[near], _rows_of(words, start[near]), None
 
-    blocks = matched_keys(plain, "id", "body", anchors, buckets)
-    hit = plain.join(blocks, plain["id"] == blocks["match_id"], "left").select(
-        "id", F.when(F.col("matches").isNotNull(), F.col("body")).alias("body"), "matches")
-    earlier = matched_keys(hit, "id", "body", windows_near_hits, buckets, exact=True, first_too=False)
+    def joined(frame: DataFrame, found: DataFrame) -> DataFrame:
+        """Both joins exchange the texts the same way, so Spark does it once."""
+        found = found.select(F.col("match_id").alias(match_id), F.col("matches").alias(matches_col))
+        return frame.join(found, frame[id_col] == found[match_id], "left")
+
+    hit = joined(plain, matched_keys(plain, id_col, text, anchors, buckets)).select(
+        id_col, F.when(F.col(matches_col).isNotNull(), F.col(text)).alias(text), matches_col)
+    earlier = matched_keys(hit, id_col, text, windows_near_hits, buckets, exact=True, first_too=False)
 
     @F.pandas_udf("text string, n_removed long")
     def cut(body: pd.Series, matches: pd.Series) -> pd.DataFrame:
@@ -84,13 +89,10 @@ def remove_repeats(docs: DataFrame, window: int = 50, id_col: str = "doc_id", te
             out.iat[i, 0], out.iat[i, 1] = b" ".join(kept).decode(), int(gone.sum())
         return out
 
-    match_id, matches, done = (free_name(docs, n) for n in ("match_id", "matches", "cut"))
-    found = earlier.select(F.col("match_id").alias(match_id), F.col("matches").alias(matches))
-    out = docs.join(found, docs[id_col] == found[match_id], "left").withColumn(
-        done, cut(F.when(F.col(matches).isNotNull(), F.col(text)), F.col(matches)))
+    out = joined(docs, earlier).withColumn(done, cut(F.when(F.col(matches_col).isNotNull(), F.col(text)), matches_col))
     others = [c for c in docs.columns if c != "n_removed"]
     return out.select(
-        *[F.when(F.col(matches).isNotNull(), F.col(f"{done}.text")).otherwise(F.col(c)).alias(c) if c == text
+        *[F.when(F.col(matches_col).isNotNull(), F.col(f"{done}.text")).otherwise(F.col(c)).alias(c) if c == text
           else F.col(c) for c in others],
         F.coalesce(F.col(f"{done}.n_removed"), F.lit(0)).cast("long").alias("n_removed"))
 
