@@ -46,8 +46,8 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, name: str = "round") -> DataFrame:
-    """Write ``df`` as Parquet under the checkpoint folder and read it back.
+def materialize(df: DataFrame, name: str = "round", **options: str) -> DataFrame:
+    """Write ``df`` as Parquet under the checkpoint folder, with any writer ``options``, and read it back.
 
     This cuts the lineage like a reliable checkpoint, and it also resets the
     plan's size statistics to the written size.  (A checkpointed frame keeps the
@@ -58,7 +58,7 @@ def materialize(df: DataFrame, name: str = "round") -> DataFrame:
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").options(**options).parquet(path)
     return _remember(spark.read.parquet(path), path)
 
 
