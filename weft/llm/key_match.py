@@ -90,12 +90,17 @@ def _match(table: pa.Table, exact: bool, first_too: bool) -> pa.Table:
         hit = pair & shared & anchored & (first_too | ~first)
         code = key[hit] if exact else key[hit].astype(np.uint64) | (_U(bucket) << _U(32))
         found.append((doc[hit], code))
-    doc, code = (np.concatenate(x) for x in zip(*found))
+    return by_document(*(np.concatenate(x) for x in zip(*found)))
+
+
+def by_document(doc: np.ndarray, values: np.ndarray) -> pa.Table:
+    """``match_id, matches``: one row per document with its values, one or more 64-bit numbers each, in binary."""
     order = np.argsort(doc, kind="stable")
-    doc, code = doc[order], code[order]
+    doc, values = doc[order], values[order]
     starts = np.flatnonzero(np.r_[True, doc[1:] != doc[:-1]]) if len(doc) else np.zeros(0, np.int64)
-    offsets = pa.py_buffer((np.r_[starts, len(doc)] * 8).astype(np.int32).tobytes())
-    blobs = pa.Array.from_buffers(pa.binary(), len(starts), [None, offsets, pa.py_buffer(code.tobytes())])
+    width = 8 * (values.shape[1] if values.ndim > 1 else 1)
+    offsets = pa.py_buffer((np.r_[starts, len(doc)] * width).astype(np.int32).tobytes())
+    blobs = pa.Array.from_buffers(pa.binary(), len(starts), [None, offsets, pa.py_buffer(values.tobytes())])
     return pa.table({"match_id": pa.array(doc[starts]), "matches": blobs})
 
 

@@ -127,6 +127,12 @@ def hashed_words(texts: pa.Array | pa.ChunkedArray, lower: bool = False, inside:
     return Words(_range_hashes(codes, _byte_powers, starts, ends), np.searchsorted(starts, offsets), starts, ends, offsets)
 
 
+def window_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """Hash of ``size`` bytes from every position of ``data`` that has so many left."""
+    at = np.arange(max(0, len(data) - size + 1))
+    return _range_hashes(_BYTE_CODES[data], _byte_powers, at, at + size)
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str, most_bytes: int = 3 << 20) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each holds about ``most_bytes`` of text, and one row at least."""
     for batch in batches:
