@@ -9,8 +9,9 @@ more parts than a known minimum: the pigeonhole principle turns the similarity
 into equality of parts, within bands of similar set sizes.
 
 Parts that no other document has are counted, and rule most documents out.
-Among the rest, documents that share one of their rarest parts are compared by
-their full shingle sets.  Equal sets are compared once, as a class.
+Among the rest, documents that share one of their rarest parts, directly or in
+steps, are compared by their full shingle sets.  Equal sets are compared once,
+as a class.
 """
 
 from __future__ import annotations
@@ -120,43 +121,62 @@ def _set_table(docs: DataFrame, buckets: int, n: int, pct: int) -> DataFrame:
             .mapInArrow(rows, "id long, n_shingles long, d1 long, d2 long, keys array<long>, shingles array<long>"))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, pct: int) -> DataFrame:
-    """The pairs ``src, dst`` whose sets overlap by ``pct`` percent of their union at least."""
-    side = lambda a: sets.select(F.col("id").alias(a), F.col("n_shingles").alias(f"n_{a}"), F.col("shingles").alias(f"s_{a}"))
-    common = F.size(F.array_intersect("s_src", "s_dst"))
-    fits = pct * F.greatest("n_src", "n_dst") <= 100 * F.least("n_src", "n_dst")
-    return (pairs.join(side("src"), "src").join(side("dst"), "dst").where(fits)
-            .where(100 * common >= pct * (F.col("n_src") + F.col("n_dst") - common)).select("src", "dst"))
+def _linked(table: pa.Table, pct: int) -> pa.Table:
+    """``src, dst``: links among the sets of two blocks, enough of them to connect whatever is connected.
 
-
-def _links(sets: DataFrame, pct: int) -> DataFrame:
-    """``id, component``: classes connected by links, of the classes in ``sets``.
-
-    First every class is compared with one partner, the one it shares most keys
-    with among the lowest ids of its keys.  That joins the members of a large
-    group without looking at all its pairs.  What is left are pairs with a
-    common key in different components; they are compared one by one.
+    Common shingles are counted along the lists of who has each shingle, for
+    one set of the first block against all sets of the second at a time.
+    """
+    ids, sizes = table.column("id").to_numpy(), table.column("n_shingles").to_numpy()
+    block, (i, j) = table.column("block").to_numpy(), (table.column(c)[0].as_py() for c in ("i", "j"))
+    owner = np.repeat(np.arange(len(ids)), sizes)
+    _, shingle, times = np.unique(table.column("shingles").combine_chunks().flatten().to_numpy(),
+                                  return_inverse=True, return_counts=True)
+    common = times[shingle] > 1
+    owner, shingle = owner[common], shingle[common]
+    order = np.argsort(shingle, kind="stable")
+    holders, first = owner[order], np.r_[0, np.cumsum(np.bincount(shingle, minlength=len(times)))]
+    own = np.searchsorted(owner, np.arange(len(ids) + 1))
+    group, found = np.arange(len(ids)), []
+    for a in np.flatnonzero(block == i):
+        mine = shingle[own[a]:own[a + 1]]
+        starts, counts = first[mine], first[mine + 1] - first[mine]
+        at = np.repeat(starts - np.r_[0, np.cumsum(counts)[:-1]], counts) + np.arange(counts.sum())
+        shared = np.bincount(holders[at], minlength=len(ids))
+        fits = (100 * shared >= pct * (sizes + sizes[a] - shared)) & (block == j) & (group != group[a])
+        for b in np.flatnonzero(fits):
+            if group[b] != group[a]:
+                group[group == group[b]] = group[a]
+                found.append((ids[a], ids[b]))
+    src, dst = zip(*found) if found else ((), ())
+    return pa.table({"src": pa.array(src, pa.int64()), "dst": pa.array(dst, pa.int64())})
+
+
+def _links(sets: DataFrame, pct: int, block_shingles: int = 1_000_000) -> DataFrame:
+    """``id, component``: the sets connected by links.
+
+    Sets that share a key, directly or in steps, form a candidate group.  A
+    group is cut into blocks of bounded size, and every two blocks are compared
+    in a task of their own, so a large group is spread over many tasks.
     """
     keyed = materialize(sets.select("id", F.explode("keys").alias("key")), "keys")
-    heads = materialize(keyed.groupBy("key").agg(F.min("id").alias("head"), F.count("*").alias("n"))
-                        .where("n > 1").select("key", "head"), "heads")
-    best = (keyed.join(heads, "key").where("id != head").groupBy("id", "head").count()
-            .groupBy("id").agg(F.max_by("head", F.struct("count", -F.col("head"))).alias("head")))
-    links = materialize(_verified(best.select(F.col("id").alias("src"), F.col("head").alias("dst")), sets, pct), "links")
+    heads = materialize(keyed.groupBy("key").agg(F.min("id").alias("dst"), F.count("*").alias("n"))
+                        .where("n > 1").select("key", "dst"), "heads")
+    near = keyed.join(heads, "key").select(F.col("id").alias("src"), "dst").where("src != dst").distinct()
+    groups = materialize(connected_components(sets.select("id"), near), "groups")
+    placed = groups.join(sets.select("id", "n_shingles"), "id")
+    blocks = materialize(placed.groupBy("component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("total"))
+                         .where("n > 1").select("component", F.ceil(F.col("total") / block_shingles).alias("blocks")), "blocks")
+    placed = materialize(groups.join(blocks, "component"), "placed")
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
+    rows = (sets.join(placed, "id").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+            .select("component", "id", "n_shingles", "shingles", "block", other)
+            .select("component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block",
+                    "id", "n_shingles", "shingles"))
+    links = materialize(rows.groupBy("component", "i", "j").applyInArrow(
+        lambda t: _linked(t, pct), "src long, dst long"), "links")
     labels = materialize(connected_components(sets.select("id"), links), "components")
-
-    placed = materialize(keyed.join(heads.select("key"), "key").join(labels, "id"), "placed")
-    split = (placed.groupBy("key", "component").count().groupBy("key")
-             .agg(F.max_by("component", "count").alias("main"), F.count("*").alias("n")).where("n > 1"))
-    split = materialize(split.select("key", "main"), "split")
-    rest = placed.join(split, "key")
-    minor = rest.where("component != main").select("key", F.col("id").alias("a"), F.col("component").alias("ca"))
-    pairs = (minor.join(rest.select("key", "id", "component"), "key").where("ca != component")
-             .select(F.least("a", "id").alias("src"), F.greatest("a", "id").alias("dst")).distinct())
-    more = materialize(_verified(pairs, sets, pct), "links")
-    if not more.isEmpty():
-        labels = materialize(connected_components(sets.select("id"), links.unionByName(more)), "components")
-    release(keyed, heads, placed, split)
+    release(keyed, heads, groups, blocks, placed, links)
     return labels
 
 
