@@ -183,7 +183,9 @@ def propagate(
     round on, only edges touching a vertex updated in the round before may
     send: at its source (``'out'``), its target (``'in'``), either end
     (``'either'``) or both ends (``'both'``).  The loop ends when no message
-    is sent.  Each round's updates are written to the checkpoint folder.
+    is sent; if messages are still due after ``max_iter`` rounds, it raises
+    :class:`NoConvergence`.  Each round's updates are written to the checkpoint
+    folder.
     """
     if active_direction not in ("either", "out", "in", "both"):
         raise ValueError("active_direction must be 'either', 'out', 'in' or 'both'")
@@ -195,8 +197,6 @@ def propagate(
     last_updated: DataFrame | None = None
     i = 0
     while True:
-        if max_iter is not None and i >= max_iter:
-            break
         s = state.select(F.col("id").alias("src"), F.col("value").alias("_sv"))
         d = state.select(F.col("id").alias("dst"), F.col("value").alias("_dv"))
         t = e.join(s, "src").join(d, "dst")
@@ -219,6 +219,8 @@ def propagate(
         if updated.isEmpty():
             release(updated)
             break
+        if max_iter is not None and i >= max_iter:
+            raise NoConvergence(f"messages are still sent after {max_iter} rounds")
         new_state = materialize(state.join(updated.select("id"), "id", "left_anti").unionByName(updated))
         release(state, last_updated)
         state, last_updated = new_state, updated

@@ -126,10 +126,15 @@ def reverse(g: Graph) -> Graph:
     return Graph(g.vertices, e)
 
 
-def subgraph(g: Graph, vpred: Column | None = None, epred: Column | None = None) -> Graph:
-    """Keep passing vertices, and passing edges whose two ends both survive."""
+def subgraph(g: Graph, vpred: Column | None = None, epred: Column | None = None, end_attrs: list[str] | None = None) -> Graph:
+    """Keep passing vertices, and passing edges whose two ends both survive.
+
+    ``epred`` may also use the vertex attributes in ``end_attrs``, as
+    ``src_<name>`` and ``dst_<name>``.
+    """
     v = g.vertices.where(vpred) if vpred is not None else g.vertices
-    e = g.edges.where(epred) if epred is not None else g.edges
+    e = triplets(g, end_attrs, end_attrs) if end_attrs else g.edges
+    e = e.where(epred).select(*g.edges.columns) if epred is not None else g.edges
     ids = v.select("id")
     e = e.join(ids.withColumnRenamed("id", "src"), "src", "left_semi")
     e = e.join(ids.withColumnRenamed("id", "dst"), "dst", "left_semi")
@@ -176,13 +181,19 @@ def aggregate_by_vertex(g: Graph, table: DataFrame, *aggs: Column, key: str = "i
     return reduced.join(g.vertices.select("id"), "id", "left_semi")
 
 
+def _one_row_per_id(table: DataFrame) -> DataFrame:
+    """``table`` with the lowest row of each ``id``, so that a join never multiplies vertices."""
+    rest = [F.col(c) for c in table.columns if c != "id"]
+    return table.groupBy("id").agg(F.min(F.struct(*rest)).alias("_row")).select("id", "_row.*") if rest else table.distinct()
+
+
 def join_vertices(g: Graph, table: DataFrame, **updates: Column) -> Graph:
     """Update matched vertices with ``updates``; unmatched ones keep their values.
 
-    ``table`` must have one row per ``id``; reduce it first otherwise.  Update
+    Of several ``table`` rows with one ``id`` the lowest counts.  Update
     expressions may use the table's columns and the vertex columns.
     """
-    marked = table.withColumn("_matched", F.lit(True))
+    marked = _one_row_per_id(table).withColumn("_matched", F.lit(True))
     joined = g.vertices.join(marked, "id", "left")
     cols = [
         F.when(F.col("_matched"), updates[c]).otherwise(F.col(c)).alias(c) if c in updates else F.col(c)
@@ -192,8 +203,8 @@ def join_vertices(g: Graph, table: DataFrame, **updates: Column) -> Graph:
 
 
 def outer_join_vertices(g: Graph, table: DataFrame, **exprs: Column) -> Graph:
-    """Recompute every vertex from its values and its optional ``table`` row."""
-    joined = g.vertices.join(table, "id", "left")
+    """Recompute every vertex from its values and its optional ``table`` row, the lowest if it has several."""
+    joined = g.vertices.join(_one_row_per_id(table), "id", "left")
     return Graph(joined.select("id", *[e.alias(n) for n, e in exprs.items()]), g.edges)
 
 
@@ -223,16 +234,29 @@ def aggregate_messages(
     return msgs.where(F.col("msg").isNotNull()).groupBy("id").agg(merge(F.col("msg")).alias("msg"))
 
 
-def neighbor_ids(g: Graph) -> DataFrame:
-    """``id, neighbors``: sorted out-neighbour ids, one entry per edge; empty when none."""
+def _facing(g: Graph, direction: str) -> Graph:
+    """The graph with its edges turned so that each vertex's neighbours are where its edges lead."""
+    out = g.edges.select("src", "dst")
+    back = g.edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    return Graph(g.vertices, {"out": out, "in": back, "either": out.unionByName(back)}[direction])
+
+
+def neighbor_ids(g: Graph, direction: str = "out") -> DataFrame:
+    """``id, neighbors``: sorted neighbour ids, one entry per edge; empty when none.
+
+    ``direction``: ``out`` for the targets of a vertex's edges, ``in`` for the
+    sources of edges to it, ``either`` for both (a loop then counts twice).
+    """
+    g = _facing(g, direction)
     lists = g.edges.groupBy(F.col("src").alias("id")).agg(F.sort_array(F.collect_list("dst")).alias("neighbors"))
     joined = g.vertices.select("id").join(lists, "id", "left")
     empty = F.array().cast("array<bigint>")
     return joined.select("id", F.coalesce("neighbors", empty).alias("neighbors"))
 
 
-def neighbors(g: Graph, attrs: list[str], vertices: DataFrame | None = None) -> DataFrame:
-    """``id, neighbors``: out-neighbours as structs ``(id, *attrs)`` sorted by id."""
+def neighbors(g: Graph, attrs: list[str], vertices: DataFrame | None = None, direction: str = "out") -> DataFrame:
+    """``id, neighbors``: neighbours as structs ``(id, *attrs)`` sorted by id; ``direction`` as in :func:`neighbor_ids`."""
+    g = _facing(g, direction)
     t = triplets(g, [], attrs, vertices)
     entry = F.struct(F.col("dst").alias("id"), *[F.col(f"dst_{a}").alias(a) for a in attrs])
     lists = t.groupBy(F.col("src").alias("id")).agg(F.sort_array(F.collect_list(entry)).alias("neighbors"))

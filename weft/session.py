@@ -8,6 +8,7 @@ a recomputation from the last checkpoint, not the job.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark import StorageLevel
@@ -22,7 +23,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     Reads ``spark.checkpoint.dir`` (or a folder already set on the context).
     When neither is set, uses ``_checkpoints`` under the session's
     ``spark.sql.warehouse.dir``, the storage the session already shares with
-    its executors; it never picks a machine-local temporary folder.
+    its executors.  On a cluster whose warehouse is a local folder there is no
+    such storage, and the job is refused.
     """
     sc = spark.sparkContext
     current = sc._jsc.sc().getCheckpointDir()
@@ -36,6 +38,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
             configured = None
     if not configured:
         configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        local = re.match(r"local(\[|$)", sc.master)
+        if not local and re.match("file:|/", configured) and sc._jsc.hadoopConfiguration().get("fs.defaultFS").startswith("file:"):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder that all executors share; {configured} is local to each")
     sc.setCheckpointDir(configured)
     return sc._jsc.sc().getCheckpointDir().get()
 

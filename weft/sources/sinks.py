@@ -6,7 +6,7 @@ when the output folder exists (``mode='errorifexists'``), as a job requires.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 GROUP_HEADER = "-" * 48
@@ -17,6 +17,14 @@ def _as_text(c: Column | str) -> Column:
     return F.coalesce(c.cast("string"), F.lit(""))
 
 
+def refuse_existing(spark: SparkSession, *paths: str | None) -> None:
+    """Raise ``FileExistsError`` if one of the output folders exists, before any work is done."""
+    for path in filter(None, paths):
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        if folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+            raise FileExistsError(f"the output folder {path} already exists")
+
+
 def write_kv_text(
     df: DataFrame,
     key: Column | str,

@@ -73,7 +73,17 @@ def _run(query: StreamingQuery, wait: bool) -> StreamingQuery:
 
 def append_to_table(stream: DataFrame, target: str, checkpoint: str, available_now: bool = True,
                     wait: bool = True) -> StreamingQuery:
-    """Append every batch to the Parquet table at ``target``, exactly once."""
+    """Append every batch to the Parquet table at ``target``, exactly once.
+
+    A table belongs to the checkpoint it was written with.  Another checkpoint
+    would number its batches from zero again, and the sink would take them for
+    batches it has, and skip their rows; so that combination is refused.
+    """
+    spark = stream.sparkSession
+    fs, log = _hadoop_fs(spark, f"{target.rstrip('/')}/_spark_metadata")
+    own_fs, offsets = _hadoop_fs(spark, f"{checkpoint.rstrip('/')}/offsets")
+    if fs.exists(log) and not own_fs.exists(offsets):
+        raise ValueError(f"{target} was written with another checkpoint than {checkpoint}: use that one, or a new table")
     writer = stream.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -104,8 +114,9 @@ def write_snapshots(stream: DataFrame, target: str, checkpoint: str, available_n
                     wait: bool = True) -> StreamingQuery:
     """Write the whole running result after every batch to ``target/version=<batch>``.
 
-    Snapshots written earlier in this run are removed once a newer one is
-    complete; snapshots from earlier runs are left alone.
+    The newest two snapshots of this run stay, older ones are removed: when a
+    batch is replayed after a crash, readers still find the one before it.
+    Snapshots from earlier runs are left alone.
     """
     spark = stream.sparkSession
     written: list[str] = []
@@ -113,11 +124,10 @@ def write_snapshots(stream: DataFrame, target: str, checkpoint: str, available_n
     def save(batch: DataFrame, batch_id: int) -> None:
         path = f"{target.rstrip('/')}/{SNAPSHOT_PREFIX}{batch_id}"
         batch.write.mode("overwrite").parquet(path)
-        fs, _ = _hadoop_fs(spark, target)
-        for old in written:
-            if old != path:
-                fs.delete(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(old), True)
-        written[:] = [path]
+        written.append(path)
+        while len(written) > 2:
+            fs, old = _hadoop_fs(spark, written.pop(0))
+            fs.delete(old, True)
 
     writer = stream.writeStream.outputMode("complete").foreachBatch(save).option("checkpointLocation", checkpoint)
     if available_now:
