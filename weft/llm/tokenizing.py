@@ -29,7 +29,7 @@ class TextEncoder:
     saves nearly all of the work.  The memory is emptied at ``most_words``.
     """
 
-    def __init__(self, definition: str, most_words: int = 400_000):
+    def __init__(self, definition: str, most_words: int = 1_200_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_str(definition)
