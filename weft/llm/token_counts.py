@@ -44,6 +44,7 @@ class TokenCounter:
         special = sorted((t.content for t in self._tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
         self._special = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
         self._known: dict[bytes, int] = {}
+        self._left: dict[str, int] = {}
         self._most = most_words
 
     def _pieces(self, text: str) -> list[str]:
@@ -52,6 +53,12 @@ class TokenCounter:
 
     def merged(self, word: str) -> int:
         """Number of symbols left of one word when no more pairs can merge."""
+        left = self._left.get(word)
+        if left is None:
+            left = self._left[word] = self._merge(word)
+        return left
+
+    def _merge(self, word: str) -> int:
         symbols = [c for c in [*word[:-1], word[-1] + self._suffix] if c in self._symbols]
         n, rank = len(symbols), self._rank
         before, after = list(range(-1, n - 1)), list(range(1, n + 1))
@@ -86,6 +93,7 @@ class TokenCounter:
             if n is None:
                 if len(known) >= self._most:
                     known.clear()
+                    self._left.clear()
                 n = known[w] = self._word(w.decode())
             total += n
         return total
