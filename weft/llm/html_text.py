@@ -93,18 +93,18 @@ def page_blocks(html: str | None) -> list[tuple[list[str], str, int]]:
     return parser.found
 
 
-@lru_cache(maxsize=200_000)
-def _slot(word: str, slots: int) -> int:
-    return zlib.crc32(word.encode()) % slots
+@lru_cache(maxsize=10_000)
+def _slot(name: str) -> int:
+    return zlib.crc32(name.encode()) % PATH_SLOTS
 
 
 def _vectors(blocks: list[tuple[list[str], str, int]]) -> np.ndarray:
     """One row per block: which path names and which words occur, how long it is, how much of it is links."""
     out = np.zeros((len(blocks), PATH_SLOTS + WORD_SLOTS + 2), np.float32)
     for row, (path, text, linked) in zip(out, blocks):
-        row[[_slot(w, PATH_SLOTS) for w in path]] = 1
-        words = text.lower().split()
-        np.add.at(row, [PATH_SLOTS + _slot(w, WORD_SLOTS) for w in words], 0.3 / len(words))
+        row[[_slot(w) for w in path]] = 1
+        words = [zlib.crc32(w) % WORD_SLOTS for w in text.lower().encode().split()]
+        row[PATH_SLOTS:-2] = np.bincount(words, minlength=WORD_SLOTS) * (0.3 / max(1, len(words)))
         row[-2:] = min(np.log1p(len(text)) / 8, 1), linked / len(text)
     return out
 
