@@ -9,6 +9,9 @@ import numpy as np
 
 WORD_BPE = "word_bpe_49k.json"
 
+# Punctuation that often closes a word.
+_MARKS = b".,;:!?#$%&*"
+
 
 def tokenizer_file(path: str | None, name: str = WORD_BPE) -> str:
     """``path``, or the file ``name`` in the folder that the environment variable TOKENIZER_DIR names."""
@@ -27,6 +30,10 @@ class TextEncoder:
     A tokenizer that drops white space gives a text the ids of its words, one
     after the other.  Most words of a corpus are repeats, so looking them up
     saves nearly all of the work.  The memory is emptied at ``most_words``.
+
+    New words are taken apart further where the tokenizer allows it: letters in
+    lower case, then closing punctuation.  Words of letters are encoded many at
+    a time, as each of them ends in the only token with the end-of-word suffix.
     """
 
     def __init__(self, definition: str, most_words: int = 1_200_000):
@@ -40,26 +47,55 @@ class TextEncoder:
         self._most = most_words
         apart = [i for part in ("ab", "c.", "D") for i in self._ids([part])[0]]
         self._by_word = self._ids([" ab \n\tc.  \r\x0b\x0cD\n"])[0] == apart
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        self._ends = np.zeros(self._tokenizer.get_vocab_size(), bool)
+        self._ends[[i for t, i in self._tokenizer.get_vocab().items() if suffix and t.endswith(suffix)]] = True
+        self._by_part = bool(suffix) and all(self._ids(["Ab" + m])[0] == self._ids(["ab"])[0] + self._ids([m])[0]
+                                             for m in map(chr, _MARKS))
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _encode(self, words: list[bytes]) -> list[bytes]:
+        return [np.array(i, self.dtype).tobytes() for i in self._ids([w.decode() for w in words])]
+
+    def _encode_letters(self, words: list[bytes]) -> list[bytes]:
+        """As :meth:`_encode`, for words of letters only."""
+        ids = np.array(self._ids([b" ".join(words).decode()])[0], self.dtype)
+        ends = np.flatnonzero(self._ends[ids]) + 1
+        if len(ends) != len(words):  # each word has one end at least, so an equal number means one each
+            return self._encode(words)
+        cuts, joined = [0, *(ends * self.dtype.itemsize).tolist()], ids.tobytes()
+        return [joined[a:b] for a, b in zip(cuts, cuts[1:])]
+
+    def _learn(self, fresh: set[bytes]) -> None:
+        """Add the ids of new words to the memory."""
+        words, parts = self._words, {}
+        if self._by_part:
+            for w in fresh:
+                core = w.rstrip(_MARKS)
+                if core.decode().isalpha() and (core == w or core[-1] < 128):  # others may end in a loose accent
+                    parts[w] = core.lower(), w[len(core):]
+        letters = list({core for core, _ in parts.values() if core not in words})
+        others = list({w for w in fresh if w not in parts} | {marks for _, marks in parts.values() if marks not in words})
+        for new, encode, many in ((letters, self._encode_letters, 1000), (others, self._encode, 10_000)):
+            for lo in range(0, len(new), many):
+                words.update(zip(new[lo:lo + many], encode(new[lo:lo + many])))
+        for w, (core, marks) in parts.items():
+            words[w] = words[core] + words[marks]
+
     def __call__(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids as little-endian numbers of ``dtype``; a null text has none."""
         if not self._by_word:
             return [np.array(i, self.dtype).tobytes() for i in self._ids([t or "" for t in texts])]
         split = [(t or "").encode().split() for t in texts]
+        if len(self._words) > self._most:
+            self._words.clear()
         words = self._words
-        fresh = {w for s in split for w in s if w not in words}
-        if len(words) + len(fresh) > self._most:
-            words.clear()
-            fresh = {w for s in split for w in s}
-        new = list(fresh)
-        for lo in range(0, len(new), 10_000):
-            part = new[lo:lo + 10_000]
-            for w, ids in zip(part, self._ids([w.decode() for w in part])):
-                words[w] = np.array(ids, self.dtype).tobytes()
-        return [b"".join([words[w] for w in s]) for s in split]
+        found = [list(map(words.get, s)) for s in split]  # one look-up per word: with a large memory each takes its time
+        self._learn({w for s, ids in zip(split, found) if None in ids for w, i in zip(s, ids) if i is None})
+        return [b"".join([words[w] if i is None else i for w, i in zip(s, ids)] if None in ids else ids)
+                for s, ids in zip(split, found)]
 
 
 @lru_cache(maxsize=2)
