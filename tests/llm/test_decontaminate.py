@@ -66,3 +66,10 @@ def test_a_benchmark_beyond_the_limit_is_refused_and_an_empty_one_hits_nothing(s
         with_passages(df, spark.createDataFrame([(1, "a b")], "item_id long, text string"), most_benchmark_bytes=2)
     assert with_passages(df, none).first()["passages"]["n_hit"] == 0
     assert with_passages(frame(spark, []), none).count() == 0
+
+
+def test_a_filter_on_the_result_does_not_search_twice(spark):
+    docs = spark.createDataFrame([(1, "a b c")], "doc_id long, text string")
+    items = spark.createDataFrame([("x", "b c")], "item_id string, text string")
+    plan = remove_benchmark_passages(docs, items)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1

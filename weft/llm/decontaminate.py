@@ -172,7 +172,8 @@ def with_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, text:
                                         words.ends[mine] - words.offsets[i], hit[mine]))
         return pd.DataFrame(out, columns=["n_words", "n_hit", "items", "rest"])
 
-    return docs.withColumn("passages", search(F.col(text)))
+    # A filter on the result would otherwise run a deterministic function a second time, in a worker of its own.
+    return docs.withColumn("passages", search.asNondeterministic()(F.col(text)))
 
 
 def _without(text: str, starts: np.ndarray, ends: np.ndarray, hit: np.ndarray) -> str:
