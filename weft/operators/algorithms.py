@@ -506,16 +506,16 @@ def oriented_simple_edges(edges: DataFrame) -> DataFrame:
 def triangles(edges: DataFrame) -> DataFrame:
     """``a, b, c``: every triangle of the simple undirected graph, once.
 
-    Loops, direction and repeated edges are ignored.  Triangles are found at
-    their lowest-ranked corner: a wedge ``b <- a -> c`` of two oriented
-    out-edges (``b`` ranked below ``c``) closes when ``b -> c`` is an edge.
+    Loops, direction and repeated edges are ignored.  ``a`` is the corner with
+    the lowest ``(degree, id)``, and ``b < c``.  Only the edges that leave ``a``
+    for higher-ranked vertices are paired, and a hub has few of those.
     """
     o = oriented_simple_edges(edges)
     first = o.select(F.col("src").alias("a"), F.col("dst").alias("b"))
-    second = o.select(F.col("src").alias("b"), F.col("dst").alias("c"))
-    closing = o.select(F.col("src").alias("a"), F.col("dst").alias("c"))
-    # Paths a -> b -> c follow increasing rank, then a -> c must exist.
-    return first.join(second, "b").join(closing, ["a", "c"], "left_semi").select("a", "b", "c")
+    second = o.select(F.col("src").alias("a2"), F.col("dst").alias("c"))
+    wedges = first.join(second, (F.col("a") == F.col("a2")) & (F.col("b") < F.col("c")))
+    closing = o.select(F.least("src", "dst").alias("b"), F.greatest("src", "dst").alias("c"))
+    return wedges.join(closing, ["b", "c"], "left_semi").select("a", "b", "c")
 
 
 def triangle_counts(vertices: DataFrame, edges: DataFrame) -> DataFrame:
