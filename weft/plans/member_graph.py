@@ -114,14 +114,18 @@ def member_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def older_followers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``id, n, total, mean`` over in-links from strictly older members."""
-    g = G.Graph(members(spark, data_dir), member_links(spark, data_dir))
-    t = G.triplets(g, ["age"], ["age"]).where(F.col("src_age") > F.col("dst_age"))
-    return t.groupBy(F.col("dst").alias("id")).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(F.col("src_age").cast("long")).alias("total"),
-        F.avg("src_age").alias("mean"),
-    )
+    """``id, n, total, mean`` over in-links from strictly older members.
+
+    Links are counted per target and follower's age before the target's age is
+    looked up, so a member with very many followers is a few rows in that join.
+    """
+    ages = members(spark, data_dir).select("id", "age")
+    followers = ages.select(F.col("id").alias("src"), F.col("age").cast("long").alias("src_age"))
+    by_age = (member_links(spark, data_dir).join(followers, "src")
+              .groupBy(F.col("dst").alias("id"), "src_age").agg(F.count(F.lit(1)).alias("links")))
+    older = by_age.join(ages, "id").where(F.col("src_age") > F.col("age"))
+    n, total = F.sum("links"), F.sum(F.col("links") * F.col("src_age"))
+    return older.groupBy("id").agg(n.alias("n"), total.alias("total"), (total / n).alias("mean"))
 
 
 def members_with_out_degree(spark: SparkSession, data_dir: str) -> DataFrame:
