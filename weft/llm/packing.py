@@ -55,7 +55,7 @@ def _pieces(docs: DataFrame, definition: str, end_id: int, length: int) -> DataF
         width, end = encode.dtype.itemsize, np.array([end_id], encode.dtype).tobytes()
         for batch in slices(batches, "body"):
             rows = []
-            for doc, ids in zip(batch.column("id").to_pylist(), encode(batch.column("body").to_pylist())):
+            for doc, ids in zip(batch.column("id").to_pylist(), encode(batch.column("body"))):
                 ids += end
                 total = len(ids) // width
                 rows += [(doc, s, min(length, total - s), total, ids[s * width:(s + length) * width])

@@ -66,7 +66,7 @@ def write_token_files(docs: DataFrame, path: str, end_id: int = 2, tokenizer: st
         encode = encoder(definition)
         end = np.array([end_id], encode.dtype).tobytes()
         for batch in slices(batches, "body"):
-            ids = [i + end for i in encode(batch.column("body").to_pylist())]
+            ids = [i + end for i in encode(batch.column("body"))]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(ids, pa.binary())], ["id", "ids"])
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,6 +6,8 @@ import os
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 WORD_BPE = "word_bpe_49k.json"
 
@@ -70,32 +72,50 @@ class TextEncoder:
 
     def _learn(self, fresh: set[bytes]) -> None:
         """Add the ids of new words to the memory."""
-        words, parts = self._words, {}
-        if self._by_part:
-            for w in fresh:
-                core = w.rstrip(_MARKS)
-                if core.decode().isalpha() and (core == w or core[-1] < 128):  # others may end in a loose accent
-                    parts[w] = core.lower(), w[len(core):]
-        letters = list({core for core, _ in parts.values() if core not in words})
-        others = list({w for w in fresh if w not in parts} | {marks for _, marks in parts.values() if marks not in words})
-        for new, encode, many in ((letters, self._encode_letters, 1000), (others, self._encode, 10_000)):
+        words, whole, cores, letters, others = self._words, [], [], set(), set()
+        for w in fresh:
+            letter = w.rstrip(_MARKS) if self._by_part else b""
+            if not letter.decode().isalpha() or (len(letter) < len(w) and letter[-1] > 127):  # may end in a loose accent
+                others.add(w)
+                continue
+            core = letter.lower()
+            if core == w:
+                letters.add(w)
+            else:
+                whole.append(w)
+                cores.append(core)
+        letters.update(core for core in cores if core not in words)
+        others.update(marks for marks in {w[len(core):] for w, core in zip(whole, cores)} if marks not in words)
+        for new, encode, many in ((list(letters), self._encode_letters, 1000), (list(others), self._encode, 10_000)):
             for lo in range(0, len(new), many):
                 words.update(zip(new[lo:lo + many], encode(new[lo:lo + many])))
-        for w, (core, marks) in parts.items():
-            words[w] = words[core] + words[marks]
+        for w, core in zip(whole, cores):
+            words[w] = words[core] + words[w[len(core):]]
 
-    def __call__(self, texts: list[str | None]) -> list[bytes]:
+    def __call__(self, texts: pa.Array | list[str | None]) -> list[bytes]:
         """Each text's ids as little-endian numbers of ``dtype``; a null text has none."""
+        texts = pc.fill_null(pa.array(texts, pa.string()) if isinstance(texts, list) else texts, "")
         if not self._by_word:
-            return [np.array(i, self.dtype).tobytes() for i in self._ids([t or "" for t in texts])]
-        split = [(t or "").encode().split() for t in texts]
+            return [np.array(i, self.dtype).tobytes() for i in self._ids(texts.to_pylist())]
+        split = pc.ascii_split_whitespace(texts.cast(pa.large_string()))  # with empty words at blank ends
+        used = split.flatten().dictionary_encode()
+        distinct = used.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
+        which = used.indices.to_numpy()
         if len(self._words) > self._most:
             self._words.clear()
         words = self._words
-        found = [list(map(words.get, s)) for s in split]  # one look-up per word: with a large memory each takes its time
-        self._learn({w for s, ids in zip(split, found) if None in ids for w, i in zip(s, ids) if i is None})
-        return [b"".join([words[w] if i is None else i for w, i in zip(s, ids)] if None in ids else ids)
-                for s, ids in zip(split, found)]
+        found = list(map(words.get, distinct))  # one look-up per word: with a large memory each takes its time
+        if None in found:
+            self._learn({w for w, ids in zip(distinct, found) if ids is None})
+            found = [words[w] if ids is None else ids for w, ids in zip(distinct, found)]
+        # Word after word, copy its ids from where they stand in the joined ids of the distinct words.
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // self.dtype.itemsize
+        ids, count = np.frombuffer(b"".join(found), self.dtype), sizes[which]
+        ends = np.cumsum(count)
+        shift = (np.cumsum(sizes) - sizes)[which] - (ends - count)
+        joined = ids[np.repeat(shift, count) + np.arange(len(shift) and ends[-1])].tobytes()
+        cuts = (np.append(0, ends)[split.offsets.to_numpy()] * self.dtype.itemsize).tolist()
+        return [joined[a:b] for a, b in zip(cuts, cuts[1:])]
 
 
 @lru_cache(maxsize=2)
