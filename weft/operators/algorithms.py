@@ -52,7 +52,7 @@ def transition_edges(edges: DataFrame) -> DataFrame:
 
     Parallel edges and loops each count; edge attributes are ignored.
     """
-    deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_deg"))
+    deg = materialize(edges.groupBy("src").agg(F.count(F.lit(1)).alias("_deg")), "degrees")
     w = edges.select("src", "dst").join(deg, "src").select("src", "dst", (1.0 / F.col("_deg")).alias("w"))
     return keep_partitioned(w, "src")
 
@@ -378,32 +378,24 @@ def _undirected_pairs(edges: DataFrame) -> DataFrame:
     return e.select(F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo")).distinct()
 
 
-def _large_star(p: DataFrame) -> DataFrame:
-    """Link every neighbour larger than a vertex to the smallest of its neighbourhood."""
-    both = p.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
+def _both_ways(p: DataFrame) -> DataFrame:
+    """``u, v``: every pair seen from either end."""
+    return p.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
         p.select(F.col("lo").alias("u"), F.col("hi").alias("v")))
-    least_nb = both.groupBy("u").agg(F.min("v").alias("m"))
-    out = both.where(F.col("v") > F.col("u")).join(least_nb, "u").select(
+
+
+def _large_star(p: DataFrame, least_nb: DataFrame) -> DataFrame:
+    """Link every neighbour larger than a vertex to the smallest of its neighbourhood (``u, m``)."""
+    out = _both_ways(p).where(F.col("v") > F.col("u")).join(least_nb, "u").select(
         F.col("v").alias("hi"), F.least("u", "m").alias("lo"))
     return out.distinct()
 
 
-def _small_star(p: DataFrame) -> DataFrame:
-    """Link a vertex and its smaller neighbours to the smallest of them."""
-    least_nb = p.groupBy("hi").agg(F.min("lo").alias("m"))
-    moved = p.join(least_nb, "hi").where(F.col("lo") != F.col("m")).select(
+def _small_star(p: DataFrame, least_lo: DataFrame) -> DataFrame:
+    """Link a vertex and its smaller neighbours to the smallest of them (``hi, m``)."""
+    moved = p.join(least_lo.select("hi", "m"), "hi").where(F.col("lo") != F.col("m")).select(
         F.col("lo").alias("hi"), F.col("m").alias("lo"))
-    return moved.unionByName(least_nb.select("hi", F.col("m").alias("lo"))).distinct()
-
-
-def _is_star_forest(p: DataFrame) -> bool:
-    """True when every ``hi`` has one edge and no ``lo`` is also a ``hi``.
-
-    Then each edge joins a vertex to the smallest id of its component.
-    """
-    if p.select("hi").distinct().count() != p.count():
-        return False
-    return p.select(F.col("lo").alias("hi")).join(p.select("hi"), "hi", "left_semi").isEmpty()
+    return moved.unionByName(least_lo.select("hi", F.col("m").alias("lo"))).distinct()
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame, max_iter: int | None = None) -> DataFrame:
@@ -412,22 +404,29 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_iter: int |
     Alternates the large-star and small-star steps of Kiveris et al.,
     "Connected Components in MapReduce and Beyond" (SoCC 2014), on the
     undirected edge set until it is a forest of stars centred on the smallest
-    id of each component; that takes O(log^2 n) rounds, also on long paths.
-    Every step is a per-vertex minimum and a join back to the edges, which
-    combine on the map side, and the skew join of adaptive execution splits
-    a hub's edges over several tasks.
+    id of each component: every ``hi`` then has one edge, and no ``lo`` is also
+    a ``hi``.  That takes O(log^2 n) rounds, also on long paths.  Every step is
+    a per-vertex minimum and a join back to the edges.  The minima are written
+    before the join, so that adaptive execution can split a hub's edges over
+    several tasks.
     """
     p = materialize(_undirected_pairs(edges))
     i = 0
-    while not _is_star_forest(p):
+    while True:
+        least_nb = materialize(_both_ways(p).groupBy("u").agg(F.min("v").alias("m")), "minima")
+        large = materialize(_large_star(p, least_nb))
+        release(p, least_nb)
+        least_lo = materialize(large.groupBy("hi").agg(F.min("lo").alias("m"), F.count(F.lit(1)).alias("n")), "minima")
+        if least_lo.where("n > 1").isEmpty() and large.select(F.col("lo").alias("hi")).join(
+                least_lo.select("hi"), "hi", "left_semi").isEmpty():
+            release(least_lo)
+            break
         if max_iter is not None and i >= max_iter:
             raise NoConvergence(f"components not found in {max_iter} rounds")
-        large = materialize(_large_star(p))
-        small = materialize(_small_star(large))
-        release(p, large)
-        p = small
+        p = materialize(_small_star(large, least_lo))
+        release(large, least_lo)
         i += 1
-    labels = vertices.select("id").join(p.select(F.col("hi").alias("id"), F.col("lo").alias("_c")), "id", "left")
+    labels = vertices.select("id").join(large.select(F.col("hi").alias("id"), F.col("lo").alias("_c")), "id", "left")
     return labels.select("id", F.coalesce("_c", "id").alias("component"))
 
 

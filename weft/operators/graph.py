@@ -16,6 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weft.session import materialize
+
 
 @dataclass(frozen=True)
 class Graph:
@@ -266,6 +268,9 @@ def neighbors(g: Graph, attrs: list[str], vertices: DataFrame | None = None, dir
 
 
 def transition_weights(edges: DataFrame) -> DataFrame:
-    """Edges with ``transition`` = 1 / out-degree of the source."""
-    deg = out_degrees(edges).withColumnRenamed("id", "src")
+    """Edges with ``transition`` = 1 / out-degree of the source.
+
+    The degrees are written first, so that the join can split a hub's edges.
+    """
+    deg = materialize(out_degrees(edges).withColumnRenamed("id", "src"), "degrees")
     return edges.join(deg, "src").withColumn("transition", 1.0 / F.col("degree")).drop("degree")

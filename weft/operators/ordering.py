@@ -66,10 +66,12 @@ def with_group_position(df: DataFrame, group: str, order: list[Column], name: st
     The rows are numbered globally in ``(group, *order)`` order; a group's
     position is the global one minus the group's first global position.  A hot
     group is spread over several range partitions instead of landing in a
-    single task, as a window partitioned by the group would.
+    single task, as a window partitioned by the group would.  The groups' first
+    positions are written before the join, which lets adaptive execution split
+    a hot group there too.
     """
     numbered = with_position(df, [F.col(group), *order], "_global", partitions)
-    starts = numbered.groupBy(group).agg(F.min("_global").alias("_start"))
+    starts = materialize(numbered.groupBy(group).agg(F.min("_global").alias("_start")), "starts")
     return (
         numbered.join(starts, group)
         .withColumn(name, (F.col("_global") - F.col("_start") + 1).cast("long"))
