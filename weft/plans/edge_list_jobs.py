@@ -2,7 +2,8 @@
 
 An edge-list line ``src<sep>dst`` is one directed edge; repeats and loops are
 kept, comment (``#``) and empty lines are skipped.  The vertices are all ids
-that occur in edges.  Jobs that write files also log the graph's vertex and
+that occur in edges.  Jobs write their files to ``out_dir``, or else to a fresh folder
+under the checkpoint folder, and log the graph's vertex and
 edge counts (and PageRank its total rank) through the ``weft`` logger.
 """
 
@@ -20,7 +21,7 @@ from weft.sources.generators import lognormal_graph
 from weft.sources.sinks import write_kv_text, write_text_lines
 from weft.sources.tables import read_table
 from weft.sources.text import parse_edge_lines
-from weft.session import materialize
+from weft.session import materialize, scratch_path
 
 log = logging.getLogger("weft")
 
@@ -73,13 +74,12 @@ def edge_list_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def edge_list_pagerank_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """``id, rank``; given ``out_dir``, logs the counts and total rank and writes ``id<TAB>rank``."""
+    """``id, rank``; logs the counts and the total rank, and writes ``id<TAB>rank``."""
     g = edge_list_graph(spark, data_dir)
     ranks = A.pagerank(g.vertices, g.edges, TOL, RESET)
-    if out_dir:
-        _report_counts(g)
-        log.info("edge-list total rank: %r", rank_total(ranks).first()["total_rank"])
-        write_kv_text(ranks, "id", "rank", out_dir, mode="overwrite")
+    _report_counts(g)
+    log.info("edge-list total rank: %r", rank_total(ranks).first()["total_rank"])
+    write_kv_text(ranks, "id", "rank", out_dir or scratch_path(spark, "ranks-text"), mode="overwrite")
     return ranks
 
 
@@ -100,12 +100,11 @@ def edge_list_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def edge_list_components_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """``component``: the distinct labels; given ``out_dir``, logs the counts and writes one per line."""
+    """``component``: the distinct labels; logs the counts and writes one label per line."""
     g = edge_list_graph(spark, data_dir)
-    labels = A.connected_components(g.vertices, g.edges).select("component").distinct()
-    if out_dir:
-        _report_counts(g)
-        write_text_lines(labels, "component", out_dir, mode="overwrite")
+    labels = materialize(A.connected_components(g.vertices, g.edges).select("component").distinct(), "labels")
+    _report_counts(g)
+    write_text_lines(labels, "component", out_dir or scratch_path(spark, "labels-text"), mode="overwrite")
     return labels
 
 
@@ -115,11 +114,10 @@ def edge_list_component_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return cc.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
 
 
-def edge_list_triangles_job(spark: SparkSession, data_dir: str, report: bool = False) -> DataFrame:
-    """``triangles``: triangles of the simple undirected edge-list graph; ``report`` logs the counts."""
+def edge_list_triangles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``triangles``: triangles of the simple undirected edge-list graph; logs the counts."""
     g = edge_list_graph(spark, data_dir)
-    if report:
-        _report_counts(g)
+    _report_counts(g)
     return A.triangle_total(g.edges)
 
 
@@ -128,14 +126,13 @@ def edge_list_sample_job(spark: SparkSession, data_dir: str, out_dir: str | None
     """``line_id, line`` of a random tenth of all raw lines, comments included.
 
     Each line is kept independently with probability 0.1; without ``seed`` the
-    choice differs between runs.  Given ``out_dir``, the kept lines are written
-    as one text file.  The sample is written to the checkpoint folder first, so
+    choice differs between runs.  The kept lines are also written as one text
+    file.  The sample is written to the checkpoint folder first, so
     the file holds exactly the returned rows.
     """
     lines = read_table(spark, data_dir, "edge_lines").select("line_id", "line")
     kept = materialize(bernoulli_sample(lines, SAMPLE_FRACTION, seed), "sample")
-    if out_dir:
-        write_text_lines(kept, "line", out_dir, single_file=True, mode="overwrite")
+    write_text_lines(kept, "line", out_dir or scratch_path(spark, "sample-text"), single_file=True, mode="overwrite")
     return kept
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from weft.operators import graph as G
 from weft.operators.sampling import seeded_split
+from weft.session import scratch_path
 from weft.sources.tables import read_table
 
 MISSING_ROLE = "Missing"
@@ -155,16 +156,16 @@ def score_totals_by_member(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_score_updates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """``id, score`` after adding each vertex's total adjustment.
 
-    Vertices without counted updates keep their score, null included.  Given
-    ``out_dir``, the whole updated vertex table is written there as Parquet,
-    replacing earlier output.
+    Vertices without counted updates keep their score, null included.  The whole
+    updated vertex table is written as Parquet to ``out_dir``, replacing earlier
+    output, or else to a fresh folder under the checkpoint folder.
     """
     g = member_graph(spark, data_dir)
     totals = score_totals_by_member(spark, data_dir)
     updated = G.join_vertices(g, totals, score=F.coalesce(F.col("score"), F.lit(0.0)) + F.col("total"))
-    if out_dir:
-        updated.vertices.write.mode("overwrite").parquet(out_dir)
-    return updated.vertices.select("id", "score")
+    path = out_dir or scratch_path(spark, "scored-members")
+    updated.vertices.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).select("id", "score")
 
 
 def _merged() -> list:

@@ -3,7 +3,8 @@
 ``kind = 'int'`` lines hold two integers, ``kind = 'text'`` lines an integer
 and a word.  Rows are grouped by the first value and ordered within each group
 by the second.  Equal rows have no defined order; ties are broken by
-``line_id`` so positions are reproducible.
+``line_id`` so positions are reproducible.  Where no output folder is given, a
+job writes to a fresh one under the checkpoint folder.
 """
 
 from __future__ import annotations
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 from weft.functions.keys import int_key_is_valid, parse_int_key
 from weft.functions.text import utf16_length
 from weft.operators import ordering
-from weft.sources.sinks import write_grouped_text, write_kv_text
+from weft.session import scratch_path
+from weft.sources.sinks import refuse_existing, write_grouped_text, write_kv_text
 from weft.sources.tables import read_table
 from weft.sources.text import parse_pair
 
@@ -54,8 +56,8 @@ def text_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _grouped(rows: DataFrame, order: list[Column], out_dir: str | None) -> DataFrame:
     positioned = ordering.with_group_position(rows, "first", [*order, F.asc("line_id")])
-    if out_dir:
-        write_grouped_text(rows, "first", "second", [*order, F.col("line_id")], out_dir)
+    write_grouped_text(positioned, "first", "second", [F.col("position")],
+                       out_dir or scratch_path(rows.sparkSession, "groups-text"))
     return positioned.select("first", "position", "second")
 
 
@@ -72,13 +74,14 @@ def secondary_sort_text_job(spark: SparkSession, data_dir: str, out_dir: str | N
                             quarantine_dir: str | None = None) -> DataFrame:
     """``first, position, second``: words grouped by integer, in byte order.
 
-    Lines lacking a second token are left out and, given ``quarantine_dir``,
-    written there as ``line_id<TAB>line``.
+    Lines lacking a second token are left out and written to ``quarantine_dir``
+    as ``line_id<TAB>line``.
     """
+    refuse_existing(spark, out_dir, quarantine_dir)
     parsed = text_pairs(spark, data_dir)
     rows = parsed.where("valid").select("line_id", "first", "second")
-    if quarantine_dir:
-        write_kv_text(parsed.where(~F.col("valid")), "line_id", "line", quarantine_dir, mode="errorifexists")
+    write_kv_text(parsed.where(~F.col("valid")), "line_id", "line", quarantine_dir or scratch_path(spark, "quarantine"),
+                  mode="errorifexists")
     return _grouped(rows, [F.col("second")], out_dir)
 
 

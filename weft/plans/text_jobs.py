@@ -1,7 +1,8 @@
 """Jobs over the free-text corpus ``text_lines``.
 
 Each job is a function of ``(spark, data_dir)`` that returns its result as a
-DataFrame; jobs with a file output also take ``out_dir`` and write there.
+DataFrame; jobs with a file output write it to ``out_dir``, or else to a fresh
+folder under the checkpoint folder, and return the rows they wrote.
 The ``*_SQL`` constants state the same results in plain SQL over the raw
 tables, and the tests compare the two.
 """
@@ -12,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weft.operators import text_stats
-from weft.sources.sinks import write_kv_text
+from weft.session import materialize, scratch_path
+from weft.sources.sinks import refuse_existing, write_kv_text
 from weft.sources.tables import read_table
 from weft.sources.text import list_files, read_text_files
 
@@ -26,9 +28,9 @@ def word_count_job(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
     Refuses to run when ``out_dir`` already exists.
     """
-    counts = text_stats.word_count(_lines(spark, data_dir))
-    if out_dir:
-        write_kv_text(counts, "word", "n", out_dir, mode="errorifexists")
+    refuse_existing(spark, out_dir)
+    counts = materialize(text_stats.word_count(_lines(spark, data_dir)), "word-counts")
+    write_kv_text(counts, "word", "n", out_dir or scratch_path(spark, "word-counts-text"), mode="errorifexists")
     return counts
 
 
@@ -39,26 +41,23 @@ def word_count_combined_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chained_word_count_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Word count as one chained job with tagged keys: ``key, n``."""
-    counts = text_stats.chained_word_count(_lines(spark, data_dir))
-    if out_dir:
-        write_kv_text(counts, "key", "n", out_dir, mode="overwrite")
+    counts = materialize(text_stats.chained_word_count(_lines(spark, data_dir)), "chained-counts")
+    write_kv_text(counts, "key", "n", out_dir or scratch_path(spark, "chained-counts-text"), mode="overwrite")
     return counts
 
 
 def word_length_mean_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """``n, total_length, mean`` over whitespace tokens; writes count and total."""
-    result = text_stats.length_mean(_lines(spark, data_dir))
-    if out_dir:
-        write_kv_text(result, "n", "total_length", out_dir, mode="overwrite")
+    result = materialize(text_stats.length_mean(_lines(spark, data_dir)), "length-mean")
+    write_kv_text(result, "n", "total_length", out_dir or scratch_path(spark, "length-mean-text"), mode="overwrite")
     return result
 
 
 def word_length_stddev_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """``n, total_length, total_square, stddev`` (population); writes the sums."""
-    result = text_stats.length_stddev(_lines(spark, data_dir))
-    if out_dir:
-        sums = F.concat_ws("\t", F.col("total_length").cast("string"), F.col("total_square").cast("string"))
-        write_kv_text(result, "n", sums, out_dir, mode="overwrite")
+    result = materialize(text_stats.length_stddev(_lines(spark, data_dir)), "length-stddev")
+    sums = F.concat_ws("\t", F.col("total_length").cast("string"), F.col("total_square").cast("string"))
+    write_kv_text(result, "n", sums, out_dir or scratch_path(spark, "length-stddev-text"), mode="overwrite")
     return result
 
 
@@ -69,17 +68,16 @@ def word_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_length_median_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Exact ``median`` token length; writes the histogram as ``length<TAB>count``."""
-    hist = text_stats.length_histogram(_lines(spark, data_dir))
-    if out_dir:
-        write_kv_text(hist.orderBy("length"), "length", "n", out_dir, mode="overwrite")
+    hist = materialize(text_stats.length_histogram(_lines(spark, data_dir)), "length-histogram")
+    write_kv_text(hist.orderBy("length"), "length", "n", out_dir or scratch_path(spark, "length-histogram-text"),
+                  mode="overwrite")
     return text_stats.median_from_histogram(hist)
 
 
 def mean_length_by_initial_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """``initial, initial_code, mean``; writes ``initial_code<TAB>mean``."""
-    result = text_stats.mean_length_by_initial(_lines(spark, data_dir))
-    if out_dir:
-        write_kv_text(result, "initial_code", "mean", out_dir, mode="overwrite")
+    result = materialize(text_stats.mean_length_by_initial(_lines(spark, data_dir)), "initials")
+    write_kv_text(result, "initial_code", "mean", out_dir or scratch_path(spark, "initials-text"), mode="overwrite")
     return result
 
 
