@@ -6,9 +6,12 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import corpus, frame
-from weft.llm.suffixes import remove_repeated_bytes, sorted_classes
+from weft.llm import suffixes
+from weft.llm.key_match import codes
+from weft.llm.suffixes import excerpt_rows, frequent_anchors, remove_repeated_bytes, sorted_classes
 
 
 @pytest.mark.parametrize("length", [5, 16, 40])
@@ -50,3 +53,33 @@ def test_odd_tables(spark):
     assert remove_repeated_bytes(frame(spark, [])).count() == 0
     out = remove_repeated_bytes(frame(spark, [(None, "x" * 300), (None, None), (2, "x" * 100)]))
     assert sorted((r.doc_id or 0, r.n_removed, len(r.kept)) for r in out.collect()) == [(0, 0, 0), (0, 0, 300), (2, 0, 100)]
+
+
+def shared_phrase(n, seed):
+    """Invented documents that have one phrase in common, each with other words around it."""
+    rng = random.Random(seed)
+    around = lambda: "".join(rng.choice("abcdefghij ") for _ in range(110))
+    return [(i, f"{around()} all rights to this phrase are reserved {around()}") for i in range(n)]
+
+
+def test_windows_around_a_frequent_phrase_are_spread(spark):
+    docs = frame(spark, shared_phrase(6000, 4))
+    key = frequent_anchors(docs, "text", 100)
+    assert len(key)
+    code = F.lit(codes(key, 64, False).tobytes())
+    rows = excerpt_rows(docs.withColumn("matches", code), 100, 64, key, "doc_id", "text", "matches")
+    load = [r.windows for r in rows.where("body is not null").groupBy("key").agg(F.sum("windows").alias("windows")).collect()]
+    assert sum(load) > 100_000 and max(load) < 100
+
+
+def test_frequent_phrases_match_a_search_of_all_windows(spark, monkeypatch):
+    monkeypatch.setattr(suffixes, "MOST_WINDOWS", 60)
+    monkeypatch.setattr(suffixes, "SAMPLED", 1)
+    rows = [*shared_phrase(40, 5), *((100 + i, t[20 * (i % 3):] + str(i)) for i, t in shared_phrase(12, 5)), *corpus(6, 40)]
+    rows = list({i: (i, t) for i, t in rows}.values())
+    docs = frame(spark, rows)
+    assert len(frequent_anchors(docs, "text", 40))
+    got = {r.doc_id: (r.n_removed or 0, r.n_spans or 0, bytes(r.kept)) for r in remove_repeated_bytes(docs, 40).collect()}
+    assert got == searched(rows, 40)
+    same_place = frame(spark, [(1, shared_phrase(1, 7)[0][1])] * 2)
+    assert [r.n_removed or 0 for r in remove_repeated_bytes(same_place, 40).collect()] == [0, 0]

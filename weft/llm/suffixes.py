@@ -7,7 +7,12 @@ only windows whose anchor occurs twice can repeat; and all windows that have one
 anchor lie together in one short excerpt of the text.  Excerpts with equal
 anchors meet in one task.
 
-There the suffixes that start the windows are sorted deep-shallow: by their
+An anchor that very many places share, say a phrase of a licence in ever new
+surroundings, would outgrow that task.  A sample of the texts tells which
+anchors these are.  Their excerpts are cut into single windows, which meet by
+the hash of the whole window: equal ones still in one task, others anywhere.
+
+Where excerpts meet, the suffixes that start the windows are sorted deep-shallow: by their
 first bytes as machine words, and where those are equal, by a blind trie, which
 looks at a few bits of a suffix to find its neighbour and at the rest once.
 """
@@ -28,6 +33,8 @@ from weft.sources.tables import table_path
 
 _U = np.uint64
 SHALLOW = 16
+# An anchor with more windows than this in the corpus is frequent, judged by one text in so many.
+MOST_WINDOWS, SAMPLED = 1 << 16, 16
 
 
 class BlindTrie:
@@ -119,6 +126,83 @@ def _excerpts(texts: pa.Array, window: int) -> tuple[np.ndarray, ...]:
     return mix(hashes[anchor[new]]), row[new], start[new], start[np.r_[new[1:], len(start)] - 1]
 
 
+def frequent_anchors(docs: DataFrame, text: str, window: int) -> np.ndarray:
+    """The anchors whose windows are too many for one task, in ascending order; at most one per ``MOST_WINDOWS`` bytes."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, text):
+            key, _, first, last = _excerpts(batch.column(text), window)
+            key, which = np.unique(key, return_inverse=True)
+            windows = np.bincount(which, last - first + 1, len(key)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(windows)], ["key", "windows"])
+
+    often = (docs.select(text).sample(1 / SAMPLED, seed=0).mapInArrow(counted, "key long, windows long")
+             .groupBy("key").agg(F.sum("windows").alias("windows")).where(F.col("windows") > MOST_WINDOWS / SAMPLED))
+    return np.sort(np.array([r.key for r in often.select("key").collect()], np.int64).view(np.uint64))
+
+
+def _single_windows(data: bytes, hashes: np.ndarray, excerpts: list[tuple[int, int, int, int]], window: int,
+                    buckets: int) -> Iterator[tuple]:
+    """Rows for the windows of excerpts ``id, start, windows, at``, which come in the order of their places.
+
+    Of equal windows only the earliest goes on with its bytes.
+    """
+    seen: dict[bytes, tuple[int, int]] = {}
+    for doc, start, windows, at in excerpts:
+        settled = 0  # windows in a row, up to here, that an earlier place has
+        for i, key in enumerate(hashes[at:at + windows].tolist()):
+            body = data[at + i:at + i + window]
+            if seen.setdefault(body, (doc, start + i)) < (doc, start + i):
+                settled += 1
+                continue
+            if settled:
+                yield doc % buckets, 0, doc, start + i - settled, settled, None
+                settled = 0
+            yield key % buckets, key - (key >> 63 << 64), doc, start + i, 1, body
+        if settled:
+            yield doc % buckets, 0, doc, start + windows - settled, settled, None
+
+
+def excerpt_rows(docs: DataFrame, window: int, buckets: int, often: np.ndarray, id_col: str, text: str,
+                 matches: str) -> DataFrame:
+    """``bucket, key, id, start, windows, body``: the excerpts that may repeat, and the bucket where equal ones meet.
+
+    ``body`` is null where an earlier place with the same bytes is known already.
+    Excerpts of the anchors ``often`` are cut into single windows.
+    """
+
+    def excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, text):
+            key, row, first, last = _excerpts(batch.column(text), window)
+            known = batch.column(id_col).is_valid().to_numpy(zero_copy_only=False)[row]
+            twin = pd.DataFrame({"k": key, "r": row}).duplicated(keep=False).to_numpy()
+            use = known & (twin | in_matches(codes(key, buckets, False), row, batch.column(matches)))
+            key, row, first, last = key[use], row[use], first[use], last[use]
+            array, offsets = text_bytes(batch.column(text))
+            data, ids = array.tobytes(), batch.column(id_col).fill_null(0).to_numpy()[row]
+            frequent = np.isin(key, often)
+            seen: dict[bytes, tuple[int, int]] = {}
+            out, split = [], []
+            starts = first - offsets[row]
+            for i in np.lexsort((starts, ids)).tolist():  # so that the first of equal excerpts is the earliest
+                place, body = (int(ids[i]), int(starts[i])), data[first[i]:last[i] + window]
+                settled = seen.setdefault(body, place) < place
+                if frequent[i] and not settled:
+                    split.append((*place, int(last[i] - first[i] + 1), int(first[i])))
+                    continue
+                home = place[0] if settled else int(key[i])
+                out.append((home % buckets, int(key[i].view(np.int64)), *place, int(last[i] - first[i] + 1),
+                            None if settled else body))
+            if split:
+                out += _single_windows(data, window_hashes(array, window), split, window, buckets)
+            if out:
+                types = [pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)],
+                                                 ["bucket", "key", "id", "start", "windows", "body"])
+
+    return docs.mapInArrow(excerpts, "bucket int, key long, id long, start long, windows long, body binary")
+
+
 def _repeated(table: pa.Table, window: int) -> pa.Table:
     """The byte ranges of a bucket's excerpts that repeat an earlier place."""
     found: list[tuple[int, int, int]] = []
@@ -168,37 +252,15 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 100, id_col: str = "doc
         key, row, _, _ = _excerpts(batch.column(text), window)
         return key, row, None
 
-    def excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text):
-            key, row, first, last = _excerpts(batch.column(text), window)
-            known = batch.column(id_col).is_valid().to_numpy(zero_copy_only=False)[row]
-            twin = pd.DataFrame({"k": key, "r": row}).duplicated(keep=False).to_numpy()
-            use = known & (twin | in_matches(codes(key, buckets, False), row, batch.column(matches_col)))
-            key, row, first, last = key[use], row[use], first[use], last[use]
-            data, offsets = text_bytes(batch.column(text))
-            data, ids = data.tobytes(), batch.column(id_col).fill_null(0).to_numpy()[row]
-            seen: dict[bytes, tuple[int, int]] = {}
-            out = []
-            starts = first - offsets[row]
-            for i in np.lexsort((starts, ids)).tolist():  # so that the first of equal excerpts is the earliest
-                place, body = (int(ids[i]), int(starts[i])), data[first[i]:last[i] + window]
-                settled = seen.setdefault(body, place) < place
-                home = place[0] if settled else int(key[i])
-                out.append((home % buckets, int(key[i].view(np.int64)), *place, int(last[i] - first[i] + 1),
-                            None if settled else body))
-            if out:
-                types = [pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)],
-                                                 ["bucket", "key", "id", "start", "windows", "body"])
-
     def joined(frame: DataFrame, found: DataFrame) -> DataFrame:
         """Both joins exchange the texts the same way, so Spark does it once."""
         found = found.select(F.col("match_id").alias(match_id), F.col("matches").alias(matches_col))
         return frame.join(found, frame[id_col] == found[match_id], "left")
 
     plain = docs.select(id_col, text)
-    rows = (joined(plain, matched_keys(plain, id_col, text, anchors, buckets)).select(id_col, text, matches_col)
-            .mapInArrow(excerpts, "bucket int, key long, id long, start long, windows long, body binary"))
+    rows = excerpt_rows(
+        joined(plain, matched_keys(plain, id_col, text, anchors, buckets)).select(id_col, text, matches_col),
+        window, buckets, frequent_anchors(plain, text, window), id_col, text, matches_col)
     ranges = (rows.groupBy("bucket").applyInArrow(lambda t: _repeated(t, window), "match_id long, matches binary")
               .groupBy("match_id").agg(F.listagg("matches").alias("matches")))
 
