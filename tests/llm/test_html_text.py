@@ -56,3 +56,9 @@ def test_a_page_written_by_hand(spark):
 def test_broken_markup_is_read_as_far_as_it_goes():
     assert [t for _, t, _ in page_blocks("</p></div>a<p>b<b>c<p>d</b>e<div>f &am")] == ["a", "bc", "de", "f &am"]
     assert page_blocks("<p" * 10) is not None
+
+
+def test_a_head_ends_where_the_page_begins():
+    head = "<html><head><meta charset=utf-8><title>Title</title><noscript><img src=x>hidden</noscript><style>p {}</style>\n"
+    for rest in ("<p>Shown</p>", "</head><p>Shown", "<body><p>Shown", "<div><p>Shown</div>", "Shown", "<a href=x>Shown</a>"):
+        assert [text for _, text, _ in page_blocks(head + rest)] == ["Shown"]

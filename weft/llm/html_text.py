@@ -34,6 +34,8 @@ CLOSED_BY = {"p": set("address article aside blockquote details div dl fieldset
                       "h6 header hr main menu nav ol p pre section table ul li td th tr".split()),
              "li": {"li"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "tr": {"tr"}, "dt": {"dt", "dd"},
              "dd": {"dt", "dd"}, "option": {"option"}, "head": {"body"}}
+# What may stand in a head.  Anything else ends it, since both </head> and <body> may be missing.
+IN_HEAD = set("base basefont bgsound head html link meta noframes noscript script style template title".split())
 
 
 class _Blocks(HTMLParser):
@@ -58,7 +60,13 @@ class _Blocks(HTMLParser):
             self._end_block()
         del self.open[at:]
 
+    def _end_head(self) -> None:
+        if self.open and self.open[-1][0] == "head":
+            self._close(len(self.open) - 1)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self._end_head()
         for at in range(len(self.open) - 1, -1, -1):
             if tag in CLOSED_BY.get(self.open[at][0], ()):
                 self._close(at)
@@ -78,6 +86,8 @@ class _Blocks(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self._end_head()
         tags = {tag for tag, _ in self.open}
         if not tags & HIDDEN_TAGS:
             self.text.append(data)
