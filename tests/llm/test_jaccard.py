@@ -70,3 +70,9 @@ def test_one_of_each_group_stays_with_its_columns(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert near_duplicates(frame(spark, [])).count() == 0
+
+
+def test_of_repeated_rows_one_stays(spark):
+    rows = [(1, "one two three four five six"), (2, "seven eight nine"), (3, None), (None, "ten"), (4, "eleven"), (4, "twelve")]
+    kept = keep_one_of_each(frame(spark, rows + rows[:4]))
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted([*rows, (None, "ten")], key=str)

@@ -206,10 +206,21 @@ def near_duplicates(docs: DataFrame, n: int = 5, pct: int = 80, id_col: str = "d
 
 
 def keep_one_of_each(docs: DataFrame, n: int = 5, pct: int = 80, id_col: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` without the documents that link, directly or in steps, to one with a lower id."""
+    """``docs`` without the documents that link, directly or in steps, to one with a lower id.
+
+    Of rows with the same id and the same text one stays.  Rows with the same
+    id and different texts are not told apart: both stay, or neither.  Rows
+    without an id all stay.
+    """
     found = near_duplicates(docs, n, pct, id_col, text)
     copies = materialize(found.where("component_id < id").select(F.col("id").alias(id_col)), "copies")
-    return docs.join(copies, id_col, "left_anti").select(*docs.columns)
+    kept = docs.join(copies, id_col, "left_anti").select(*docs.columns)
+    repeated = materialize(found.where("id is not null").groupBy("id").count().where("count > 1")
+                           .select(F.col("id").alias(id_col)), "repeated")
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, id_col, "left_semi").select(*docs.columns).dropDuplicates([id_col, text])
+    return kept.join(repeated, id_col, "left_anti").select(*docs.columns).unionByName(once)
 
 
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
