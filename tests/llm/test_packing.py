@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.llm.corpora import corpus, frame, sentence
@@ -58,3 +59,9 @@ def test_sequences_hold_every_id_once(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert pack_documents(frame(spark, [])).count() == 0
+
+
+def test_long_documents_are_dealt_to_groups_of_a_few_thousand_pieces(spark):
+    docs = frame(spark, [(i, sentence(random.Random(i), 20_000, 10**6)) for i in range(12)])
+    sizes = [r["count"] for r in pack_documents(docs, length=16).groupBy(F.shiftright("sequence_id", 32)).count().collect()]
+    assert sum(sizes) > 20_000 and max(sizes) < 8000

@@ -24,7 +24,8 @@ from weft.llm.text_arrays import slices
 from weft.llm.tokenizing import encoder, id_width, read_tokenizer
 from weft.sources.tables import table_path
 
-GROUP_ROWS = 2048
+# A group gets about as many documents, or whole sequences of text at this many bytes a token, whichever makes more groups.
+GROUP_PIECES, TOKEN_BYTES = 2048, 4
 
 
 def first_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -79,7 +80,8 @@ def pack_documents(docs: DataFrame, length: int = 2048, end_id: int = 1, tokeniz
     or repeated: every row is packed.
     """
     definition = read_tokenizer(tokenizer)
-    groups = max(1, math.ceil(docs.count() / GROUP_ROWS))
+    rows, size = docs.agg(F.count("*"), F.coalesce(F.sum(F.octet_length(text)), F.lit(0))).first()
+    groups = max(1, math.ceil(max(rows, size / TOKEN_BYTES / length) / GROUP_PIECES))
     plain = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text).alias("body"))
     # The hash covers the content, so that rows without an id or with the same one are spread as well.
     draw = F.pmod(F.xxhash64(F.lit(seed), "id", "start", F.crc32("ids")), F.lit(groups))
