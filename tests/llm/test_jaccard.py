@@ -8,6 +8,7 @@ import re
 import pytest
 
 from tests.llm.corpora import corpus, frame, sentence
+from weft.llm import jaccard
 from weft.llm.jaccard import keep_one_of_each, near_duplicates
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -76,3 +77,14 @@ def test_of_repeated_rows_one_stays(spark):
     rows = [(1, "one two three four five six"), (2, "seven eight nine"), (3, None), (None, "ten"), (4, "eleven"), (4, "twelve")]
     kept = keep_one_of_each(frame(spark, rows + rows[:4]))
     assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted([*rows, (None, "ten")], key=str)
+
+
+@pytest.mark.parametrize("block_shingles", [1_000_000, 300])
+def test_every_link_is_counted(spark, monkeypatch, block_shingles):
+    monkeypatch.setattr(jaccard._links, "__defaults__", (block_shingles,))
+    texts = chain(3, 300, 8, 6) + chain(3, 300, 3, 6) + [t for _, t in corpus(3, 50)]
+    sets = [shingles(t, 5) for t in texts]
+    want = {i: sum(i != j and bool(a) and 100 * len(a & b) >= 80 * len(a | b) for j, b in enumerate(sets))
+            for i, a in enumerate(sets)}
+    assert max(want.values()) > 3
+    assert {r.id: r.n_links for r in near_duplicates(frame(spark, list(enumerate(texts)))).collect()} == want

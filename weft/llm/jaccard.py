@@ -122,13 +122,18 @@ def _set_table(docs: DataFrame, buckets: int, n: int, pct: int) -> DataFrame:
 
 
 def _linked(table: pa.Table, pct: int) -> pa.Table:
-    """``src, dst``: links among the sets of two blocks, enough of them to connect whatever is connected.
+    """``src, dst, links`` of the sets in two blocks.
+
+    Rows with a ``dst`` are links, enough of them to connect whatever is
+    connected.  Rows without one tell how many documents ``src`` links with
+    here, other than those with an equal set.
 
     Common shingles are counted along the lists of who has each shingle, for
     one set of the first block against all sets of the second at a time.
     """
     ids, sizes = table.column("id").to_numpy(), table.column("n_shingles").to_numpy()
     block, (i, j) = table.column("block").to_numpy(), (table.column(c)[0].as_py() for c in ("i", "j"))
+    copies, links = table.column("copies").to_numpy(), np.zeros(len(ids), np.int64)
     owner = np.repeat(np.arange(len(ids)), sizes)
     _, shingle, times = np.unique(table.column("shingles").combine_chunks().flatten().to_numpy(),
                                   return_inverse=True, return_counts=True)
@@ -143,17 +148,23 @@ def _linked(table: pa.Table, pct: int) -> pa.Table:
         starts, counts = first[mine], first[mine + 1] - first[mine]
         at = np.repeat(starts - np.r_[0, np.cumsum(counts)[:-1]], counts) + np.arange(counts.sum())
         shared = np.bincount(holders[at], minlength=len(ids))
-        fits = (100 * shared >= pct * (sizes + sizes[a] - shared)) & (block == j) & (group != group[a])
-        for b in np.flatnonzero(fits):
+        fits = (100 * shared >= pct * (sizes + sizes[a] - shared)) & (block == j)
+        fits[a] = False
+        links[a] += copies[fits].sum()
+        if i != j:  # within one block, the other set has its own turn
+            links[fits] += copies[a]
+        for b in np.flatnonzero(fits & (group != group[a])):
             if group[b] != group[a]:
                 group[group == group[b]] = group[a]
                 found.append((ids[a], ids[b]))
+    some = links > 0
     src, dst = zip(*found) if found else ((), ())
-    return pa.table({"src": pa.array(src, pa.int64()), "dst": pa.array(dst, pa.int64())})
+    return pa.table({"src": pa.array([*src, *ids[some]], pa.int64()), "dst": pa.array([*dst, *[None] * some.sum()], pa.int64()),
+                     "links": pa.array([*[0] * len(src), *links[some]], pa.int64())})
 
 
 def _links(sets: DataFrame, pct: int, block_shingles: int = 1_000_000) -> DataFrame:
-    """``id, component``: the sets connected by links.
+    """``id, component, links``: the sets connected by links, and how many documents with other sets each links with.
 
     Sets that share a key, directly or in steps, form a candidate group.  A
     group is cut into blocks of bounded size, and every two blocks are compared
@@ -168,41 +179,48 @@ def _links(sets: DataFrame, pct: int, block_shingles: int = 1_000_000) -> DataFr
     blocks = materialize(placed.groupBy("component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("total"))
                          .where("n > 1").select("component", F.ceil(F.col("total") / block_shingles).alias("blocks")), "blocks")
     placed = materialize(groups.join(blocks, "component"), "placed")
+    columns = ["id", "n_shingles", "copies", "shingles"]
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     rows = (sets.join(placed, "id").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
-            .select("component", "id", "n_shingles", "shingles", "block", other)
+            .select("component", *columns, "block", other)
             .select("component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block",
-                    "id", "n_shingles", "shingles"))
+                    *columns))
     links = materialize(rows.groupBy("component", "i", "j").applyInArrow(
-        lambda t: _linked(t, pct), "src long, dst long"), "links")
-    labels = materialize(connected_components(sets.select("id"), links), "components")
+        lambda t: _linked(t, pct), "src long, dst long, links long"), "links")
+    pairs, counts = links.where("dst is not null").select("src", "dst"), links.groupBy("src").agg(F.sum("links").alias("links"))
+    labels = connected_components(sets.select("id"), pairs)
+    labels = materialize(labels.join(counts, labels["id"] == counts["src"], "left")
+                         .select("id", "component", F.coalesce("links", F.lit(0)).alias("links")), "components")
     release(keyed, heads, groups, blocks, placed, links)
     return labels
 
 
 def near_duplicates(docs: DataFrame, n: int = 5, pct: int = 80, id_col: str = "doc_id", text: str = "text") -> DataFrame:
-    """``id, n_shingles, component_id`` for every row of ``docs``.
+    """``id, n_shingles, component_id, n_links`` for every row of ``docs``.
 
     A document's set holds its distinct shingles of ``n`` words, with A-Z
     lower-cased; with fewer words the whole sequence is the only one.  Two
     documents link when ``100 * common >= pct * union``; ``pct`` is 50 to 100.
-    ``component_id`` is the lowest id reachable by links.  A document without
-    words has an empty set and links with nothing; a row without an id has no
-    component.
+    ``component_id`` is the lowest id reachable by links, and ``n_links`` the
+    number of other documents that this one links with itself, where ids are
+    unique.  A document without words has an empty set and links with nothing;
+    a row without an id has no component and no number of links.
     """
     plain = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text).alias("body"))
     table = materialize(_set_table(plain, bucket_count(docs, text), n, pct), "shingles")
     digest = ["n_shingles", "d1", "d2"]
     able = table.where("keys is not null and id is not null")
-    classes = materialize(able.groupBy(*digest).agg(F.min("id").alias("class")), "classes")
-    heads = classes.select(F.col("class").alias("id"), *digest)
-    sets = materialize(able.join(heads, ["id", *digest], "left_semi").dropDuplicates(["id"])
-                       .select("id", "n_shingles", "keys", "shingles"), "sets")
+    classes = materialize(able.groupBy(*digest).agg(F.min("id").alias("class"), F.count("*").alias("copies")), "classes")
+    heads = classes.select(F.col("class").alias("id"), *digest, "copies")
+    sets = materialize(able.join(heads, ["id", *digest]).dropDuplicates(["id"])
+                       .select("id", "n_shingles", "copies", "keys", "shingles"), "sets")
     labels = _links(sets, pct)
-    named = materialize(classes.join(labels, classes["class"] == labels["id"]).select(*digest, "component"), "named")
+    named = materialize(classes.join(labels, classes["class"] == labels["id"])
+                        .select(*digest, "component", (F.col("links") + F.col("copies") - 1).alias("links")), "named")
     release(sets, classes)
     return table.select("id", *digest).join(named, digest, "left").select(
-        "id", "n_shingles", F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component_id"))
+        "id", "n_shingles", F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component_id"),
+        F.when(F.col("id").isNotNull(), F.coalesce("links", F.lit(0))).alias("n_links"))
 
 
 def keep_one_of_each(docs: DataFrame, n: int = 5, pct: int = 80, id_col: str = "doc_id", text: str = "text") -> DataFrame:
@@ -226,4 +244,4 @@ def keep_one_of_each(docs: DataFrame, n: int = 5, pct: int = 80, id_col: str = "
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per document: the size of its shingle set and its group of near-duplicates."""
     docs = spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "text")
-    return near_duplicates(docs).withColumnRenamed("id", "doc_id")
+    return near_duplicates(docs).select(F.col("id").alias("doc_id"), "n_shingles", "component_id")
