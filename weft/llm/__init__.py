@@ -13,6 +13,9 @@ Each module holds one operator on DataFrames and the ready-made job over the
 - ``token_counts``: token counts without producing token ids.
 - ``sharding``: a uniform shuffle into shards of exact size.
 - ``html_text``: the main text of web pages.
+- ``vector_codes``: vectors compressed to one codebook entry per part.
+- ``toxicity``: a toxicity score from a weighted lexicon learned from labels.
+- ``divergence``: how far the wording of each source lies from the others', and by which terms.
 
 ``text_arrays`` and ``key_match`` hold what several of them share.
 """

@@ -24,6 +24,9 @@ NOT_BLANK[[9, 10, 11, 12, 13, 32]] = False
 # ASCII letters and digits, and every byte of a character beyond ASCII.
 ALPHANUMERIC = np.array([chr(b).isalnum() or b > 127 for b in range(256)])
 
+# ASCII letters, and every byte of a character beyond ASCII.
+LETTERS = np.array([chr(b).isalpha() or b > 127 for b in range(256)])
+
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -127,6 +130,20 @@ def hashed_words(texts: pa.Array | pa.ChunkedArray, lower: bool = False, inside:
     return Words(_range_hashes(codes, _byte_powers, starts, ends), np.searchsorted(starts, offsets), starts, ends, offsets)
 
 
+def term_column(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """``terms, row``: all runs of letters with A-Z in lower case, as a string column, and the text each stands in."""
+    data, offsets = text_bytes(texts)
+    inside = np.r_[False, LETTERS[data], False]
+    row_edges = np.zeros(len(data) + 1, bool)
+    row_edges[offsets] = True
+    starts = np.flatnonzero(inside[1:] & (~inside[:-1] | row_edges))
+    letters = np.concatenate([[0], np.cumsum(inside[1:-1])]).astype(np.int64)
+    cuts = pa.py_buffer(np.append(letters[starts], letters[-1]).astype(np.int64).tobytes())
+    joined = pa.py_buffer(_LOWER[data[inside[1:-1]]].tobytes())
+    terms = pa.Array.from_buffers(pa.large_string(), len(starts), [None, cuts, joined]).cast(pa.string())
+    return terms, np.searchsorted(offsets, starts, "right") - 1
+
+
 def window_hashes(data: np.ndarray, size: int) -> np.ndarray:
     """Hash of ``size`` bytes from every position of ``data`` that has so many left."""
     at = np.arange(max(0, len(data) - size + 1))
