@@ -23,7 +23,7 @@ def whole_text_ids(texts, name="word_bpe_49k.json"):
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_remembered_words_give_the_ids_of_the_whole_text(name):
     texts = [t for _, t in corpus(8, 60)] + ["á ́b  c d e", "x<|endoftext|>y <|endoftext|>", "\x1c\x1d\x85 q"]
-    encode = TextEncoder(read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], name)), most_words=500)
+    encode = TextEncoder(read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], name)), most_bytes=100_000)
     for _ in range(2):
         assert [np.frombuffer(b, encode.dtype).tolist() for b in encode(texts)] == whole_text_ids(texts, name)
 

@@ -34,8 +34,8 @@ def test_learns_whole_words_and_stems(spark):
             text[rng.randrange(60)], text[rng.randrange(60)] = "grobnik", "zuzza" + rng.choice(words)
         rows.append((" ".join(text), toxic, 1.0))
     rows += [(t, None, 0.0) for t in ODD] + [(rows[0][0], 1, 1.0)] * 50 + [(None, 0, 0.0)]
-    docs = spark.createDataFrame(rows, "text string, toxic int, score double")
-    lexicon = learn_lexicon(docs)
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id int, text string, toxic int, score double")
+    lexicon = learn_lexicon(docs.drop("toxic"), docs.drop("text"))
     assert set(lexicon.weights) == {"grobnik ", "zuzza"}
     scored = with_toxicity(docs, lexicon)
     assert scored.columns == docs.columns  # an older score is replaced
@@ -44,10 +44,10 @@ def test_learns_whole_words_and_stems(spark):
 
 
 def test_without_labels_everything_is_clean(spark):
-    docs = spark.createDataFrame([("some text", None), (None, 1)], "text string, toxic int")
-    assert with_toxicity(docs, learn_lexicon(docs)).where("score >= 0.5").count() == 0
+    docs = spark.createDataFrame([(1, "some text", None), (None, "other", 0), (2, None, 1)], "doc_id long, text string, toxic int")
+    assert with_toxicity(docs, learn_lexicon(docs, docs)).where("score >= 0.5").count() == 0
     empty = docs.limit(0)
-    assert with_toxicity(empty, learn_lexicon(empty)).count() == 0
+    assert with_toxicity(empty, learn_lexicon(empty, empty)).count() == 0
 
 
 def test_held_out_labels(spark, data_root):

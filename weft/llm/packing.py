@@ -15,13 +15,12 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weft.llm.text_arrays import slices
-from weft.llm.tokenizing import encoder, id_width, read_tokenizer
+from weft.llm.tokenizing import encoder, read_tokenizer
 from weft.sources.tables import table_path
 
 # A group gets about as many documents, or whole sequences of text at this many bytes a token, whichever makes more groups.
@@ -49,7 +48,7 @@ def first_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray
 
 
 def _pieces(docs: DataFrame, definition: str, end_id: int, length: int) -> DataFrame:
-    """``id, start, length, doc_tokens, ids``: each document's ids with ``end_id`` after them, cut into pieces."""
+    """``id, start, length, doc_tokens, ids_crc32, ids``: each document's ids with ``end_id`` after them, cut into pieces."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(definition)
@@ -59,23 +58,26 @@ def _pieces(docs: DataFrame, definition: str, end_id: int, length: int) -> DataF
             for doc, ids in zip(batch.column("id").to_pylist(), encode(batch.column("body"))):
                 ids += end
                 total = len(ids) // width
-                rows += [(doc, s, min(length, total - s), total, ids[s * width:(s + length) * width])
+                wide = np.frombuffer(ids, encode.dtype).astype("<u4")
+                rows += [(doc, s, min(length, total - s), total, zlib.crc32(wide[s:s + length]), ids[s * width:(s + length) * width])
                          for s in range(0, total, length)]
-            types = [pa.int64()] * 4 + [pa.binary()]
+            types = [pa.int64()] * 5 + [pa.binary()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)],
-                                             ["id", "start", "length", "doc_tokens", "ids"])
+                                             ["id", "start", "length", "doc_tokens", "ids_crc32", "ids"])
 
-    return docs.mapInArrow(cut, "id long, start long, length long, doc_tokens long, ids binary")
+    return docs.mapInArrow(cut, "id long, start long, length long, doc_tokens long, ids_crc32 long, ids binary")
 
 
 def pack_documents(docs: DataFrame, length: int = 2048, end_id: int = 1, tokenizer: str | None = None,
                    id_col: str = "doc_id", text: str = "text", seed: int = 0) -> DataFrame:
-    """One row per piece: ``doc_id, start, length, doc_tokens, sequence_id, offset, ids``.
+    """One row per piece: ``doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset, ids``.
 
     ``start``: the document's ids before the piece.  ``sequence_id, offset``:
     where the piece lies; a sequence's pieces follow one another without a gap
     from offset 0, and what is left up to ``length`` is padding.  ``ids``:
     little-endian numbers, 16 bits wide if the vocabulary allows it, else 32.
+    ``ids_crc32``: the checksum of the ids as 32-bit numbers, made with them, so
+    that a reader can tell whether a piece arrived whole.
     A null or empty text is one piece that holds ``end_id``.  Ids may be null
     or repeated: every row is packed.
     """
@@ -84,27 +86,19 @@ def pack_documents(docs: DataFrame, length: int = 2048, end_id: int = 1, tokeniz
     groups = max(1, math.ceil(max(rows, size / TOKEN_BYTES / length) / GROUP_PIECES))
     plain = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text).alias("body"))
     # The hash covers the content, so that rows without an id or with the same one are spread as well.
-    draw = F.pmod(F.xxhash64(F.lit(seed), "id", "start", F.crc32("ids")), F.lit(groups))
+    draw = F.pmod(F.xxhash64(F.lit(seed), "id", "start", "ids_crc32"), F.lit(groups))
 
     def place(table: pa.Table) -> pa.Table:
         bins, offsets = first_fit_decreasing(table.column("length").to_numpy(), length)
         sequence = (table.column("draw")[0].as_py() << 32) + bins
-        return pa.table({"doc_id": table.column("id"), "start": table.column("start"), "length": table.column("length"),
-                         "doc_tokens": table.column("doc_tokens"), "sequence_id": sequence, "offset": offsets,
-                         "ids": table.column("ids")})
+        placed = table.select(["start", "length", "ids_crc32", "doc_tokens"]).add_column(0, "doc_id", table.column("id"))
+        return placed.append_column("sequence_id", pa.array(sequence)).append_column("offset", pa.array(offsets)).append_column(
+            "ids", table.column("ids"))
 
     return (_pieces(plain, definition, end_id, length).withColumn("draw", draw).groupBy("draw").applyInArrow(
-        place, "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"))
+        place, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, ids binary"))
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per piece of a document: its place in the packed sequences and a checksum of its ids."""
-    width = id_width(read_tokenizer(None)).str
-
-    @F.pandas_udf("long")
-    def checksum(ids: pd.Series) -> pd.Series:
-        return ids.map(lambda b: zlib.crc32(np.frombuffer(b, width).astype("<u4")))
-
-    docs = spark.read.parquet(table_path(data_dir, "documents"))
-    return pack_documents(docs).select("doc_id", "start", "length", checksum("ids").alias("ids_crc32"), "doc_tokens",
-                                       "sequence_id", "offset")
+    return pack_documents(spark.read.parquet(table_path(data_dir, "documents"))).drop("ids")

@@ -11,6 +11,9 @@ import pyarrow.compute as pc
 
 WORD_BPE = "word_bpe_49k.json"
 
+# What a worker's memory of known words may take, and what an entry takes besides its letters.
+MEMORY_BYTES, ENTRY_BYTES = 160 << 20, 170
+
 # Punctuation that often closes a word.
 _MARKS = b".,;:!?#$%&*"
 
@@ -31,14 +34,15 @@ class TextEncoder:
 
     A tokenizer that drops white space gives a text the ids of its words, one
     after the other.  Most words of a corpus are repeats, so looking them up
-    saves nearly all of the work.  The memory is emptied at ``most_words``.
+    saves nearly all of the work.  The memory is emptied once it takes about
+    ``most_bytes``, so sentences written without spaces can't fill a worker.
 
     New words are taken apart further where the tokenizer allows it: letters in
     lower case, then closing punctuation.  Words of letters are encoded many at
     a time, as each of them ends in the only token with the end-of-word suffix.
     """
 
-    def __init__(self, definition: str, most_words: int = 1_200_000):
+    def __init__(self, definition: str, most_bytes: int = MEMORY_BYTES):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_str(definition)
@@ -46,7 +50,7 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self._words: dict[bytes, bytes] = {}
-        self._most = most_words
+        self._most, self._taken = most_bytes, 0
         apart = [i for part in ("ab", "c.", "D") for i in self._ids([part])[0]]
         self._by_word = self._ids([" ab \n\tc.  \r\x0b\x0cD\n"])[0] == apart
         suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
@@ -73,6 +77,7 @@ class TextEncoder:
     def _learn(self, fresh: set[bytes]) -> None:
         """Add the ids of new words to the memory."""
         words, whole, cores, letters, others = self._words, [], [], set(), set()
+        known = len(words)
         for w in fresh:
             letter = w.rstrip(_MARKS) if self._by_part else b""
             if not letter.decode().isalpha() or (len(letter) < len(w) and letter[-1] > 127):  # may end in a loose accent
@@ -91,6 +96,7 @@ class TextEncoder:
                 words.update(zip(new[lo:lo + many], encode(new[lo:lo + many])))
         for w, core in zip(whole, cores):
             words[w] = words[core] + words[w[len(core):]]
+        self._taken += (len(words) - known) * ENTRY_BYTES + 3 * sum(map(len, fresh))
 
     def __call__(self, texts: pa.Array | list[str | None]) -> list[bytes]:
         """Each text's ids as little-endian numbers of ``dtype``; a null text has none."""
@@ -101,8 +107,9 @@ class TextEncoder:
         used = split.flatten().dictionary_encode()
         distinct = used.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
         which = used.indices.to_numpy()
-        if len(self._words) > self._most:
+        if self._taken > self._most:
             self._words.clear()
+            self._taken = 0
         words = self._words
         found = list(map(words.get, distinct))  # one look-up per word: with a large memory each takes its time
         if None in found:

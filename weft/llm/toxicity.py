@@ -144,22 +144,23 @@ def _fit_curve(x: np.ndarray, y: np.ndarray, steps: int = 50) -> tuple[float, fl
     return float(w[0]), float(w[1])
 
 
-def learn_lexicon(labelled: DataFrame, text: str = "text", toxic: str = "toxic", most_texts: int = 20_000, least_evidence: float = 20,
+def learn_lexicon(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text: str = "text", toxic: str = "toxic", most_texts: int = 20_000, least_evidence: float = 20,
                   least_weight: float = 2.5, most_entries: int = 20_000, exceptions: Iterable[str] = EXCEPTIONS) -> Lexicon:
-    """Learn entries, weights and the score's curve from texts whose ``toxic`` is 0 or 1.
+    """Learn entries, weights and the score's curve from the documents that ``labels`` marks as toxic, 1, or clean, 0.
 
-    ``most_texts`` bounds how many texts of each kind are used; which ones is
-    decided by a hash of the text.  Equal texts count once, rows with another
-    label not at all.  An entry's weight is the logarithm of how much more often toxic
+    ``most_texts`` bounds how many documents of each kind are used; which ones
+    is decided by a hash of the id.  Only these few ids go to the documents, so
+    no other text is moved.  Equal texts count once, rows with another label or
+    without an id not at all; an id with both labels is toxic.  An entry's weight is the logarithm of how much more often toxic
     texts hold it than clean ones.  ``least_evidence`` is the likelihood ratio
     statistic it must reach, so that chance finds don't become entries.  Without texts of both kinds
     the lexicon is empty and every score is low.
     """
-    plain = labelled.where(F.col(toxic).isin(0, 1)).select(F.coalesce(text, F.lit("")).alias("text"), F.col(toxic).cast("int").alias("toxic"))
-    keys = plain.select(F.xxhash64("text").alias("key"), "toxic").distinct()
-    chosen = keys.where("toxic = 1").orderBy("key").limit(most_texts).unionByName(keys.where("toxic = 0").orderBy("key").limit(most_texts))
-    sample = plain.join(chosen.withColumnRenamed("toxic", "_toxic"), (F.xxhash64("text") == F.col("key")) & (F.col("toxic") == F.col("_toxic")))
-    sample = materialize(sample.groupBy("key", "toxic").agg(F.first("text").alias("text")), "labelled-texts")
+    known = labels.where(F.col(toxic).isin(0, 1) & F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("id")).agg(F.max(toxic).cast("int").alias("toxic"))
+    some = lambda kind: known.where(F.col("toxic") == kind).orderBy(F.xxhash64("id"), "id").limit(most_texts)
+    plain = docs.select(F.col(id_col).alias("id"), F.coalesce(text, F.lit("")).alias("text"))
+    chosen = plain.join(F.broadcast(some(0).unionByName(some(1))), "id")  # at most 2 * most_texts ids
+    sample = materialize(chosen.groupBy(F.xxhash64("text").alias("key"), "toxic").agg(F.first("text").alias("text")), "labelled-texts")
     n = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     if len(n) < 2:
         return Lexicon(exceptions=list(exceptions))
@@ -203,5 +204,5 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     labels = spark.read.parquet(table_path(data_dir, "labels")).select("doc_id", "toxic").where(~held_out)
-    lexicon = learn_lexicon(docs.join(labels, "doc_id"))
+    lexicon = learn_lexicon(docs, labels)
     return with_toxicity(docs, lexicon).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
