@@ -14,7 +14,7 @@ from weft.llm.jaccard import keep_one_of_each
 from weft.llm.packing import pack_documents
 from weft.llm.quality import keep_good_documents
 from weft.llm.repeats import remove_repeats
-from weft.session import materialize
+from weft.session import materialize, release
 from weft.sources.tables import table_path
 
 
@@ -56,5 +56,6 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to ``<data_dir>/documents.parquet`` and return the packed pieces."""
     docs = spark.read.parquet(table_path(data_dir, "documents"))
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, data_dir), "stage")
+        previous, docs = docs, materialize(stage(spark, docs, data_dir), "stage")
+        release(previous)
     return docs
