@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from weft.llm.key_match import bucket_count, codes, in_matches, matched_keys
 from weft.llm.text_arrays import hashed_words, mix, slices
 from weft.operators.algorithms import connected_components
-from weft.session import materialize, release
+from weft.session import carry_folder, materialize, release
 from weft.sources.tables import table_path
 
 _U = np.uint64
@@ -218,9 +218,10 @@ def near_duplicates(docs: DataFrame, n: int = 5, pct: int = 80, id_col: str = "d
     named = materialize(classes.join(labels, classes["class"] == labels["id"])
                         .select(*digest, "component", (F.col("links") + F.col("copies") - 1).alias("links")), "named")
     release(sets, classes)
-    return table.select("id", *digest).join(named, digest, "left").select(
+    found = table.select("id", *digest).join(named, digest, "left").select(
         "id", "n_shingles", F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component_id"),
         F.when(F.col("id").isNotNull(), F.coalesce("links", F.lit(0))).alias("n_links"))
+    return carry_folder(found, table)
 
 
 def keep_one_of_each(docs: DataFrame, n: int = 5, pct: int = 80, id_col: str = "doc_id", text: str = "text") -> DataFrame:
@@ -235,6 +236,7 @@ def keep_one_of_each(docs: DataFrame, n: int = 5, pct: int = 80, id_col: str = "
     kept = docs.join(copies, id_col, "left_anti").select(*docs.columns)
     repeated = materialize(found.where("id is not null").groupBy("id").count().where("count > 1")
                            .select(F.col("id").alias(id_col)), "repeated")
+    release(found)
     if repeated.isEmpty():
         return kept
     once = kept.join(repeated, id_col, "left_semi").select(*docs.columns).dropDuplicates([id_col, text])

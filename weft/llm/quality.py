@@ -180,7 +180,7 @@ def keep_good_documents(docs: DataFrame, text: str = "text", least: float = 0.5)
     no text is measured twice.
     """
     measured = quality_metrics(docs.select(F.struct("*").alias("row"), F.col(text).alias("body")), "body")
-    measured = materialize(measured.select("row", "q"), "quality")
+    measured = materialize(measured.select("row", "q"), "quality", compression="zstd")
     model = fit_votes(measured)
     return measured.where(kept(model, least)).select("row.*")
 
