@@ -80,9 +80,9 @@ def test_components_on_a_long_chain(spark):
 
 
 def test_strong_components_on_a_chain(spark):
-    v, e = chain(spark, 40)
+    v, e = chain(spark, 200)
     scc = as_map(A.strongly_connected_components(v, e))
-    assert all(scc[i] == i for i in range(1, 41))
+    assert scc == {i: i for i in range(1, 201)}
 
 
 def test_triangles(spark):

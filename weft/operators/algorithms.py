@@ -7,20 +7,22 @@ cuts the lineage (plans do not grow with the round count) and lets a lost
 executor cost one round, not the job.  Only a row count or an emptiness check
 returns to the driver between rounds.
 
-Edges are shuffled once, hash-partitioned on the join key, and reused by every
-round; the per-round shuffles move only the frontier and the messages, which
-combine on the map side before they are exchanged.
+Edges are shuffled once, hash-partitioned on the join key with the edges of hubs
+dealt over several partitions, and reused by every round; the per-round shuffles
+move only the frontier and the messages, which combine on the map side before
+they are exchanged.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from weft.operators.frontier import FOLD_ROUNDS, EdgeIndex, Versions
 from weft.operators.ordering import with_position
-from weft.session import carry_folder, keep_partitioned, materialize, materialize_observed, release
+from weft.session import carry_folder, materialize, materialize_observed, release
 
 
 def _union_all(frames: list[DataFrame]) -> DataFrame:
@@ -30,10 +32,6 @@ def _union_all(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
-def _empty(df: DataFrame) -> bool:
-    return df.isEmpty()
-
-
 class NoConvergence(RuntimeError):
     """Raised when an iterative algorithm reaches its round limit unfinished."""
 
@@ -43,24 +41,19 @@ class NoConvergence(RuntimeError):
 # ---------------------------------------------------------------------------
 
 
-# PageRank keeps at most this many written rounds before summing them into one.
-FOLD_ROUNDS = 8
-
-
-def transition_edges(edges: DataFrame) -> DataFrame:
-    """``src, dst, w`` with ``w = 1 / out-degree(src)``, hash-partitioned on ``src``.
+def transition_edges(edges: DataFrame) -> EdgeIndex:
+    """``src, dst, w`` with ``w = 1 / out-degree(src)``, to be looked up by ``src``.
 
     Parallel edges and loops each count; edge attributes are ignored.
     """
     deg = materialize(edges.groupBy("src").agg(F.count(F.lit(1)).alias("_deg")), "degrees")
     w = edges.select("src", "dst").join(deg, "src").select("src", "dst", (1.0 / F.col("_deg")).alias("w"))
-    return keep_partitioned(w, "src")
+    return EdgeIndex(w, "src", deg)
 
 
-def _send(frontier: DataFrame, w: DataFrame, value: str) -> DataFrame:
+def _send(frontier: DataFrame, w: EdgeIndex, value: str) -> DataFrame:
     """``id, s``: the sum over in-edges of ``value / out-degree`` from the frontier."""
-    msgs = frontier.join(w, frontier["id"] == w["src"]).select(
-        F.col("dst").alias("id"), (F.col(value) * F.col("w")).alias("m"))
+    msgs = w.meet(frontier).select(F.col("dst").alias("id"), (F.col(value) * F.col("w")).alias("m"))
     return msgs.groupBy("id").agg(F.sum("m").alias("s"))
 
 
@@ -100,7 +93,7 @@ def pagerank(vertices: DataFrame, edges: DataFrame, tol: float = 0.001, reset: f
             rounds = [folded, recv]
         frontier = recv.where(F.col("delta") > tol)
         i += 1
-    w.unpersist()
+    w.close()
     ranks = vertices.select("id")
     if rounds:
         gained = _union_all(rounds).groupBy("id").agg(F.sum("delta").alias("_gain"))
@@ -127,31 +120,29 @@ def personalized_pagerank(vertices: DataFrame, edges: DataFrame, source: int, to
         raise ValueError("need tol >= 0 and 0 <= reset < 1")
     spark = vertices.sparkSession
     w = transition_edges(edges)
-    state = materialize(spark.createDataFrame([(source, reset)], "id long, rank double"))
-    frontier = state.select("id", F.col("rank").alias("delta")).where(F.col("delta") > tol)
-    last_upd: DataFrame | None = None
+    start = spark.createDataFrame([(source, reset)], "id long, value double")
+    ranks = Versions(start)
+    frontier = start.select("id", F.col("value").alias("delta"))
+    senders = 0 if reset <= tol else 1
     i = 0
-    while not _empty(frontier):
+    while senders > 0:
         if max_iter is not None and i >= max_iter:
             raise NoConvergence(f"personalized pagerank did not converge in {max_iter} rounds")
         recv = _send(frontier, w, "delta").select("id", ((1 - reset) * F.col("s")).alias("S"))
-        joined = recv.join(state, "id", "left")
-        old = F.coalesce("rank", F.lit(0.0))
+        old = F.coalesce("value", F.lit(0.0))
         adds = F.lit(True) if accumulate else (F.col("id") == F.lit(source))
-        upd = joined.select(
+        upd = recv.join(ranks.current(), "id", "left").select(
             "id",
-            F.when(adds, old + F.col("S")).otherwise(F.col("S")).alias("rank"),
+            F.when(adds, old + F.col("S")).otherwise(F.col("S")).alias("value"),
             F.when(adds, F.col("S")).otherwise(F.col("S") - old).alias("delta"),
         )
-        upd = materialize(upd)
-        new_state = materialize(state.join(upd.select("id"), "id", "left_anti").unionByName(upd.select("id", "rank")))
-        release(state, last_upd)
-        state, last_upd = new_state, upd
+        upd, seen = materialize_observed(upd, senders=F.count_if(F.col("delta") > tol))
+        senders = seen["senders"]
+        ranks.put(upd)
         frontier = upd.where(F.col("delta") > tol).select("id", "delta")
         i += 1
-    w.unpersist()
-    ranks = vertices.select("id").join(state, "id", "left")
-    return ranks.select("id", F.coalesce("rank", F.lit(0.0)).alias("rank"))
+    w.close()
+    return vertices.select("id").join(ranks.close(), "id", "left").select("id", F.coalesce("value", F.lit(0.0)).alias("rank"))
 
 
 # ---------------------------------------------------------------------------
@@ -184,114 +175,109 @@ def propagate(
     send: at its source (``'out'``), its target (``'in'``), either end
     (``'either'``) or both ends (``'both'``).  The loop ends when no message
     is sent; if messages are still due after ``max_iter`` rounds, it raises
-    :class:`NoConvergence`.  Each round's updates are written to the checkpoint
-    folder.
+    :class:`NoConvergence`.
+
+    The edges are kept by source, and for ``'in'`` and ``'either'`` by target as
+    well.  A round looks up only the edges of the vertices that may send, and
+    writes only the values that were updated.
     """
     if active_direction not in ("either", "out", "in", "both"):
         raise ValueError("active_direction must be 'either', 'out', 'in' or 'both'")
     if to_dst is None and to_src is None:
         raise ValueError("give to_dst, to_src or both")
-    e = keep_partitioned(edges, "src")
-    state = materialize(vertices.select("id", update(F.col(value), initial_msg).alias("value")))
+    by_src = EdgeIndex(edges, "src")
+    by_dst = EdgeIndex(edges, "dst") if active_direction in ("in", "either") else None
+    values = Versions(vertices.select("id", update(F.col(value), initial_msg).alias("value")))
     active: DataFrame | None = None
-    last_updated: DataFrame | None = None
     i = 0
     while True:
-        s = state.select(F.col("id").alias("src"), F.col("value").alias("_sv"))
-        d = state.select(F.col("id").alias("dst"), F.col("value").alias("_dv"))
-        t = e.join(s, "src").join(d, "dst")
-        if active is not None:
-            a_src = active.select(F.col("id").alias("src"), F.lit(True).alias("_as"))
-            a_dst = active.select(F.col("id").alias("dst"), F.lit(True).alias("_ad"))
-            t = t.join(a_src, "src", "left").join(a_dst, "dst", "left")
-            src_on, dst_on = F.col("_as").isNotNull(), F.col("_ad").isNotNull()
-            keep = {"out": src_on, "in": dst_on, "either": src_on | dst_on, "both": src_on & dst_on}
-            t = t.where(keep[active_direction])
+        current = values.current()
+        src_known = lambda df: df.select("id", F.col("value").alias("_sv"))
+        other_dst = current.select(F.col("id").alias("dst"), F.col("value").alias("_dv"))
+        other_src = current.select(F.col("id").alias("src"), F.col("value").alias("_sv"))
+        if active is None:
+            touched = [by_src.meet(src_known(current)).join(other_dst, "dst")]
+        elif active_direction == "both":
+            touched = [by_src.meet(src_known(active)).join(active.select(F.col("id").alias("dst"), F.col("value").alias("_dv")), "dst")]
+        else:
+            touched = []
+            if active_direction != "in":
+                touched.append(by_src.meet(src_known(active)).join(other_dst, "dst"))
+            if active_direction != "out":
+                at_dst = by_dst.meet(active.select("id", F.col("value").alias("_dv")))
+                if active_direction == "either":  # edges with an active source are there already
+                    at_dst = at_dst.join(active.select(F.col("id").alias("src")), "src", "left_anti")
+                touched.append(at_dst.join(other_src, "src"))
+        t = _union_all(touched)
         parts = []
         if to_dst is not None:
-            parts.append(t.select(F.col("dst").alias("id"), to_dst(F.col("_sv"), F.col("_dv")).alias("_m")))
+            parts.append(t.select(F.col("dst").alias("id"), F.col("_dv").alias("_old"), to_dst(F.col("_sv"), F.col("_dv")).alias("_m")))
         if to_src is not None:
-            parts.append(t.select(F.col("src").alias("id"), to_src(F.col("_sv"), F.col("_dv")).alias("_m")))
-        msgs = _union_all(parts).where(F.col("_m").isNotNull())
-        merged = msgs.groupBy("id").agg(merge(F.col("_m")).alias("_m"))
-        updated = merged.join(state, "id").select("id", update(F.col("value"), F.col("_m")).alias("value"))
-        updated = materialize(updated)
-        if updated.isEmpty():
+            parts.append(t.select(F.col("src").alias("id"), F.col("_sv").alias("_old"), to_src(F.col("_sv"), F.col("_dv")).alias("_m")))
+        merged = _union_all(parts).where(F.col("_m").isNotNull()).groupBy("id").agg(
+            merge(F.col("_m")).alias("_m"), F.first("_old").alias("_old"))
+        updated, seen = materialize_observed(merged.select("id", update(F.col("_old"), F.col("_m")).alias("value")), rows=F.count(F.lit(1)))
+        if not seen["rows"]:
             release(updated)
             break
         if max_iter is not None and i >= max_iter:
             raise NoConvergence(f"messages are still sent after {max_iter} rounds")
-        new_state = materialize(state.join(updated.select("id"), "id", "left_anti").unionByName(updated))
-        release(state, last_updated)
-        state, last_updated = new_state, updated
-        active = updated.select("id")
+        values.put(updated)
+        active = updated
         i += 1
-    e.unpersist()
-    return state
+    by_src.close()
+    if by_dst is not None:
+        by_dst.close()
+    return values.close()
 
 
 # ---------------------------------------------------------------------------
-# Best-value propagation (shortest paths, reachable maxima)
+# Shortest paths and reachable maxima
 # ---------------------------------------------------------------------------
 
 
-def propagate_best(
-    initial: DataFrame,
-    edges: DataFrame,
-    step: Callable[[Column], Column],
-    better: str = "min",
-    max_iter: int | None = None,
-) -> DataFrame:
-    """``id, value``: the best value reaching each vertex along directed edges.
-
-    ``initial`` holds the starting ``id, value`` rows.  Along an edge, a value
-    ``x`` becomes ``step(x)`` (an expression that may use the edge's columns).
-    A vertex keeps the best (``'min'`` or ``'max'``) of what reaches it; only
-    vertices whose value improved send in the next round.  Vertices never
-    reached are absent.
-    """
-    agg = F.min if better == "min" else F.max
-    improves = (lambda new, old: new < old) if better == "min" else (lambda new, old: new > old)
-    e = keep_partitioned(edges, "src")
-    state = materialize(initial.select("id", "value").groupBy("id").agg(agg("value").alias("value")))
-    frontier = state
-    i = 0
-    while not _empty(frontier):
-        if max_iter is not None and i >= max_iter:
-            raise NoConvergence(f"propagation did not settle in {max_iter} rounds")
-        cand = (
-            frontier.join(e, frontier["id"] == e["src"])
-            .select(F.col("dst").alias("id"), step(F.col("value")).alias("cand"))
-            .where(F.col("cand").isNotNull())
-            .groupBy("id")
-            .agg(agg("cand").alias("cand"))
-        )
-        improved = cand.join(state, "id", "left").where(
-            F.col("value").isNull() | improves(F.col("cand"), F.col("value"))
-        ).select("id", F.col("cand").alias("value"))
-        improved = materialize(improved)
-        new_state = materialize(state.join(improved.select("id"), "id", "left_anti").unionByName(improved))
-        release(state, frontier if frontier is not state else None)
-        state, frontier = new_state, improved
-        i += 1
-    if frontier is not state:
-        release(frontier)
-    e.unpersist()
-    return state
-
-
 def shortest_paths(vertices: DataFrame, edges: DataFrame, source: int, weight: str = "weight",
-                   max_iter: int | None = None) -> DataFrame:
+                   bucket: float | None = None, max_iter: int | None = None) -> DataFrame:
     """``id, distance``: least total weight of a directed path from ``source``.
 
     Edges with a null weight are unusable; weights must not be negative.  The
     source has distance 0 and unreachable vertices +Infinity.
+
+    Distances are settled in buckets of width ``bucket`` (by default the largest
+    weight), the nearest first, so far vertices seldom pass on a distance that
+    a shorter path replaces later.  A round writes only the distances that
+    improved.
     """
-    spark = vertices.sparkSession
     usable = edges.where(F.col(weight).isNotNull()).select("src", "dst", F.col(weight).cast("double").alias("_w"))
-    start = spark.createDataFrame([(source, 0.0)], "id long, value double")
-    best = propagate_best(start, usable, lambda d: d + F.col("_w"), "min", max_iter)
-    out = vertices.select("id").join(best, "id", "left")
+    index = EdgeIndex(usable, "src")
+    if bucket is None:
+        bucket = index.edges.agg(F.max("_w")).first()[0]
+    width = bucket or 1.0
+    start = vertices.sparkSession.createDataFrame([(source, 0.0)], "id long, value double")
+    best, frontier, limit, i = Versions(start), start, width, 0
+    while True:
+        if max_iter is not None and i >= max_iter:
+            raise NoConvergence(f"distances did not settle in {max_iter} rounds")
+        found = index.meet(frontier).groupBy(F.col("dst").alias("id")).agg(F.min(F.col("value") + F.col("_w")).alias("value"))
+        known = best.every().select(F.col("id").alias("_id"), F.col("value").alias("_known"))
+        improved, seen = materialize_observed(
+            found.join(known, (F.col("id") == F.col("_id")) & (F.col("_known") <= F.col("value")), "left_anti"),
+            rows=F.count(F.lit(1)), near=F.count_if(F.col("value") < limit))
+        if seen["rows"]:
+            best.put(improved)
+        else:
+            release(improved)
+        i += 1
+        if seen["near"]:
+            frontier = improved.where(F.col("value") < limit)
+            continue
+        nearest = best.every().where(F.col("value") >= limit).agg(F.min("value")).first()[0]
+        if nearest is None:
+            break
+        frontier = best.current().where(F.col("value").between(limit, nearest + width) & (F.col("value") < nearest + width))
+        limit = nearest + width
+    index.close()
+    out = vertices.select("id").join(best.close(), "id", "left")
     return out.select("id", F.coalesce("value", F.lit(float("inf"))).alias("distance"))
 
 
@@ -323,53 +309,38 @@ def max_reachable(vertices: DataFrame, edges: DataFrame, value: str, max_iter: i
 # ---------------------------------------------------------------------------
 
 
-def min_label_reach(ids: DataFrame, edges: DataFrame, max_iter: int | None = None,
-                    group: str | None = None) -> DataFrame:
+def min_label_reach(ids: DataFrame, edges: DataFrame, max_iter: int | None = None) -> DataFrame:
     """``id, label``: the smallest id that reaches each vertex along ``edges``.
 
-    Labels start as the vertex's own id.  Each round takes the minimum over the
-    in-neighbours' labels, then jumps twice: a vertex adopts the label of its
-    label (an id that reaches its label reaches it too).  Jumping lets a label
-    travel a growing distance per round, so long chains settle in a logarithmic
-    number of rounds instead of one round per link.  Labels only decrease, so
-    the loop stops when no label changed.
-
-    With ``group``, ``ids`` carries a class column of that name and only edges
-    whose two ends share a class are followed.
+    Labels start as the vertex's own id.  Each round, vertices whose label
+    changed pass it on, and every vertex takes the smallest it gets.  Then it
+    jumps twice: it adopts the label of its label (an id that reaches its label
+    reaches it too).  Jumping lets a label travel a growing distance per round,
+    so long chains settle in a logarithmic number of rounds instead of one round
+    per link.  Labels only decrease, so the loop stops when no label changed.
     """
-    e = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
-    if group:
-        cls = ids.select("id", group)
-        e = (e.join(cls.select(F.col("id").alias("src"), F.col(group).alias("_gs")), "src")
-             .join(cls.select(F.col("id").alias("dst"), F.col(group).alias("_gd")), "dst")
-             .where(F.col("_gs") == F.col("_gd")).select("src", "dst"))
-    e = keep_partitioned(e.distinct(), "src")
-    labels = materialize(ids.select("id", F.col("id").alias("label")))
-    previous = labels
+    index = EdgeIndex(edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct(), "src")
+    labels = materialize(ids.select("id", F.col("id").alias("label"), F.lit(True).alias("changed")))
     i = 0
     while True:
         if max_iter is not None and i >= max_iter:
             raise NoConvergence(f"labels did not settle in {max_iter} rounds")
-        incoming = (
-            e.join(labels.withColumnRenamed("id", "src"), "src")
-            .groupBy(F.col("dst").alias("id"))
-            .agg(F.min("label").alias("_in"))
-        )
+        incoming = (index.meet(labels.where("changed").select("id", "label"))
+                    .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("_in")))
         step = labels.join(incoming, "id", "left").select(
             "id", F.col("label").alias("_old"), F.least("label", F.coalesce("_in", "label")).alias("label"))
         for _ in range(2):
             hop = step.select(F.col("id").alias("label"), F.col("label").alias("_hop"))
             step = step.join(hop, "label", "left").select(
                 "id", "_old", F.least("label", F.coalesce("_hop", "label")).alias("label"))
-        step = materialize(step)
-        release(previous)
-        previous = step
-        changed = not step.where(F.col("label") < F.col("_old")).isEmpty()
-        labels = carry_folder(step.select("id", "label"), step)
+        step, seen = materialize_observed(step.select("id", "label", (F.col("label") < F.col("_old")).alias("changed")),
+                                          changed=F.count_if("changed"))
+        release(labels)
+        labels = step
         i += 1
-        if not changed:
-            e.unpersist()
-            return labels
+        if not seen["changed"]:
+            index.close()
+            return carry_folder(labels.select("id", "label"), labels)
 
 
 def _undirected_pairs(edges: DataFrame) -> DataFrame:
@@ -430,48 +401,65 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_iter: int |
     return labels.select("id", F.coalesce("_c", "id").alias("component"))
 
 
+def _without_ends(edges: DataFrame, least_share: float = 0.1) -> tuple[DataFrame, int]:
+    """``edges, n``: without edges from a vertex that none enters, or to one that none leaves.
+
+    Those lie on no cycle.  Dropping them lays open new ends, so this goes on as
+    long as it removes more than ``least_share`` of the edges.
+    """
+    n = None
+    while True:
+        entered, left = edges.select(F.col("dst").alias("src")).distinct(), edges.select(F.col("src").alias("dst")).distinct()
+        fewer, seen = materialize_observed(edges.join(entered, "src", "left_semi").join(left, "dst", "left_semi").select("src", "dst"),
+                                           "cycle-edges", rows=F.count(F.lit(1)))
+        release(edges)
+        edges, before, n = fewer, n, seen["rows"]
+        if not n or (before is not None and n > (1 - least_share) * before):
+            return edges, n
+
+
 def strongly_connected_components(vertices: DataFrame, edges: DataFrame,
                                   max_iter: int | None = None) -> DataFrame:
     """``id, component``: the smallest id in each vertex's strongly connected component.
 
-    Vertices without an in-edge or without an out-edge are their own component
-    and are settled first.  The rest are split into classes, all in one class
-    at the start.  Each pass follows only edges inside a class and computes, per
-    vertex, ``f`` = the smallest id reaching it and ``b`` = the smallest id it
-    reaches (:func:`min_label_reach` forwards and backwards).  When ``f == b``
-    the vertex and ``f`` reach each other, and ``f`` is the smallest id of their
-    strong component: the vertex is settled with label ``f``.  Members of one
-    strong component always agree on ``(f, b)``, so the unsettled vertices are
-    re-classed by that pair and the next pass runs inside the new, smaller
-    classes.  A class whose vertices all agree on ``(f, b)`` has ``f == b``, so
-    every pass settles or splits every class.
+    Only edges that may lie on a cycle are followed, and every pass leaves fewer
+    of them.  It drops edges at the ends of paths, then computes, per vertex,
+    ``f`` = the smallest id reaching it and ``b`` = the smallest id it reaches
+    (:func:`min_label_reach` forwards and backwards).  When ``f == b`` the vertex
+    and ``f`` reach each other, and ``f`` is the smallest id of their strong
+    component: the vertex is settled with label ``f``.  Members of one strong
+    component always agree on ``(f, b)``, so only edges between unsettled
+    vertices that agree go on to the next pass.  Where all vertices of a
+    connected piece agree, ``f == b``, so every pass settles or splits every
+    piece.  A vertex that is never settled is its own component.
     """
-    e = materialize(edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct())
-    ids = vertices.select("id")
-    has_in = e.select(F.col("dst").alias("id")).distinct()
-    has_out = e.select(F.col("src").alias("id")).distinct()
-    core = ids.join(has_in, "id", "left_semi").join(has_out, "id", "left_semi")
-    core = materialize(core)
-    done = materialize(ids.join(core, "id", "left_anti").select("id", F.col("id").alias("component")))
-    remaining = core.select("id", F.lit(0).cast("long").alias("_f"), F.lit(0).cast("long").alias("_b"))
-    remaining = materialize(remaining.select("id", F.struct("_f", "_b").alias("_class")))
+    e = materialize(edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct(), "cycle-edges")
+    settled: list[DataFrame] = []
     passes = 0
-    while not remaining.isEmpty():
+    while True:
+        e, n = _without_ends(e)
+        if not n:
+            break
         passes += 1
         if max_iter is not None and passes > max_iter:
             raise NoConvergence(f"strong components not found in {max_iter} passes")
-        fwd = min_label_reach(remaining, e, group="_class")
-        back_edges = e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-        bwd = min_label_reach(remaining, back_edges, group="_class")
-        both = materialize(fwd.withColumnRenamed("label", "_f").join(bwd.withColumnRenamed("label", "_b"), "id"))
-        release(fwd, bwd)
-        settled = both.where(F.col("_f") == F.col("_b")).select("id", F.col("_f").alias("component"))
-        new_done = materialize(done.unionByName(settled))
-        rest = both.where(F.col("_f") != F.col("_b")).select("id", F.struct("_f", "_b").alias("_class"))
-        new_remaining = materialize(rest)
-        release(done, remaining, both)
-        done, remaining = new_done, new_remaining
-    return done
+        ids = e.select(F.col("src").alias("id")).unionByName(e.select(F.col("dst").alias("id"))).distinct()
+        forward = min_label_reach(ids, e)
+        backward = min_label_reach(ids, e.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        both = materialize(forward.withColumnRenamed("label", "f").join(backward.withColumnRenamed("label", "b"), "id"), "reach")
+        release(forward, backward)
+        settled.append(materialize(both.where("f = b").select("id", F.col("f").alias("component")), "settled"))
+        open_ = both.where("f != b")
+        at = lambda end: open_.select(F.col("id").alias(end), F.struct("f", "b").alias(f"_{end}"))
+        inside = materialize(e.join(at("src"), "src").join(at("dst"), "dst").where(F.col("_src") == F.col("_dst")).select("src", "dst"),
+                             "cycle-edges")
+        release(e, both)
+        e = inside
+    release(e)
+    if not settled:
+        return vertices.select("id", F.col("id").alias("component"))
+    labels = vertices.select("id").join(_union_all(settled), "id", "left")
+    return labels.select("id", F.coalesce("component", "id").alias("component"))
 
 
 # ---------------------------------------------------------------------------
@@ -547,3 +535,50 @@ def clustering_coefficients(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     d = F.col("degree")
     coeff = F.when(d >= 2, F.col("triangles") / (d * (d - 1) / 2.0))
     return out.select("id", "degree", coeff.alias("coefficient"))
+
+
+# ---------------------------------------------------------------------------
+# Cores
+# ---------------------------------------------------------------------------
+
+
+def core_numbers(vertices: DataFrame, edges: DataFrame, max_iter: int | None = None) -> DataFrame:
+    """``id, neighbors, core``: each vertex's distinct neighbours, and the deepest k-core it belongs to.
+
+    Loops, direction and repeated edges are ignored.  A vertex's value starts as
+    its degree and falls to the largest ``k`` for which ``k`` neighbours have a
+    value of ``k`` or more, until no value changes; what is left is the core
+    number (Montresor et al., "Distributed k-Core Decomposition", 2011).  A round
+    looks only at the neighbours of vertices that fell below them.
+    """
+    pairs = edges.where(F.col("src") != F.col("dst")).select("src", "dst")
+    ways = materialize(pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct(), "neighbours")
+    degrees = materialize(ways.groupBy("src").agg(F.count(F.lit(1)).alias("_deg")), "degrees")
+    index = EdgeIndex(ways, "src", degrees)
+    values = Versions(degrees.select(F.col("src").alias("id"), F.col("_deg").alias("value")))
+    fallen: DataFrame | None = None
+    i = 0
+    while True:
+        current = values.current()
+        due = current
+        if fallen is not None:
+            below = index.meet(fallen.select("id", "value")).groupBy(F.col("dst").alias("id")).agg(F.min("value").alias("_low"))
+            due = current.join(below, "id").where(F.col("_low") < F.col("value")).select("id", "value")
+        near = index.meet(due).join(current.select(F.col("id").alias("dst"), F.col("value").alias("_near")), "dst")
+        steps = near.groupBy(F.col("src").alias("id"), "value", F.least("value", "_near").alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
+        reached = F.sum("_n").over(Window.partitionBy("id").orderBy(F.desc("_k")))  # neighbours with this value or more
+        found = steps.select("id", "value", F.least("_k", reached).alias("_h")).groupBy("id").agg(
+            F.first("value").alias("_old"), F.max("_h").alias("value"))
+        fallen, seen = materialize_observed(found.where(F.col("value") < F.col("_old")).select("id", "value"), rows=F.count(F.lit(1)))
+        if not seen["rows"]:
+            release(fallen)
+            break
+        if max_iter is not None and i >= max_iter:
+            raise NoConvergence(f"core numbers did not settle in {max_iter} rounds")
+        values.put(fallen)
+        i += 1
+    index.close()
+    release(ways)
+    zero = lambda c: F.coalesce(c, F.lit(0)).cast("long")
+    return (vertices.select("id").join(degrees.withColumnRenamed("src", "id"), "id", "left").join(values.close(), "id", "left")
+            .select("id", zero("_deg").alias("neighbors"), zero("value").alias("core")))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from weft.functions.text import alnum_words, tag, utf16_length, whitespace_tokens
+from weft.session import materialize
 
 
 def _col(c: Column | str) -> Column:
@@ -35,6 +36,24 @@ def word_count(df: DataFrame, text: Column | str = "line") -> DataFrame:
     return words(df, text).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
+def search_index(df: DataFrame, document: str, text: Column | str = "line") -> DataFrame:
+    """``<document>, word, n, files, weight``: an inverted index with TF-IDF weights.
+
+    ``n``: occurrences of the word in the document; ``files``: documents that
+    hold it; ``weight``: ``n * ln(all documents / files)``, so a word that every
+    document holds weighs nothing.  Rows with the same ``document`` are one
+    document, and documents without any word count among all of them.
+
+    The postings are written before the words' totals are joined back, so that
+    adaptive execution can split a word which nearly every document holds.
+    """
+    words_ = df.select(document, F.explode(alnum_words(text)).alias("word"))
+    postings = materialize(words_.groupBy(document, "word").agg(F.count(F.lit(1)).alias("n")), "postings")
+    totals = materialize(postings.groupBy("word").agg(F.count(F.lit(1)).alias("files")), "word-files")
+    size = df.select(document).distinct().count()
+    return postings.join(totals, "word").select(document, "word", "n", "files", (F.col("n") * F.log(F.lit(float(size)) / F.col("files"))).alias("weight"))
+
+
 def word_count_combined(df: DataFrame, text: Column | str = "line") -> DataFrame:
     """``word, n`` counted in two phases: per input partition, then per word.
 

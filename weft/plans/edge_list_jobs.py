@@ -76,7 +76,7 @@ def edge_list_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
 def edge_list_pagerank_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """``id, rank``; logs the counts and the total rank, and writes ``id<TAB>rank``."""
     g = edge_list_graph(spark, data_dir)
-    ranks = A.pagerank(g.vertices, g.edges, TOL, RESET)
+    ranks = materialize(A.pagerank(g.vertices, g.edges, TOL, RESET), "ranks")
     _report_counts(g)
     log.info("edge-list total rank: %r", rank_total(ranks).first()["total_rank"])
     write_kv_text(ranks, "id", "rank", out_dir or scratch_path(spark, "ranks-text"), mode="overwrite")

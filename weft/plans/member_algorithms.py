@@ -13,6 +13,7 @@ from pyspark.sql.window import Window
 from weft.operators import algorithms as A
 from weft.operators import graph as G
 from weft.plans.member_graph import LINKS_SQL, VERTICES_SQL, member_graph, members
+from weft.session import materialize, scratch_path
 
 RESET = 0.15
 TOL = 0.001
@@ -31,6 +32,34 @@ def member_personalized_pagerank(spark: SparkSession, data_dir: str) -> DataFram
     return A.personalized_pagerank(g.vertices, g.edges, PERSONALIZED_SOURCE, TOL, RESET)
 
 
+def member_core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``id, neighbors, core``: each vertex's distinct neighbours and the deepest k-core it belongs to."""
+    g = member_graph(spark, data_dir)
+    return A.core_numbers(g.vertices, g.edges)
+
+
+def member_profile_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One row per vertex with its degrees, triangles, component and PageRank, written as Parquet.
+
+    Replaces what ``out_dir`` holds, so that a daily run can keep its place.
+    """
+    g = member_graph(spark, data_dir)
+    g = G.Graph(materialize(g.vertices.select("id", "is_member"), "vertices"), materialize(g.edges.select("src", "dst"), "edges"))
+    components = materialize(A.connected_components(g.vertices, g.edges), "components")
+    profile = (g.vertices
+               .join(G.in_degrees(g.edges).withColumnRenamed("degree", "in_degree"), "id", "left")
+               .join(G.out_degrees(g.edges).withColumnRenamed("degree", "out_degree"), "id", "left")
+               .join(A.triangle_counts(g.vertices, g.edges), "id")
+               .join(components, "id")
+               .join(components.groupBy("component").agg(F.count(F.lit(1)).alias("component_size")), "component")
+               .join(A.pagerank(g.vertices, g.edges, TOL, RESET), "id"))
+    count = lambda c: F.coalesce(c, F.lit(0)).cast("long").alias(c)
+    out_dir = out_dir or scratch_path(spark, "member-profile")
+    profile.select("id", "is_member", count("in_degree"), count("out_degree"), "triangles", "component", "component_size", "rank").write.mode(
+        "overwrite").parquet(out_dir)
+    return spark.read.parquet(out_dir)
+
+
 def member_hop_distances(spark: SparkSession, data_dir: str, source: int = PERSONALIZED_SOURCE) -> DataFrame:
     """``id, hops``: fewest directed links from member 1; +Infinity if unreachable.
 

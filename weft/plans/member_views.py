@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weft.operators import graph as G
+from weft.operators.as_of import totals_as_of
 from weft.plans.member_graph import member_graph, member_links, members
 from weft.sources.tables import read_table
 
@@ -60,6 +61,28 @@ def role_mixing_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.withColumn("share", F.col("links") / F.sum("links").over(Window.partitionBy("src_group")))
 
 
+def member_age_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``id, decade, senior``: every vertex's age as its decade and whether it is 60 or older; null without an age."""
+    age = F.col("age")
+    return member_graph(spark, data_dir).map_vertices(decade=F.floor(age / 10).cast("int") * 10, senior=age >= 60).vertices
+
+
+def link_age_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``link_id, src, dst, gap``: by how many years a link's source is older than its target; null where an age is missing."""
+    g = G.map_triplets(member_graph(spark, data_dir), ["age"], ["age"], gap=F.col("src_age") - F.col("dst_age"))
+    return g.edges.select("link_id", "src", "dst", "gap")
+
+
+def link_target_scores_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``link_id, dst, created_at, updates, total``: the score updates a link's target had when the link was made."""
+    links = member_links(spark, data_dir).select("link_id", F.col("dst").alias("key"), F.col("created_at").alias("at"))
+    updates = read_table(spark, data_dir, "score_updates").select(
+        F.col("member_id").alias("key"), F.col("recorded_at").alias("at"), "amount")
+    return totals_as_of(links, updates).select(
+        "link_id", F.col("key").alias("dst"), F.col("at").alias("created_at"), F.col("changes").alias("updates"),
+        F.round("total", 2).cast("double").alias("total"))
+
+
 LINKS = "links AS (SELECT DISTINCT link_id, src, dst, weight, relation, created_at FROM member_links)"
 
 MEMBER_GRAPH_MASK_SQL = f"""
@@ -95,3 +118,20 @@ pairs AS (SELECT coalesce(s.g, 'missing') AS src_group, coalesce(d.g, 'missing')
 counted AS (SELECT src_group, dst_group, count(*) AS links FROM pairs GROUP BY ALL)
 SELECT *, links / sum(links) OVER (PARTITION BY src_group) AS share FROM counted
 """
+
+AGE_GROUPS_SQL = """
+WITH v AS (SELECT member_id AS id FROM members UNION SELECT src FROM member_links UNION SELECT dst FROM member_links)
+SELECT id, CAST(floor(age / 10) AS INTEGER) * 10 AS decade, age >= 60 AS senior FROM v LEFT JOIN members ON member_id = id
+"""
+
+AGE_GAPS_SQL = f"""
+WITH {LINKS}
+SELECT link_id, src, dst, s.age - d.age AS gap
+FROM links LEFT JOIN members s ON s.member_id = src LEFT JOIN members d ON d.member_id = dst
+"""
+
+TARGET_SCORES_SQL = f"""
+WITH {LINKS}
+SELECT link_id, dst, created_at, count(amount) AS updates, coalesce(round(sum(amount), 2), 0) AS total
+FROM links LEFT JOIN score_updates ON member_id = dst AND recorded_at <= created_at GROUP BY ALL
+"""

@@ -100,6 +100,19 @@ def file_line_counts_in_files(spark: SparkSession, root: str, glob: str | None =
     return text_stats.with_totals(per_file)
 
 
+def search_index_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """``file_path, word, n, files, weight``: the corpus as an inverted index, written as Parquet by word.
+
+    Refuses to run when ``out_dir`` already exists.
+    """
+    refuse_existing(spark, out_dir)
+    out_dir = out_dir or scratch_path(spark, "search-index")
+    index = text_stats.search_index(read_table(spark, data_dir, "text_lines").select("file_path", "line"), "file_path")
+    # Ranges of words, not one word per task: a search reads few files, and a word that all files hold spans several.
+    index.repartitionByRange("word", "file_path").sortWithinPartitions("word", "file_path").write.parquet(out_dir)
+    return spark.read.parquet(out_dir)
+
+
 def top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """``rank, word, n``: the hundred most frequent words."""
     return text_stats.top_words(text_stats.word_count(_lines(spark, data_dir)), 100)
@@ -128,6 +141,15 @@ _TOKENS_SQL = """
 
 WORD_COUNT_SQL = f"SELECT word, CAST(count(*) AS BIGINT) AS n FROM ({_WORDS_SQL}) GROUP BY word"
 
+SEARCH_INDEX_SQL = """
+    WITH postings AS (
+        SELECT file_path, lower(w) AS word, count(*) AS n
+        FROM (SELECT file_path, unnest(regexp_extract_all(line, '[A-Za-z0-9]+')) AS w FROM text_lines) GROUP BY ALL)
+    SELECT *, count(*) OVER (PARTITION BY word) AS files,
+           n * ln((SELECT count(DISTINCT file_path) FROM text_lines) / count(*) OVER (PARTITION BY word)) AS weight
+    FROM postings
+"""
+
 CHAINED_WORD_COUNT_SQL = f"""
     SELECT word || ' [ 1 ] [ 1 ] [ ' || n || ' ] [ ' || n || ' ]' AS key, n
     FROM ({WORD_COUNT_SQL})
