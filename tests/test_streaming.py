@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import collections
 import datetime
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import rows_of_spark
 from weft.operators import graph as G
 from weft.operators import text_stats
 from weft.plans import stream_jobs as sj
+from weft.session import machine_local
 from weft.sources.tables import SCHEMAS, read_table
+from weft.streaming import jobs
 
 T0 = datetime.datetime(2026, 1, 1)
 
@@ -88,3 +92,51 @@ def test_tables_stored_as_one_file_stream_too(spark, sf0001):
     batch = G.in_degrees(read_table(spark, sf0001, "member_links").dropDuplicates(["link_id"]))
     assert rows_of_spark(degrees) == rows_of_spark(batch)
     assert degrees.where(F.col("degree") <= 0).isEmpty()
+
+
+def test_a_batch_writes_only_what_changed(spark, scratch):
+    data = os.path.join(scratch, "data")
+    target, ck = places(scratch, "changes")
+    read = lambda: spark.readStream.schema(SCHEMAS["text_lines"]).option("maxFilesPerTrigger", 1).parquet(f"{data}/text_lines.parquet")
+    lines = ["a b c d", "a", "b x", "a", "c c", "y", "a"]
+    for i, line in enumerate(lines):
+        land(spark, data, "text_lines", [text_row(i, line)])
+        counts = jobs.running_word_counts(read())
+        jobs.write_changes(counts, target, ck, compact_every=3)
+        if i == 1:
+            assert rows_of_spark(spark.read.parquet(f"{target}/changes/version=1")) == [("a", 2)]
+        merged = jobs.read_merged(spark, target, counts.schema)
+        assert dict(rows_of_spark(merged)) == dict(collections.Counter(" ".join(lines[:i + 1]).split()))
+    assert sorted(os.listdir(f"{target}/whole")) == ["version=2", "version=5"]
+
+
+def test_a_long_run_removes_merged_changes(spark, scratch):
+    data = os.path.join(scratch, "data")
+    target, ck = places(scratch, "long")
+    for i in range(7):
+        land(spark, data, "text_lines", [text_row(i, f"a w{i}")])
+    lines = spark.readStream.schema(SCHEMAS["text_lines"]).option("maxFilesPerTrigger", 1).parquet(f"{data}/text_lines.parquet")
+    counts = jobs.running_word_counts(lines)
+    jobs.write_changes(counts, target, ck, compact_every=2)
+    assert dict(rows_of_spark(jobs.read_merged(spark, target, counts.schema))) == {"a": 7} | {f"w{i}": 1 for i in range(7)}
+    assert "version=0" not in os.listdir(f"{target}/changes") and "version=5" in os.listdir(f"{target}/whole")
+
+
+def test_a_table_refuses_the_checkpoint_of_another_one(spark, scratch):
+    data = os.path.join(scratch, "data")
+    land(spark, data, "edge_lines", [(1, "a", "1 2"), (2, "a", "3 4")])
+    (one, ck), (other, other_ck) = places(scratch, "one"), places(scratch, "other")
+    sj.streaming_edge_list_ingest(spark, data, one, ck)
+    sj.streaming_edge_list_ingest(spark, data, other, other_ck)
+    with pytest.raises(ValueError, match="another checkpoint"):
+        sj.streaming_edge_list_ingest(spark, data, one, other_ck)
+    land(spark, data, "edge_lines", [(3, "a", "5 6")])
+    assert sj.streaming_edge_list_ingest(spark, data, one, ck).count() == 3
+
+
+@pytest.mark.parametrize("master, folder, default_fs, refused", [
+    ("yarn", "file:/tmp/warehouse", "hdfs://nn", True), ("yarn", "/tmp/warehouse", "file:///", True),
+    ("yarn", "/warehouse", "hdfs://nn", False), ("spark://h:7077", "s3a://bucket/x", "file:///", False),
+    ("local[4]", "file:/tmp/warehouse", "file:///", False)])
+def test_machine_local_folders(master, folder, default_fs, refused):
+    assert machine_local(master, folder, default_fs) is refused

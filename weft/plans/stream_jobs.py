@@ -38,8 +38,8 @@ def streaming_word_count(spark: SparkSession, data_dir: str, target: str | None
     """``word, n``: word counts kept current as corpus lines arrive."""
     target, checkpoint = _places(spark, "stream-word-count", target, checkpoint)
     lines = read_stream_table(spark, data_dir, "text_lines", max_files_per_trigger).select("line")
-    S.write_snapshots(S.running_word_counts(lines), target, checkpoint)
-    return S.read_latest_snapshot(spark, target, WORD_COUNT_SCHEMA)
+    S.write_changes(S.running_word_counts(lines), target, checkpoint)
+    return S.read_merged(spark, target, WORD_COUNT_SCHEMA)
 
 
 def streaming_in_degrees(spark: SparkSession, data_dir: str, target: str | None = None,
@@ -47,8 +47,8 @@ def streaming_in_degrees(spark: SparkSession, data_dir: str, target: str | None
     """``id, degree``: in-degrees kept current as links arrive, each link id counted once."""
     target, checkpoint = _places(spark, "stream-in-degrees", target, checkpoint)
     links = read_stream_table(spark, data_dir, "member_links", max_files_per_trigger)
-    S.write_snapshots(S.running_in_degrees(links), target, checkpoint)
-    return S.read_latest_snapshot(spark, target, IN_DEGREE_SCHEMA)
+    S.write_changes(S.running_in_degrees(links), target, checkpoint)
+    return S.read_merged(spark, target, IN_DEGREE_SCHEMA)
 
 
 def streaming_link_upsert(spark: SparkSession, data_dir: str, target: str | None = None,

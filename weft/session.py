@@ -17,6 +17,12 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
+def machine_local(master: str, folder: str, default_fs: str) -> bool:
+    """Whether ``folder`` is a different one on every machine: a local path, resolved against the default file system, on a cluster."""
+    scheme = re.match(r"([a-z0-9+.-]+):", folder, re.IGNORECASE) or re.match("(file):", default_fs)
+    return not re.match(r"local(\[|$)", master) and bool(scheme) and scheme[1].lower() == "file"
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder, registered with the SparkContext.
 
@@ -38,8 +44,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
             configured = None
     if not configured:
         configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
-        local = re.match(r"local(\[|$)", sc.master)
-        if not local and re.match("file:|/", configured) and sc._jsc.hadoopConfiguration().get("fs.defaultFS").startswith("file:"):
+        if machine_local(sc.master, configured, sc._jsc.hadoopConfiguration().get("fs.defaultFS")):
             raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder that all executors share; {configured} is local to each")
     sc.setCheckpointDir(configured)
     return sc._jsc.sc().getCheckpointDir().get()

@@ -7,9 +7,9 @@ checkpoint folder, so a stopped or failed job resumes where it left off:
 - Appends go to Spark's Parquet file sink.  It records each batch's files in
   a commit log next to the data, so a batch replayed after a failure is never
   written twice and a reader sees only committed files.
-- Running aggregates keep their totals in the state store and write the
-  whole result after every batch as a new snapshot folder ``version=<batch>``.
-  A replayed batch overwrites its own snapshot, so it stays exactly-once.
+- Running aggregates keep their totals in the state store.  After every batch
+  they write only the rows that changed; readers merge them, and now and then
+  the writer does.  A replayed batch overwrites its own rows.
 
 For large state (every link id ever seen), run the session with the RocksDB
 state store (``spark.sql.streaming.stateStore.providerClass`` set to
@@ -22,12 +22,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from weft.operators.text_stats import words
 from weft.sources.text import parse_edge_lines
 
-SNAPSHOT_PREFIX = "version="
+VERSION_PREFIX = "version="
+
+# Names the checkpoint that a table belongs to; readers skip files that start with an underscore.
+OWNER_FILE = "_checkpoint_id"
 
 
 # ---------------------------------------------------------------------------
@@ -76,18 +79,37 @@ def append_to_table(stream: DataFrame, target: str, checkpoint: str, available_n
     """Append every batch to the Parquet table at ``target``, exactly once.
 
     A table belongs to the checkpoint it was written with.  Another checkpoint
-    would number its batches from zero again, and the sink would take them for
-    batches it has, and skip their rows; so that combination is refused.
+    numbers its own batches, and the sink would take them for batches it has, and
+    skip their rows.  So the table keeps the checkpoint's id, and any other one
+    is refused.
     """
-    spark = stream.sparkSession
-    fs, log = _hadoop_fs(spark, f"{target.rstrip('/')}/_spark_metadata")
-    own_fs, offsets = _hadoop_fs(spark, f"{checkpoint.rstrip('/')}/offsets")
-    if fs.exists(log) and not own_fs.exists(offsets):
-        raise ValueError(f"{target} was written with another checkpoint than {checkpoint}: use that one, or a new table")
+    spark, root = stream.sparkSession, target.rstrip("/")
+    fs, log = _hadoop_fs(spark, f"{root}/_spark_metadata")
+    if fs.exists(log):
+        owner, own = _text(spark, f"{root}/{OWNER_FILE}"), _text(spark, f"{checkpoint.rstrip('/')}/metadata")
+        if own is None or (owner is not None and owner not in own):
+            raise ValueError(f"{target} was written with another checkpoint than {checkpoint}: use that one, or a new table")
     writer = stream.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return _run(writer.start(target), wait)
+    query = writer.start(target)
+    fs, owner_file = _hadoop_fs(spark, f"{root}/{OWNER_FILE}")
+    out = fs.create(owner_file, True)
+    out.write(bytearray(str(query.id).encode()))
+    out.close()
+    return _run(query, wait)
+
+
+def _text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small file, or None without one."""
+    fs, file = _hadoop_fs(spark, path)
+    if not fs.exists(file):
+        return None
+    data = fs.open(file)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(data, "UTF-8")
+    finally:
+        data.close()
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
@@ -96,51 +118,73 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def snapshot_versions(spark: SparkSession, target: str) -> list[int]:
-    """Batch ids of the complete snapshots under ``target``, ascending."""
-    fs, root = _hadoop_fs(spark, target)
-    if not fs.exists(root):
-        return []
-    found = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(SNAPSHOT_PREFIX):
-            if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                found.append(int(name[len(SNAPSHOT_PREFIX):]))
-    return sorted(found)
+def _versions(spark: SparkSession, folder: str) -> dict[int, str]:
+    """The complete ``version=<batch>`` folders under ``folder``, by batch id."""
+    fs, root = _hadoop_fs(spark, folder)
+    found = {}
+    for status in fs.listStatus(root) if fs.exists(root) else ():
+        name, path = status.getPath().getName(), status.getPath()
+        if name.startswith(VERSION_PREFIX) and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")):
+            found[int(name[len(VERSION_PREFIX):])] = path.toString()
+    return found
 
 
-def write_snapshots(stream: DataFrame, target: str, checkpoint: str, available_now: bool = True,
-                    wait: bool = True) -> StreamingQuery:
-    """Write the whole running result after every batch to ``target/version=<batch>``.
+def write_changes(stream: DataFrame, target: str, checkpoint: str, compact_every: int = 20, available_now: bool = True,
+                  wait: bool = True) -> StreamingQuery:
+    """Keep a running result at ``target``: after every batch, write only the rows that changed.
 
-    The newest two snapshots of this run stay, older ones are removed: when a
-    batch is replayed after a crash, readers still find the one before it.
-    Snapshots from earlier runs are left alone.
+    They go to ``changes/version=<batch>``.  Every ``compact_every`` batches the
+    whole result is written to ``whole/version=<batch>``, so a reader has few
+    folders to merge.  A replayed batch overwrites its own folders and merges the
+    same earlier ones, so nothing counts twice.  What a merge made superfluous is
+    removed at the next one, if this run wrote it.
     """
-    spark = stream.sparkSession
-    written: list[str] = []
+    spark, root = stream.sparkSession, target.rstrip("/")
+    key, schema = stream.columns[0], stream.schema
+    written: list[tuple[int, str]] = []
 
     def save(batch: DataFrame, batch_id: int) -> None:
-        path = f"{target.rstrip('/')}/{SNAPSHOT_PREFIX}{batch_id}"
+        path = f"{root}/changes/{VERSION_PREFIX}{batch_id}"
         batch.write.mode("overwrite").parquet(path)
-        written.append(path)
-        while len(written) > 2:
-            fs, old = _hadoop_fs(spark, written.pop(0))
-            fs.delete(old, True)
-
-    writer = stream.writeStream.outputMode("complete").foreachBatch(save).option("checkpointLocation", checkpoint)
+        written.append((batch_id, path))
+        if (batch_id + 1) % compact_every:
+            return
+        merged = max((v for v in _versions(spark, f"{root}/whole") if v < batch_id), default=-1)
+        path = f"{root}/whole/{VERSION_PREFIX}{batch_id}"
+        _merged(spark, root, schema, key, batch_id).write.mode("overwrite").parquet(path)
+        for old in [w for w in written if w[0] < merged or (w[0] == merged and "/changes/" in w[1])]:
+            fs, folder = _hadoop_fs(spark, old[1])
+            fs.delete(folder, True)
+            written.remove(old)
+        written.append((batch_id, path))
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(save).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return _run(writer.start(), wait)
 
 
-def read_latest_snapshot(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
-    """The newest complete snapshot under ``target``; empty when there is none yet."""
-    versions = snapshot_versions(spark, target)
-    if not versions:
+def _merged(spark: SparkSession, root: str, schema: StructType, key: str, last: int | None = None) -> DataFrame:
+    """The result up to batch ``last``, from the newest whole table before it and the changes since."""
+    whole = {v: p for v, p in _versions(spark, f"{root}/whole").items() if last is None or v < last}
+    base = max(whole, default=-1)
+    changes = {v: p for v, p in _versions(spark, f"{root}/changes").items() if v > base and (last is None or v <= last)}
+    dated = StructType([*schema, StructField("version", LongType())])
+    parts = []
+    if whole:
+        parts.append(spark.read.schema(schema).parquet(whole[base]).withColumn("version", F.lit(base).cast("long")))
+    if changes:
+        parts.append(spark.read.schema(dated).option("basePath", f"{root}/changes").parquet(*changes.values()))
+    if not parts:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{target.rstrip('/')}/{SNAPSHOT_PREFIX}{versions[-1]}")
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    values = F.struct(*[c for c in schema.names if c != key])
+    return rows.groupBy(key).agg(F.max_by(values, "version").alias("_row")).select(key, "_row.*").select(*schema.names)
+
+
+def read_merged(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
+    """The current result that :func:`write_changes` keeps at ``target``, by its first column; empty when there is none yet."""
+    return _merged(spark, target.rstrip("/"), schema, schema.names[0])
 
 
 def read_appended(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
