@@ -176,11 +176,10 @@ def keep_good_documents(docs: DataFrame, text: str = "text", least: float = 0.5)
     """The rows of ``docs`` that pass, with their columns unchanged.
 
     A column of ``docs`` named ``q`` is safe: the text is measured beside a
-    nested copy of the row.  The rows are written with their metrics, so that
-    no text is measured twice.
+    nested copy of the row, once for the model and once for the filter: keeping
+    the measured rows instead would mean writing every text one more time.
     """
     measured = quality_metrics(docs.select(F.struct("*").alias("row"), F.col(text).alias("body")), "body")
-    measured = materialize(measured.select("row", "q"), "quality", compression="zstd")
     model = fit_votes(measured)
     return measured.where(kept(model, least)).select("row.*")
 
