@@ -9,8 +9,9 @@ more parts than a known minimum: the pigeonhole principle turns the similarity
 into equality of parts, within bands of similar set sizes.
 
 Parts that no other document has are counted, and rule most documents out.
-Among the rest, documents that share one of their rarest parts, directly or in
-steps, are compared by their full shingle sets.  Equal sets are compared once,
+Among the rest, each document keeps just enough of its shared parts, those with
+the lowest hashes, that linked documents have one in common.  Documents that
+share a kept part, directly or in steps, are compared by their full shingle sets.  Equal sets are compared once,
 as a class.
 """
 
