@@ -60,10 +60,21 @@ def test_passages_are_cut_and_the_rest_stays(spark):
     assert {r.doc_id: r.text for r in out.collect()} == {1: rest.format(""), 3: "clean\ttext", 4: None}
 
 
-def test_a_benchmark_beyond_the_limit_is_refused_and_an_empty_one_hits_nothing(spark):
+def test_a_benchmark_searched_in_parts_gives_the_same_rows(spark):
+    rng = random.Random(5)
+    items = [(k, sentence(rng, rng.randrange(1, 30), 4)) for k in range(30)] + [(None, "p q r"), (50, None)]
+    rows = [*((k, sentence(rng, rng.randrange(80), 4)) for k in range(50)), (60, None), (61, ""), (61, "p q r")]
+    docs, bench = frame(spark, rows), spark.createDataFrame(items, "item_id long, text string")
+    whole = with_passages(docs, bench)
+    parts = with_passages(docs, bench, part_bytes=600)
+    assert parts.columns == whole.columns and whole.where("passages.n_hit > 0").count() > 20
+    assert sorted(parts.collect(), key=str) == sorted(whole.collect(), key=str)
+    cut = remove_benchmark_passages(docs, bench, part_bytes=600).collect()
+    assert sorted(cut, key=str) == sorted(remove_benchmark_passages(docs, bench).collect(), key=str)
+
+
+def test_an_empty_benchmark_hits_nothing(spark):
     df, none = frame(spark, [(1, "a b c")]), spark.createDataFrame([], "item_id long, text string")
-    with pytest.raises(ValueError):
-        with_passages(df, spark.createDataFrame([(1, "a b")], "item_id long, text string"), most_benchmark_bytes=2)
     assert with_passages(df, none).first()["passages"]["n_hit"] == 0
     assert with_passages(frame(spark, []), none).count() == 0
 

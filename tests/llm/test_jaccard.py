@@ -69,6 +69,11 @@ def test_one_of_each_group_stays_with_its_columns(spark):
     assert {r.doc_id for r in out.collect()} == {c for _, c in components(rows, 5, 80).values()} | {None}
 
 
+def test_a_similarity_below_the_sketches_reach_is_refused(spark):
+    with pytest.raises(ValueError):
+        near_duplicates(frame(spark, []), pct=79)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert near_duplicates(frame(spark, [])).count() == 0
 

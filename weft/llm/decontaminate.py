@@ -14,11 +14,12 @@ from dataclasses import dataclass, field
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weft.llm.key_match import free_name
 from weft.llm.text_arrays import ALPHANUMERIC, hashed_words
+from weft.session import carry_folder, materialize, release
 from weft.sources.tables import table_path
 
 
@@ -114,9 +115,15 @@ class ItemAutomaton:
         return spans, found
 
 
+# Text of the items in one automaton.  An automaton takes about a hundred times as much memory, in every worker.
+PART_BYTES = 2 << 20
+
+PASSAGES = "n_words long, n_hit long, items array<string>, rest string, hits array<int>"
+
+
 def with_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, text: str = "text", item_id: str = "item_id",
-                  most_benchmark_bytes: int = 64 << 20) -> DataFrame:
-    """Add ``passages``: ``n_words, n_hit, items, rest`` of each text.
+                  part_bytes: int = PART_BYTES) -> DataFrame:
+    """Add ``passages``: ``n_words, n_hit, items, rest, hits`` of each text.
 
     Words are runs of ASCII letters and digits and all characters beyond ASCII,
     with A-Z lower-cased.  ``n_hit`` counts words inside an occurrence of
@@ -124,24 +131,46 @@ def with_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, text:
     ``items`` are the ids of those items, ``rest`` is the text without the hit
     words and what stands between them, null if nothing was hit.  A null text
     has no words; items without words or with a null text match nothing; items
-    with a null id are found but not listed.
+    with a null id are found but not listed.  ``hits`` holds, for each run of hit
+    words, the position of its first word and the position after its last one.
 
-    The automaton goes to every task, so the benchmark has a limit in bytes.
-    A larger one raises ``ValueError``: call this once for each part of it.
+    The automaton goes to every task.  A benchmark of more than ``part_bytes``
+    is therefore searched part by part: each pass over the documents has the
+    automaton of one part, and adds its hits to those written by the pass
+    before.  Items stay whole, so a single longer item makes a larger part.
     """
-    size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if size > most_benchmark_bytes:
-        raise ValueError(f"the benchmark has {size} bytes, more than {most_benchmark_bytes}: split it")
-    rows = benchmark.select(F.col(item_id).cast("string"), "text").collect()
-    words = hashed_words(pa.array([r[1] for r in rows], pa.string()), lower=True, inside=ALPHANUMERIC)
+    items = benchmark.select(F.col(item_id).cast("string").alias("item"), F.col("text").alias("body"))
+    size = items.agg(F.sum(F.octet_length("body"))).first()[0] or 0
+    if size <= part_bytes:
+        return docs.withColumn("passages", _search(items, window)(F.col(text), *_nothing_yet()))
+    parts = -(-2 * size // part_bytes)  # half full on average, as hashing fills them unevenly
+    found = docs.select(F.struct("*").alias("row"), F.col(text).alias("body"))
+    earlier, written = _nothing_yet(), None
+    for part in range(parts):
+        search = _search(items.where(F.pmod(F.xxhash64("body"), F.lit(parts)) == part), window)
+        found = materialize(found.withColumn("passages", search(F.col("body"), *earlier)), "passages")
+        release(written)
+        written, earlier = found, (F.col("passages.hits"), F.col("passages.items"))
+    return carry_folder(found.select(*[F.col(f"row.`{c}`") for c in docs.columns if c != "passages"], "passages"), found)
+
+
+def _nothing_yet() -> tuple[Column, Column]:
+    """The hits and items before the first search."""
+    return F.lit(None).cast("array<int>"), F.lit(None).cast("array<string>")
+
+
+def _search(benchmark: DataFrame, window: int):
+    """A function of text, earlier hits and their items that gives the passages of the items in ``benchmark`` and the earlier ones."""
+    rows = benchmark.collect()
+    words = hashed_words(pa.array([r["body"] for r in rows], pa.string()), lower=True, inside=ALPHANUMERIC)
     vocabulary, ids = np.unique(words.hashes, return_inverse=True)
-    items = [(r[0], ids[a:b].tolist()) for r, a, b in zip(rows, words.first, words.first[1:])]
+    items = [(r["item"], ids[a:b].tolist()) for r, a, b in zip(rows, words.first, words.first[1:])]
     automaton = ItemAutomaton.of(items, window)
     least = min([window, *(len(w) for _, w in items if w)])
 
-    @F.pandas_udf("n_words long, n_hit long, items array<string>, rest string")
-    def search(texts: pd.Series) -> pd.DataFrame:
-        out = [(0, 0, [], None)] * len(texts)
+    @F.pandas_udf(PASSAGES)
+    def search(texts: pd.Series, hits: pd.Series, names: pd.Series) -> pd.DataFrame:
+        out = [(0, 0, [], None, [])] * len(texts)
         for lo in range(0, len(texts), 500):
             part = texts.iloc[lo:lo + 500]
             words = hashed_words(pa.array(part, pa.string()), lower=True, inside=ALPHANUMERIC)
@@ -156,24 +185,30 @@ def with_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, text:
             edge = np.zeros(len(at) + 1, np.int64)
             found: dict[int, set[str]] = {}
             for a, b in zip(begins[long_enough], ends[long_enough]):
-                spans, names = automaton.hits(at[a:b].tolist())
+                spans, from_items = automaton.hits(at[a:b].tolist())
                 for s, e in spans:
                     edge[a + s] += 1
                     edge[a + e] -= 1
                 if spans:
-                    found.setdefault(int(np.searchsorted(words.first, a, "right")) - 1, set()).update(names)
+                    found.setdefault(int(np.searchsorted(words.first, a, "right")) - 1, set()).update(from_items)
+            for i, earlier in enumerate(hits.iloc[lo:lo + 500]):
+                if earlier is not None and len(earlier):
+                    found.setdefault(i, set()).update(names.iat[lo + i])
+                    np.add.at(edge, words.first[i] + np.asarray(earlier[::2]), 1)
+                    np.add.at(edge, words.first[i] + np.asarray(earlier[1::2]), -1)
             hit = np.cumsum(edge)[:-1] > 0
             for i, n in enumerate(words.counts):
-                out[lo + i] = (int(n), 0, [], None)
-            for i, names in found.items():
+                out[lo + i] = (int(n), 0, [], None, [])
+            for i, all_names in found.items():
                 mine = slice(words.first[i], words.first[i + 1])
-                out[lo + i] = (int(words.counts[i]), int(hit[mine].sum()), sorted(names),
+                runs = np.flatnonzero(np.diff(np.r_[False, hit[mine], False].astype(np.int8)))
+                out[lo + i] = (int(words.counts[i]), int(hit[mine].sum()), sorted(all_names),
                                _without(part.iat[i], words.starts[mine] - words.offsets[i],
-                                        words.ends[mine] - words.offsets[i], hit[mine]))
-        return pd.DataFrame(out, columns=["n_words", "n_hit", "items", "rest"])
+                                        words.ends[mine] - words.offsets[i], hit[mine]), runs.tolist())
+        return pd.DataFrame(out, columns=["n_words", "n_hit", "items", "rest", "hits"])
 
     # A filter on the result would otherwise run a deterministic function a second time, in a worker of its own.
-    return docs.withColumn("passages", search.asNondeterministic()(F.col(text)))
+    return search.asNondeterministic()
 
 
 def _without(text: str, starts: np.ndarray, ends: np.ndarray, hit: np.ndarray) -> str:
@@ -188,10 +223,11 @@ def _without(text: str, starts: np.ndarray, ends: np.ndarray, hit: np.ndarray) -
 
 
 def remove_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, text: str = "text",
-                              most_share: float = 0.5) -> DataFrame:
+                              most_share: float = 0.5, part_bytes: int = PART_BYTES) -> DataFrame:
     """``docs`` without benchmark passages; a document with more than ``most_share`` of its words in them goes."""
     name = free_name(docs, "row")
-    found = with_passages(docs.select(F.struct("*").alias(name), F.col(text).alias("body")), benchmark, window, "body")
+    found = with_passages(docs.select(F.struct("*").alias(name), F.col(text).alias("body")), benchmark, window, "body",
+                          part_bytes=part_bytes)
     kept = found.where(F.col("passages.n_hit") <= most_share * F.col("passages.n_words"))
     return kept.select(*[F.coalesce("passages.rest", f"{name}.{c}").alias(c) if c == text else F.col(f"{name}.`{c}`")
                          for c in docs.columns])

@@ -201,12 +201,15 @@ def near_duplicates(docs: DataFrame, n: int = 5, pct: int = 80, id_col: str = "d
 
     A document's set holds its distinct shingles of ``n`` words, with A-Z
     lower-cased; with fewer words the whole sequence is the only one.  Two
-    documents link when ``100 * common >= pct * union``; ``pct`` is 50 to 100.
+    documents link when ``100 * common >= pct * union``; ``pct`` is
+    80 to 100: below that, the sketches have too few parts to find all links.
     ``component_id`` is the lowest id reachable by links, and ``n_links`` the
     number of other documents that this one links with itself, where ids are
     unique.  A document without words has an empty set and links with nothing;
     a row without an id has no component and no number of links.
     """
+    if not 80 <= pct <= 100:
+        raise ValueError(f"pct must lie between 80 and 100, not at {pct}")
     plain = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text).alias("body"))
     table = materialize(_set_table(plain, bucket_count(docs, text), n, pct), "shingles")
     digest = ["n_shingles", "d1", "d2"]

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weft.llm.tokenizing import read_tokenizer
+from weft.llm.tokenizing import MEMORY_BYTES, read_tokenizer
 from weft.sources.tables import table_path
 
 
@@ -27,10 +27,11 @@ class TokenCounter:
     """Counts as the ``tokenizers`` library does for a byte-pair tokenizer that drops white space.
 
     The library normalises a text and splits it into words; the merging is done
-    here.  Counts of words seen before are remembered, up to ``most_words``.
+    here.  Counts of words seen before are remembered, until that memory takes
+    about ``most_bytes``; then it is emptied.
     """
 
-    def __init__(self, definition: str, most_words: int = 800_000):
+    def __init__(self, definition: str, most_bytes: int = MEMORY_BYTES):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_str(definition)
@@ -45,7 +46,7 @@ class TokenCounter:
         self._special = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
         self._known: dict[bytes, int] = {}
         self._left: dict[str, int] = {}
-        self._most = most_words
+        self._most, self._taken = most_bytes, 0
 
     def _pieces(self, text: str) -> list[str]:
         normal = self._tokenizer.normalizer.normalize_str(text) if self._tokenizer.normalizer else text
@@ -56,6 +57,7 @@ class TokenCounter:
         left = self._left.get(word)
         if left is None:
             left = self._left[word] = self._merge(word)
+            self._taken += 120 + 2 * len(word)
         return left
 
     def _merge(self, word: str) -> int:
@@ -91,9 +93,11 @@ class TokenCounter:
         for w in (text or "").encode().split():
             n = known.get(w)
             if n is None:
-                if len(known) >= self._most:
+                if self._taken >= self._most:
                     known.clear()
                     self._left.clear()
+                    self._taken = 0
+                self._taken += 120 + len(w)
                 n = known[w] = self._word(w.decode())
             total += n
         return total
