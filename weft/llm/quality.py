@@ -57,14 +57,14 @@ def _repeat_words(codes: Column) -> Column:
         _let(windows, lambda w: F.when(F.size(F.array_distinct(w)) == F.size(w), F.lit(0)).otherwise(covered(w))))
 
 
-def quality_metrics(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Add ``q``, a struct of counts over each whole text; a null text counts as empty.
+def metrics(text: Column) -> Column:
+    """A struct of counts over a whole text; a null text counts as empty.
 
     ``n_words``; ``word_chars``: code points in words; ``n_symbols``; ``n_capitals``;
     ``n_lines``: lines with a word; ``n_dup_lines``: those equal to an earlier line;
     ``n_repeat_words``: words inside an 8-word window found twice or more in the text.
     """
-    body = F.coalesce(F.col(text), F.lit(""))
+    body = F.coalesce(text, F.lit(""))
 
     def measured(words: Column) -> Column:
         lines = F.transform(F.filter(F.split(body, "\n"), lambda s: F.trim(F.translate(s, "\t\x0b\x0c\r", "    ")) != ""),
@@ -78,7 +78,12 @@ def quality_metrics(docs: DataFrame, text: str = "text") -> DataFrame:
             (F.size(ls) - F.size(F.array_distinct(ls))).cast("long").alias("n_dup_lines"),
             _let(F.transform(words, lambda w: F.xxhash64(w)), _repeat_words).cast("long").alias("n_repeat_words")))
 
-    return docs.withColumn("q", _let(F.filter(F.split(body, SEPARATORS), lambda w: w != ""), measured))
+    return _let(F.filter(F.split(body, SEPARATORS), lambda w: w != ""), measured)
+
+
+def quality_metrics(docs: DataFrame, text: str = "text") -> DataFrame:
+    """Add ``q``, the :func:`metrics` of each text."""
+    return docs.withColumn("q", metrics(F.col(text)))
 
 
 def base_failed(q: Column, least_words: int = 20, most_repeat_pct: int = 30) -> Column:
@@ -153,41 +158,45 @@ def _estimate(names: list[str], patterns: list[tuple[tuple[int, ...], int]], rou
     return VoteModel(prior, table)
 
 
-def fit_votes(measured: DataFrame) -> VoteModel:
-    """Estimate the rules' reliability from all rows of a frame that carries the metrics ``q``.
+def vote_pattern(q: Column) -> Column:
+    """All votes on a document as one struct; null if the base rules have decided already."""
+    return F.when(~base_failed(q), F.struct(*[v.alias(k) for k, v in votes(q).items()]))
 
-    Documents that fail the base rules take no part: they are decided already.
-    An empty frame gives a model that keeps whatever no rule objects to.
+
+def fit_votes(patterns: DataFrame) -> VoteModel:
+    """Estimate the rules' reliability from all rows of a frame with one column of vote patterns.
+
+    Rows without a pattern take no part.  An empty frame gives a model that
+    keeps whatever no rule objects to.
     """
-    cast = votes(F.col("q"))
-    rows = (measured.where(~base_failed(F.col("q"))).select(*[v.alias(k) for k, v in cast.items()])
-            .groupBy(*cast).count().collect())
-    patterns = sorted((tuple(int(r[k]) for k in cast), int(r["count"])) for r in rows)
-    return _estimate(list(cast), patterns)
+    rows = patterns.toDF("pattern").groupBy("pattern").count().where("pattern is not null").collect()
+    names = patterns.schema[0].dataType.names
+    return _estimate(names, sorted((tuple(map(int, r["pattern"])), int(r["count"])) for r in rows))
 
 
-def kept(model: VoteModel, least: float = 0.5) -> Column:
+def kept(q: Column, model: VoteModel, least: float = 0.5) -> Column:
     """Whether a document with metrics ``q`` stays: it passes the base rules and is probably good."""
-    q = F.col("q")
     return ~base_failed(q) & (model.posterior(votes(q)) >= least)
 
 
 def keep_good_documents(docs: DataFrame, text: str = "text", least: float = 0.5) -> DataFrame:
     """The rows of ``docs`` that pass, with their columns unchanged.
 
-    A column of ``docs`` named ``q`` is safe: the text is measured beside a
-    nested copy of the row, once for the model and once for the filter: keeping
-    the measured rows instead would mean writing every text one more time.
+    Each text is measured twice, once for the model and once in the filter:
+    keeping the measured rows instead would mean writing every text one more
+    time.  Both times the metrics stay inside one expression, so the optimizer
+    can't copy them to each place that uses them.
     """
-    measured = quality_metrics(docs.select(F.struct("*").alias("row"), F.col(text).alias("body")), "body")
-    model = fit_votes(measured)
-    return measured.where(kept(model, least)).select("row.*")
+    measured = metrics(F.col(text))
+    model = fit_votes(docs.select(_let(measured, vote_pattern)))
+    return docs.where(_let(measured, lambda q: kept(q, model, least)))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per document: its metrics, whether the base rules reject it and whether it is kept."""
-    docs = spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "text")
+    docs = spark.read.parquet(table_path(data_dir, "documents"))
     measured = materialize(quality_metrics(docs).select("doc_id", "q"), "quality")
+    q = F.col("q")
     return measured.select(
         "doc_id", "q.n_words", "q.word_chars", "q.n_symbols", "q.n_dup_lines", "q.n_repeat_words",
-        base_failed(F.col("q")).alias("base_failed"), kept(fit_votes(measured)).alias("kept"))
+        base_failed(q).alias("base_failed"), kept(q, fit_votes(measured.select(vote_pattern(q)))).alias("kept"))
