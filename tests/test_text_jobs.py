@@ -124,3 +124,9 @@ def test_line_counts_over_raw_files_include_empty_files(spark, scratch):
     rows = tj.file_line_counts_in_files(spark, root, "*.txt").collect()
     got = {(os.path.basename(r.path) if r.path else None): (r.files, r.lines) for r in rows}
     assert got == {"a.txt": (1, 3), "empty.txt": (1, 0), "b.txt": (1, 2), None: (3, 5)}
+
+
+def test_phrases_match_their_sql_and_odd_lines_give_none(spark, sf0001, scratch):
+    assert_same(tj.corpus_phrases_job(spark, sf0001, f"{scratch}/phrases"), duck(sf0001), tj.PHRASES_SQL)
+    lines = spark.createDataFrame([(None,), ("",), ("word",)], "line string")
+    assert text_stats.phrases(lines).count() == 0

@@ -54,6 +54,33 @@ def search_index(df: DataFrame, document: str, text: Column | str = "line") -> D
     return postings.join(totals, "word").select(document, "word", "n", "files", (F.col("n") * F.log(F.lit(float(size)) / F.col("files"))).alias("weight"))
 
 
+def phrases(df: DataFrame, text: Column | str = "line", least_score: float = 10.83) -> DataFrame:
+    """``first, second, n, score``: neighbouring words that occur together more often than chance.
+
+    ``score`` is the log-likelihood ratio of the pair against independent words
+    (Dunning, "Accurate Methods for the Statistics of Surprise and Coincidence",
+    1993); 10.83 is passed by chance once in a thousand.  Pairs are counted once
+    and written; how often a word comes first or second is summed from those
+    counts, so no common word meets in one task as often as it occurs.
+    """
+    listed = df.select(alnum_words(text).alias("w"))
+    rest = F.greatest(F.size("w") - 1, F.lit(0))
+    pair = F.zip_with(F.slice("w", 1, rest), F.slice("w", 2, rest), lambda x, y: F.struct(x.alias("first"), y.alias("second")))
+    counts = materialize(listed.select(F.explode(pair).alias("p")).groupBy("p.first", "p.second").agg(F.count(F.lit(1)).alias("n")), "pairs")
+    total = F.lit(float(counts.agg(F.sum("n")).first()[0] or 0))
+    a, b, n = (F.col(c).cast("double") for c in ("a", "b", "n"))
+    more = n - a * b / total  # all four cells differ from what chance gives by as much
+
+    def cell(seen: Column, row: Column, column: Column, differs: Column) -> Column:
+        return F.when(seen > 0, seen * F.log1p(differs / (row * column / total))).otherwise(0.0)
+
+    score = 2 * (cell(n, a, b, more) + cell(a - n, a, total - b, -more)
+                 + cell(b - n, total - a, b, -more) + cell(total - a - b + n, total - a, total - b, more))
+    return (counts.join(counts.groupBy("first").agg(F.sum("n").alias("a")), "first")
+            .join(counts.groupBy("second").agg(F.sum("n").alias("b")), "second")
+            .where(more > 0).select("first", "second", "n", score.alias("score")).where(F.col("score") > least_score))
+
+
 def word_count_combined(df: DataFrame, text: Column | str = "line") -> DataFrame:
     """``word, n`` counted in two phases: per input partition, then per word.
 

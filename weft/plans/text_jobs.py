@@ -34,6 +34,13 @@ def word_count_job(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return counts
 
 
+def corpus_phrases_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """``first, second, n, score``: the two-word phrases of the corpus, written as Parquet; replaces what ``out_dir`` holds."""
+    out_dir = out_dir or scratch_path(spark, "phrases")
+    text_stats.phrases(_lines(spark, data_dir)).write.mode("overwrite").parquet(out_dir)
+    return spark.read.parquet(out_dir)
+
+
 def word_count_combined_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The word count with an explicit per-partition pre-aggregation; same rows."""
     return text_stats.word_count_combined(_lines(spark, data_dir))
@@ -201,3 +208,13 @@ TOP_WORDS_SQL = f"""
     ORDER BY n DESC, word
     LIMIT 100
 """
+PHRASES_SQL = """
+    WITH w AS (SELECT regexp_extract_all(line, '[A-Za-z0-9]+') AS w FROM text_lines),
+    spots AS (SELECT w, unnest(range(1, len(w))) AS i FROM w),
+    p AS (SELECT lower(w[i]) AS first, lower(w[i + 1]) AS second, count(*)::DOUBLE AS n FROM spots GROUP BY ALL),
+    m AS (SELECT *, sum(n) OVER (PARTITION BY first) AS a, sum(n) OVER (PARTITION BY second) AS b, sum(n) OVER () AS t FROM p),
+    cells AS (SELECT *, unnest([n, a - n, b - n, t - a - b + n]) AS o,
+                     unnest([a * b / t, a * (t - b) / t, (t - a) * b / t, (t - a) * (t - b) / t]) AS e FROM m)
+    SELECT first, second, n::BIGINT AS n, 2 * sum(CASE WHEN o > 0 THEN o * ln(o / e) ELSE 0 END) AS score
+    FROM cells WHERE n > a * b / t GROUP BY first, second, n HAVING score > 10.83
+"""
