@@ -169,7 +169,8 @@ def fit_votes(patterns: DataFrame) -> VoteModel:
     Rows without a pattern take no part.  An empty frame gives a model that
     keeps whatever no rule objects to.
     """
-    rows = patterns.toDF("pattern").groupBy("pattern").count().where("pattern is not null").collect()
+    # Nulls are left out here: a filter would move below the count and measure every text again.
+    rows = [r for r in patterns.toDF("pattern").groupBy("pattern").count().collect() if r["pattern"] is not None]
     names = patterns.schema[0].dataType.names
     return _estimate(names, sorted((tuple(map(int, r["pattern"])), int(r["count"])) for r in rows))
 
