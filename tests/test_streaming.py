@@ -140,3 +140,28 @@ def test_a_table_refuses_the_checkpoint_of_another_one(spark, scratch):
     ("local[4]", "file:/tmp/warehouse", "file:///", False)])
 def test_machine_local_folders(master, folder, default_fs, refused):
     assert machine_local(master, folder, default_fs) is refused
+
+
+def test_text_files_are_taken_in_once_with_every_line_in_its_place(spark, scratch):
+    folder, target, ck = f"{scratch}/files", *places(scratch, "lines")
+    os.makedirs(folder)
+    texts = {"a.txt": b"one\r\ntwo\rthree\n\n  \none\n" + b"".join(b"%d\n" % i for i in range(3000)), "b.txt": b"no end", "c.txt": b""}
+
+    def take_in(*names):
+        for name in names:
+            with open(f"{folder}/{name}", "wb") as f:
+                f.write(texts[name])
+        table = jobs.take_in_text_files(spark, folder, target, ck)
+        return sorted((os.path.basename(r.file_path), r.line_no, r.line) for r in table.collect())
+
+    def expected(*names):
+        return sorted((n, i, x.decode()) for n in names for i, x in enumerate(texts[n].splitlines(), 1))
+
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")  # many blocks in a file
+    try:
+        assert take_in("c.txt") == []
+        assert take_in("a.txt") == expected("a.txt")
+        assert take_in("b.txt") == expected("a.txt", "b.txt")
+        assert take_in() == expected("a.txt", "b.txt")
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")

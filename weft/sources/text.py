@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from weft.functions.keys import (
     KEYLESS_INT_KEY,
@@ -16,6 +17,7 @@ from weft.functions.keys import (
     split_first_tab,
 )
 from weft.functions.text import whitespace_tokens
+from weft.session import carry_folder, materialize
 
 # Separators of an edge-list line: runs of space, tab, CR or FF.
 EDGE_FIELD = r"[^ \t\r\f]+"
@@ -38,6 +40,22 @@ def read_text_files(
     return df.select(normalize_file_uri(F.col("_metadata.file_path")).alias("file_path"), F.col("value").alias("line"))
 
 
+def number_lines(lines: DataFrame) -> DataFrame:
+    """``file_path, line_no, line`` from a scan's ``file_path, block_start, line``; ``line_no`` counts from 1 in each file.
+
+    A large file is read in blocks, by several tasks.  The lines are written
+    once with their place in their task.  One row per block then tells how many
+    lines of the file come before it, so no task ever needs a whole file.
+    """
+    placed = materialize(lines.withColumn("at", F.monotonically_increasing_id()), "lines")
+    block = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = placed.groupBy("file_path", "block_start").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))
+    blocks = blocks.withColumn("before", F.coalesce(F.sum("n").over(block), F.lit(0)))
+    numbered = placed.join(blocks, ["file_path", "block_start"]).select(
+        "file_path", (F.col("before") + F.col("at") - F.col("first") + 1).alias("line_no"), "line")
+    return carry_folder(numbered, placed)
+
+
 def normalize_file_uri(path: Column) -> Column:
     """``file:///x`` as ``file:/x``, the form a scan's ``_metadata.file_path`` takes."""
     return F.regexp_replace(path, r"^file:///", "file:/")

@@ -22,10 +22,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from weft.operators.text_stats import words
-from weft.sources.text import parse_edge_lines
+from weft.session import release
+from weft.sources.text import number_lines, parse_edge_lines
 
 VERSION_PREFIX = "version="
 
@@ -193,3 +194,33 @@ def read_appended(spark: SparkSession, target: str, schema: StructType) -> DataF
     if not fs.exists(root):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(target)
+
+
+LINES = StructType([StructField("file_path", StringType()), StructField("line_no", LongType()), StructField("line", StringType())])
+
+
+def take_in_text_files(spark: SparkSession, folder: str, target: str, checkpoint: str, named_by: str | None = None) -> DataFrame:
+    """Add the files of ``folder`` that are new since the last run to the table of lines at ``target``, and return the table.
+
+    ``file_path, line_no, line``: a line ends at LF, CR or CR LF, and empty
+    lines count.  A file is named by its URI, or where every file has a
+    subfolder ``<named_by>=<name>`` of its own, by that name.  Files are taken in
+    whole and once: put them into the folder complete, and don't change them.
+    A run that was stopped repeats its last files in the same place.
+    """
+    root = target.rstrip("/")
+    reader = spark.readStream.option("maxFileAge", "36500d")  # an old file that arrives late is new all the same
+    if named_by:
+        reader = reader.schema(f"value string, `{named_by}` string")
+    name = F.col(named_by) if named_by else F.col("_metadata.file_path")
+    lines = reader.text(folder).select(
+        name.alias("file_path"), F.col("_metadata.file_block_start").alias("block_start"), F.col("value").alias("line"))
+
+    def save(batch: DataFrame, batch_id: int) -> None:
+        numbered = number_lines(batch)
+        numbered.write.mode("overwrite").parquet(f"{root}/{VERSION_PREFIX}{batch_id}")
+        release(numbered)
+
+    _run(lines.writeStream.foreachBatch(save).option("checkpointLocation", checkpoint).trigger(availableNow=True).start(), True)
+    written = _versions(spark, root).values()
+    return spark.read.schema(LINES).parquet(*written) if written else spark.createDataFrame([], LINES)
