@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 WORD_BPE = "word_bpe_49k.json"
 
 # What a worker's memory of known words may take, and what an entry takes besides its letters.
-MEMORY_BYTES, ENTRY_BYTES = 160 << 20, 170
+MEMORY_BYTES, ENTRY_BYTES = 64 << 20, 170
 
 # Punctuation that often closes a word.
 _MARKS = b".,;:!?#$%&*"
