@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 
 from weft.operators import algorithms as A
 from weft.operators import graph as G
+from weft.operators.distances import effective_diameter
 from weft.operators.sampling import bernoulli_sample
+from weft.operators.ties import neighbor_counts
 from weft.sources.generators import lognormal_graph
 from weft.sources.sinks import write_kv_text, write_text_lines
 from weft.sources.tables import read_table
 from weft.sources.text import parse_edge_lines
-from weft.session import materialize, scratch_path
+from weft.session import materialize, release, scratch_path
 
 log = logging.getLogger("weft")
 
@@ -121,6 +123,40 @@ def edge_list_triangles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.triangle_total(g.edges)
 
 
+def _largest(labels: DataFrame, edges: DataFrame) -> tuple[int, int]:
+    """Vertices of the largest component, and the edges inside; of equally large ones, that with the lowest label."""
+    top = labels.groupBy("component").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "component").first()
+    if top is None:
+        return 0, 0
+    inside = labels.where(F.col("component") == top["component"]).select("id")
+    for end in ("src", "dst"):
+        edges = edges.join(inside.withColumnRenamed("id", end), end, "left_semi")
+    return top["n"], edges.count()
+
+
+def edge_list_statistics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row that describes the graph: size, largest components, triangles, clustering and effective diameter.
+
+    ``clustering`` is the mean over all vertices of the share of a vertex's
+    pairs of neighbours that are joined, and ``effective_diameter`` the distance
+    within which 90% of all connected pairs lie (see
+    :func:`weft.operators.distances.effective_diameter` for its precision).
+    """
+    edges = materialize(edge_list_edges(spark, data_dir).select("src", "dst"), "edges")
+    vertices = materialize(edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct(), "vertices")
+    weak = materialize(A.connected_components(vertices, edges), "weak")
+    strong = materialize(A.strongly_connected_components(vertices, edges), "strong")
+    n = F.col("neighbors")
+    joined = F.when(n > 1, 2 * F.col("triangles") / (n * (n - 1))).otherwise(0.0)
+    corners, clustering = (A.triangle_counts(vertices, edges).join(neighbor_counts(vertices, edges), "id")
+                           .agg(F.coalesce(F.sum("triangles"), F.lit(0)), F.coalesce(F.avg(joined), F.lit(0.0))).first())
+    row = (vertices.count(), edges.count(), *_largest(weak, edges), *_largest(strong, edges), corners // 3, clustering,
+           effective_diameter(weak, edges))
+    release(edges, vertices, weak, strong)
+    return spark.createDataFrame([row], "vertices long, edges long, weak_vertices long, weak_edges long, strong_vertices long, "
+                                        "strong_edges long, triangles long, clustering double, effective_diameter long")
+
+
 def edge_list_sample_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                          seed: int | None = None) -> DataFrame:
     """``line_id, line`` of a random tenth of all raw lines, comments included.

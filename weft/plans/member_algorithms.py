@@ -12,8 +12,9 @@ from pyspark.sql.window import Window
 
 from weft.operators import algorithms as A
 from weft.operators import graph as G
-from weft.plans.member_graph import LINKS_SQL, VERTICES_SQL, member_graph, members
-from weft.session import materialize, scratch_path
+from weft.operators.growing import component_history
+from weft.plans.member_graph import LINKS_SQL, VERTICES_SQL, member_graph, member_links, members
+from weft.session import materialize, release, scratch_path
 
 RESET = 0.15
 TOL = 0.001
@@ -38,6 +39,21 @@ def member_core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.core_numbers(g.vertices, g.edges)
 
 
+def member_graph_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``month, new_links, links, vertices, components, largest``: how the linked members grew together.
+
+    One row per calendar month (UTC) in which a link was made, for all links made
+    up to its end.  ``largest`` counts the vertices of the largest component.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("created_at") / 86_400).cast("int"))
+    links = materialize(member_links(spark, data_dir).select(F.trunc(day, "month").alias("month"), "src", "dst"), "dated-links")
+    made = links.groupBy("month").agg(F.count(F.lit(1)).alias("new_links"))
+    so_far = F.sum("new_links").over(Window.orderBy("month"))  # over one row per month
+    history = materialize(made.withColumn("links", so_far).join(component_history(links, "month"), "month"), "history")
+    release(links)
+    return history
+
+
 def member_profile_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One row per vertex with its degrees, triangles, component and PageRank, written as Parquet.
 

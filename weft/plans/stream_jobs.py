@@ -13,12 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from weft.operators.growing import joined_components
 from weft.session import scratch_path
 from weft.sources.tables import SCHEMAS, read_stream_table
 from weft.streaming import jobs as S
 
 WORD_COUNT_SCHEMA = StructType([StructField("word", StringType()), StructField("n", LongType())])
 IN_DEGREE_SCHEMA = StructType([StructField("id", LongType()), StructField("degree", LongType())])
+COMPONENT_SCHEMA = StructType([StructField("id", LongType()), StructField("component", LongType())])
 EDGE_SCHEMA = StructType(
     [StructField("line_id", LongType()), StructField("src", LongType()), StructField("dst", LongType())]
 )
@@ -51,6 +53,18 @@ def streaming_in_degrees(spark: SparkSession, data_dir: str, target: str | None
     return S.read_merged(spark, target, IN_DEGREE_SCHEMA)
 
 
+def streaming_member_components(spark: SparkSession, data_dir: str, target: str | None = None,
+                                checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """``id, component``: the smallest id in each linked member's component, kept current as links arrive.
+
+    A batch compares only the components that its links join, so nothing starts over.
+    """
+    target, checkpoint = _places(spark, "stream-components", target, checkpoint)
+    links = read_stream_table(spark, data_dir, "member_links", max_files_per_trigger).select("src", "dst")
+    S.write_changes(links, target, checkpoint, schema=COMPONENT_SCHEMA, changes=joined_components)
+    return S.read_merged(spark, target, COMPONENT_SCHEMA)
+
+
 def streaming_link_upsert(spark: SparkSession, data_dir: str, target: str | None = None,
                           checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """The link table, one row per ``link_id``, merged from arriving links."""

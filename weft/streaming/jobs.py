@@ -19,13 +19,15 @@ so state is kept on local disk and in the checkpoint, not in executor memory.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from weft.operators.text_stats import words
-from weft.session import release
+from weft.session import materialize, release
 from weft.sources.text import number_lines, parse_edge_lines
 
 VERSION_PREFIX = "version="
@@ -131,9 +133,14 @@ def _versions(spark: SparkSession, folder: str) -> dict[int, str]:
 
 
 def write_changes(stream: DataFrame, target: str, checkpoint: str, compact_every: int = 20, available_now: bool = True,
-                  wait: bool = True) -> StreamingQuery:
+                  wait: bool = True, schema: StructType | None = None,
+                  changes: Callable[[DataFrame, DataFrame], DataFrame] | None = None) -> StreamingQuery:
     """Keep a running result at ``target``: after every batch, write only the rows that changed.
 
+    The stream itself gives the changed rows.  Or ``changes(result, batch)``
+    makes them from the result before the batch, which has ``schema``, and from
+    the batch; it returns a frame written by :func:`materialize`.
+
     They go to ``changes/version=<batch>``.  Every ``compact_every`` batches the
     whole result is written to ``whole/version=<batch>``, so a reader has few
     folders to merge.  A replayed batch overwrites its own folders and merges the
@@ -141,12 +148,20 @@ def write_changes(stream: DataFrame, target: str, checkpoint: str, compact_every
     removed at the next one, if this run wrote it.
     """
     spark, root = stream.sparkSession, target.rstrip("/")
-    key, schema = stream.columns[0], stream.schema
+    schema = schema or stream.schema
+    key = schema.names[0]
     written: list[tuple[int, str]] = []
 
     def save(batch: DataFrame, batch_id: int) -> None:
         path = f"{root}/changes/{VERSION_PREFIX}{batch_id}"
-        batch.write.mode("overwrite").parquet(path)
+        if changes is None:
+            batch.write.mode("overwrite").parquet(path)
+        else:
+            # Read back by the caller's session: a stream's own one plans without adaptive execution, which splits hubs.
+            arrived = materialize(batch, "arrived")
+            rows = changes(_merged(spark, root, schema, key, batch_id - 1), spark.read.schema(arrived.schema).parquet(*arrived.inputFiles()))
+            rows.write.mode("overwrite").parquet(path)
+            release(arrived, rows)
         written.append((batch_id, path))
         if (batch_id + 1) % compact_every:
             return
