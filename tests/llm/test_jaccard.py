@@ -10,6 +10,7 @@ import pytest
 from tests.llm.corpora import corpus, frame, sentence
 from weft.llm import jaccard
 from weft.llm.jaccard import keep_one_of_each, near_duplicates
+from weft.session import materialize
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -93,3 +94,21 @@ def test_every_link_is_counted(spark, monkeypatch, block_shingles):
             for i, a in enumerate(sets)}
     assert max(want.values()) > 3
     assert {r.id: r.n_links for r in near_duplicates(frame(spark, list(enumerate(texts)))).collect()} == want
+
+
+def test_a_set_goes_only_to_blocks_that_share_a_key_with_it(spark, monkeypatch):
+    rng = random.Random(6)
+    passages = [sentence(rng, 50, 10**6) for _ in range(61)]
+    texts = [f"{a} {b}" for a, b in zip(passages, passages[1:])]  # each half also stands in a neighbour: one long group, no links
+    moved = {}
+
+    def written(df, name="round", **options):
+        out = materialize(df, name, **options)
+        moved[name] = out.count() if name == "visits" else None
+        return out
+
+    monkeypatch.setattr(jaccard, "materialize", written)
+    monkeypatch.setattr(jaccard._links, "__defaults__", (300,))  # 20 blocks
+    found = near_duplicates(frame(spark, list(enumerate(texts)))).collect()
+    assert all(r.component_id == r.id and r.n_links == 0 for r in found)
+    assert 60 <= moved["visits"] <= 5 * 60

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from weft.llm.key_match import bucket_count, codes, in_matches, matched_keys
 from weft.llm.text_arrays import hashed_words, mix, slices
 from weft.operators.algorithms import connected_components
-from weft.session import carry_folder, materialize, release
+from weft.session import carry_folder, free_shuffles, materialize, release
 from weft.sources.tables import table_path
 
 _U = np.uint64
@@ -88,7 +88,7 @@ def _parts(hashes: np.ndarray, row: np.ndarray, sizes: np.ndarray, pct: int) ->
 
 
 def _set_table(docs: DataFrame, buckets: int, n: int, pct: int) -> DataFrame:
-    """Per row: ``id, n_shingles, d1, d2`` (a digest of the set) and, if it may have a link, ``keys, shingles``."""
+    """Written, per row: ``id, n_shingles, d1, d2`` (a digest of the set) and, if it may have a link, ``keys, shingles``."""
 
     def keys_of(batch: pa.RecordBatch):
         both = [p[:2] for p in _parts(*_shingles(batch.column("body"), n), pct)]
@@ -117,9 +117,14 @@ def _set_table(docs: DataFrame, buckets: int, n: int, pct: int) -> DataFrame:
                 + [pa.array(keys, pa.list_(pa.int64())), pa.array(sets, pa.list_(pa.int64()))],
                 ["id", "n_shingles", "d1", "d2", "keys", "shingles"])
 
-    found = matched_keys(docs, "id", "body", keys_of, buckets)
-    return (docs.join(found, docs["id"] == found["match_id"], "left").select("id", "body", "matches")
-            .mapInArrow(rows, "id long, n_shingles long, d1 long, d2 long, keys array<long>, shingles array<long>"))
+    found = materialize(matched_keys(docs, "id", "body", keys_of, buckets), "matches")
+    free_shuffles(docs.sparkSession)  # all keys, before all texts are exchanged
+    table = materialize(
+        docs.join(found, docs["id"] == found["match_id"], "left").select("id", "body", "matches")
+        .mapInArrow(rows, "id long, n_shingles long, d1 long, d2 long, keys array<long>, shingles array<long>"), "shingles")
+    release(found)
+    free_shuffles(docs.sparkSession)
+    return table
 
 
 def _linked(table: pa.Table, pct: int) -> pa.Table:
@@ -131,7 +136,9 @@ def _linked(table: pa.Table, pct: int) -> pa.Table:
 
     Common shingles are counted along the lists of who has each shingle, for
     one set of the first block against all sets of the second at a time.
+    Repeated rows of a set count once.
     """
+    table = table.take(np.unique(table.column("id").to_numpy(), return_index=True)[1])
     ids, sizes = table.column("id").to_numpy(), table.column("n_shingles").to_numpy()
     block, (i, j) = table.column("block").to_numpy(), (table.column(c)[0].as_py() for c in ("i", "j"))
     copies, links = table.column("copies").to_numpy(), np.zeros(len(ids), np.int64)
@@ -164,26 +171,38 @@ def _linked(table: pa.Table, pct: int) -> pa.Table:
                      "links": pa.array([*[0] * len(src), *links[some]], pa.int64())})
 
 
-def _links(sets: DataFrame, pct: int, block_shingles: int = 1_000_000) -> DataFrame:
+def _links(sets: DataFrame, shingles: DataFrame, pct: int, block_shingles: int = 1_000_000) -> DataFrame:
     """``id, component, links``: the sets connected by links, and how many documents with other sets each links with.
 
     Sets that share a key, directly or in steps, form a candidate group.  A
-    group is cut into blocks of bounded size, and every two blocks are compared
-    in a task of their own, so a large group is spread over many tasks.
+    large group is cut into blocks of bounded size, and two blocks are compared
+    in a task of their own.  Linked sets share a key, so a set goes only to the
+    blocks that have one of its keys.  Sets with the same least neighbour share
+    a block where they fit, which keeps those few: the rows that move grow with
+    the sets and not with their square.  ``shingles`` has the sets' contents and
+    is read only for this comparison.
     """
     keyed = materialize(sets.select("id", F.explode("keys").alias("key")), "keys")
     heads = materialize(keyed.groupBy("key").agg(F.min("id").alias("dst"), F.count("*").alias("n"))
                         .where("n > 1").select("key", "dst"), "heads")
-    near = keyed.join(heads, "key").select(F.col("id").alias("src"), "dst").where("src != dst").distinct()
+    near = materialize(keyed.join(heads, "key").select(F.col("id").alias("src"), "dst").distinct(), "near")
     groups = materialize(connected_components(sets.select("id"), near), "groups")
-    placed = groups.join(sets.select("id", "n_shingles"), "id")
-    blocks = materialize(placed.groupBy("component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("total"))
-                         .where("n > 1").select("component", F.ceil(F.col("total") / block_shingles).alias("blocks")), "blocks")
-    placed = materialize(groups.join(blocks, "component"), "placed")
+    least = near.groupBy(F.col("src").alias("id")).agg(F.min("dst").alias("least"))
+    placed = materialize(groups.join(sets.drop("keys"), "id").join(least, "id"), "grouped")
+    count = lambda share: F.ceil(F.sum("n_shingles") / (block_shingles * share))
+    blocks = materialize(placed.groupBy("component").agg(F.count("*").alias("n"), count(1).alias("blocks"))
+                         .where("n > 1").select("component", "blocks"), "blocks")
+    crowds = materialize(placed.groupBy("least").agg(count(0.25).alias("parts")), "crowds")
+    block = F.pmod(F.xxhash64("least", F.pmod(F.xxhash64("id"), "parts")), "blocks")
+    grouped, placed = placed, materialize(placed.join(blocks, "component").join(crowds, "least")
+                                          .withColumn("block", block).drop("least", "parts"), "placed")
+    held = keyed.join(placed.where("blocks > 1").select("id", "block"), "id")
+    found_in = held.select("key", F.col("block").alias("other")).distinct()
+    visits = held.join(found_in, "key").where("block != other").select("id", "other").distinct()
+    visits = visits.unionByName(placed.select("id", F.col("block").alias("other")))
     columns = ["id", "n_shingles", "copies", "shingles"]
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    rows = (sets.join(placed, "id").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
-            .select("component", *columns, "block", other)
+    visits = materialize(placed.join(visits, "id"), "visits")
+    rows = (shingles.join(visits, ["id", "n_shingles", "d1", "d2"])
             .select("component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block",
                     *columns))
     links = materialize(rows.groupBy("component", "i", "j").applyInArrow(
@@ -192,7 +211,7 @@ def _links(sets: DataFrame, pct: int, block_shingles: int = 1_000_000) -> DataFr
     labels = connected_components(sets.select("id"), pairs)
     labels = materialize(labels.join(counts, labels["id"] == counts["src"], "left")
                          .select("id", "component", F.coalesce("links", F.lit(0)).alias("links")), "components")
-    release(keyed, heads, groups, blocks, placed, links)
+    release(keyed, heads, near, groups, grouped, blocks, crowds, placed, visits, links)
     return labels
 
 
@@ -211,14 +230,13 @@ def near_duplicates(docs: DataFrame, n: int = 5, pct: int = 80, id_col: str = "d
     if not 80 <= pct <= 100:
         raise ValueError(f"pct must lie between 80 and 100, not at {pct}")
     plain = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text).alias("body"))
-    table = materialize(_set_table(plain, bucket_count(docs, text), n, pct), "shingles")
+    table = _set_table(plain, bucket_count(docs, text), n, pct)
     digest = ["n_shingles", "d1", "d2"]
     able = table.where("keys is not null and id is not null")
     classes = materialize(able.groupBy(*digest).agg(F.min("id").alias("class"), F.count("*").alias("copies")), "classes")
     heads = classes.select(F.col("class").alias("id"), *digest, "copies")
-    sets = materialize(able.join(heads, ["id", *digest]).dropDuplicates(["id"])
-                       .select("id", "n_shingles", "copies", "keys", "shingles"), "sets")
-    labels = _links(sets, pct)
+    sets = materialize(able.select("id", *digest, "keys").join(heads, ["id", *digest]).dropDuplicates(["id"]), "sets")
+    labels = _links(sets, able.select("id", *digest, "shingles"), pct)
     named = materialize(classes.join(labels, classes["class"] == labels["id"])
                         .select(*digest, "component", (F.col("links") + F.col("copies") - 1).alias("links")), "named")
     release(sets, classes)
