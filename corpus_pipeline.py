@@ -14,7 +14,7 @@ from weft.llm.jaccard import keep_one_of_each
 from weft.llm.packing import pack_documents
 from weft.llm.quality import keep_good_documents
 from weft.llm.repeats import remove_repeats
-from weft.session import materialize, release
+from weft.session import free_shuffles, materialize, release
 from weft.sources.tables import table_path
 
 
@@ -58,4 +58,5 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     for _, stage in STAGES:
         previous, docs = docs, materialize(stage(spark, docs, data_dir), "stage")
         release(previous)
+        free_shuffles(spark)
     return docs
