@@ -81,6 +81,19 @@ def test_bucketed_join_has_no_exchange(spark, sf0001):
     assert "Exchange" not in plan
 
 
+def test_hot_keys_are_joined_in_pieces(spark, monkeypatch):
+    monkeypatch.setattr(joins, "PIECE_PAIRS", 50)
+    left = spark.createDataFrame([("hot", f"l{i}") for i in range(20)] + [("a", "x"), ("a", None)], "key string, value string")
+    right = spark.createDataFrame([("hot", f"r{i}") for i in range(15)] + [("b", "y")], "key string, value string")
+    want = sorted([("hot", f"l{i}", f"r{j}") for i in range(20) for j in range(15)] + [("a", "x", ""), ("a", "", ""), ("b", "", "y")])
+    for join in (joins.outer_join_kv, joins.bucketed_outer_join):
+        joined = join(left, right)
+        assert sorted((r.key, r.left_value or "", r.right_value or "") for r in joined.collect()) == want
+        assert "FullOuter" not in joined._jdf.queryExecution().executedPlan().toString()
+    hot = joined.where("key = 'hot'").groupBy(F.spark_partition_id()).count().collect()
+    assert len(hot) > 3 and max(r["count"] for r in hot) < 150
+
+
 def test_grouped_output(spark, sf001, scratch):
     out = os.path.join(scratch, "groups")
     pj.secondary_sort_text_job(spark, sf001, out, os.path.join(scratch, "q"))
