@@ -94,6 +94,15 @@ def test_hot_keys_are_joined_in_pieces(spark, monkeypatch):
     assert len(hot) > 3 and max(r["count"] for r in hot) < 150
 
 
+def test_joined_text_reads_back_and_is_small(spark, sf001, scratch):
+    joined = kj.outer_join_job(spark, sf001, scratch)
+    lines = spark.read.text(scratch)
+    assert lines.count() == joined.count()
+    assert lines.exceptAll(joined.select(F.concat_ws("\t", "key", "tuple"))).isEmpty()
+    size = sum(os.path.getsize(os.path.join(scratch, f)) for f in os.listdir(scratch))
+    assert size < 0.5 * lines.agg(F.sum(F.length("value") + 1)).first()[0]
+
+
 def test_grouped_output(spark, sf001, scratch):
     out = os.path.join(scratch, "groups")
     pj.secondary_sort_text_job(spark, sf001, out, os.path.join(scratch, "q"))
