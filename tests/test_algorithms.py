@@ -351,3 +351,11 @@ def test_member_textbook_personalized_pagerank_matches_python_model(spark, data_
     got = {r.id: r.rank for r in ma.member_textbook_personalized_pagerank(spark, data_dir).collect()}
     assert got.keys() == set(ids)
     assert all(got[k] == pytest.approx(rank.get(k, 0.0), rel=1e-9, abs=1e-12) for k in ids)
+
+
+def test_component_steps_send_nothing_through_the_driver(spark):
+    pairs = spark.createDataFrame([(2, 1), (3, 2)], "hi long, lo long")
+    least_nb, least_lo = spark.createDataFrame([(1, 2)], "u long, m long"), spark.createDataFrame([(2, 1), (3, 2)], "hi long, m long")
+    for step in (A._large_star(pairs, least_nb), A._small_star(pairs, least_lo)):
+        plan = step._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
