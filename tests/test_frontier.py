@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -94,6 +95,14 @@ def cores(ids, pairs):
     return {(i, len(near[i]), core[i]) for i in ids}
 
 
+def test_falls_along_a_path_settle_in_one_round():
+    ways = [(i, j) for i in range(40) for j in (i - 1, i + 1) if 0 <= j < 40]
+    degree = [1, *[2] * 38, 1]
+    block = {"id": [i for i, _ in ways], "dst": [j for _, j in ways], "near": [degree[j] for _, j in ways]}
+    block["value"] = block["deg"] = [degree[i] for i in block["id"]]
+    assert A._settler()(pa.table(block)).to_pydict() == {"id": [*range(1, 39)], "value": [1] * 38, "deg": [2] * 38}
+
+
 def test_core_numbers_equal_peeling(spark):
     rng = random.Random(6)
     pairs = [(int(40 * rng.random() ** 2), rng.randrange(40)) for _ in range(220)] + [(k, k + 1) for k in range(40, 52)] + [(55, 55)]
