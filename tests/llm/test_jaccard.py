@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import corpus, frame, sentence
 from weft.llm import jaccard
 from weft.llm.jaccard import keep_one_of_each, near_duplicates
+from weft.llm.text_arrays import slices
 from weft.session import materialize
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -100,9 +103,10 @@ def test_a_set_goes_only_to_blocks_that_share_a_key_with_it(spark, monkeypatch):
     rng = random.Random(6)
     passages = [sentence(rng, 50, 10**6) for _ in range(61)]
     texts = [f"{a} {b}" for a, b in zip(passages, passages[1:])]  # each half also stands in a neighbour: one long group, no links
-    moved = {}
+    moved, sources = {}, {}
 
     def written(df, name="round", **options):
+        sources[name] = {re.search(r"/(\w+)-[0-9a-f]{32}/", f)[1] for f in df.inputFiles()}
         out = materialize(df, name, **options)
         moved[name] = out.count() if name == "visits" else None
         return out
@@ -112,3 +116,16 @@ def test_a_set_goes_only_to_blocks_that_share_a_key_with_it(spark, monkeypatch):
     found = near_duplicates(frame(spark, list(enumerate(texts)))).collect()
     assert all(r.component_id == r.id and r.n_links == 0 for r in found)
     assert 60 <= moved["visits"] <= 5 * 60
+    assert "near" in sources["visits"] and "keys" not in sources["visits"]  # a set has far more keys than neighbours
+
+
+def test_hashing_takes_little_memory_however_much_text_a_task_has():
+    texts = pa.array([" ".join(f"w{i * k}" for i in range(2000)) for k in range(400)])
+    tracemalloc.start()
+    try:
+        for part in slices([pa.record_batch({"body": texts})], "body"):
+            jaccard._shingles(part.column("body"), 5)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 70 << 20, peak

@@ -176,10 +176,11 @@ def _links(sets: DataFrame, shingles: DataFrame, pct: int, block_shingles: int =
 
     Sets that share a key, directly or in steps, form a candidate group.  A
     large group is cut into blocks of bounded size, and two blocks are compared
-    in a task of their own.  Linked sets share a key, so a set goes only to the
-    blocks that have one of its keys.  Sets with the same least neighbour share
-    a block where they fit, which keeps those few: the rows that move grow with
-    the sets and not with their square.  ``shingles`` has the sets' contents and
+    in a task of their own.  Linked sets share a key, and with it the least set
+    that has the key, so a set goes only to the blocks that know one of its
+    least sets.  Those are far fewer than its keys.  Sets with the same least
+    neighbour share a block where they fit, which keeps the blocks few: the
+    rows that move grow with the sets and not with their square.  ``shingles`` has the sets' contents and
     is read only for this comparison.
     """
     keyed = materialize(sets.select("id", F.explode("keys").alias("key")), "keys")
@@ -196,9 +197,9 @@ def _links(sets: DataFrame, shingles: DataFrame, pct: int, block_shingles: int =
     block = F.pmod(F.xxhash64("least", F.pmod(F.xxhash64("id"), "parts")), "blocks")
     grouped, placed = placed, materialize(placed.join(blocks, "component").join(crowds, "least")
                                           .withColumn("block", block).drop("least", "parts"), "placed")
-    held = keyed.join(placed.where("blocks > 1").select("id", "block"), "id")
-    found_in = held.select("key", F.col("block").alias("other")).distinct()
-    visits = held.join(found_in, "key").where("block != other").select("id", "other").distinct()
+    held = near.join(placed.where("blocks > 1").select(F.col("id").alias("src"), "block"), "src")
+    found_in = held.select("dst", F.col("block").alias("other")).distinct()
+    visits = held.join(found_in, "dst").where("block != other").select(F.col("src").alias("id"), "other").distinct()
     visits = visits.unionByName(placed.select("id", F.col("block").alias("other")))
     columns = ["id", "n_shingles", "copies", "shingles"]
     visits = materialize(placed.join(visits, "id"), "visits")

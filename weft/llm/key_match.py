@@ -137,7 +137,7 @@ def matched_keys(docs: DataFrame, id_col: str, text: str, keys_of: KeysOf, bucke
             anchor = np.ones(len(key), bool) if anchor is None else anchor
             held.append((key[known], ids.fill_null(0).to_numpy()[row[known]].astype(np.int64), anchor[known]))
             size += len(key)
-            if size > 2_000_000:
+            if size > 1_000_000:
                 yield from flush()
                 held, size = [], 0
         if size:

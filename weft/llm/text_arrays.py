@@ -150,7 +150,7 @@ def window_hashes(data: np.ndarray, size: int) -> np.ndarray:
     return _range_hashes(_BYTE_CODES[data], _byte_powers, at, at + size)
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str, most_bytes: int = 3 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterable[pa.RecordBatch], column: str, most_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each holds about ``most_bytes`` of text, and one row at least."""
     for batch in batches:
         if not batch.num_rows:
