@@ -12,6 +12,7 @@ from tests.llm.corpora import corpus, frame
 from weft.llm import suffixes
 from weft.llm.key_match import codes
 from weft.llm.suffixes import excerpt_rows, frequent_anchors, remove_repeated_bytes, sorted_classes
+from weft.session import materialize
 
 
 @pytest.mark.parametrize("length", [5, 16, 40])
@@ -49,6 +50,22 @@ def test_matches_a_search_of_all_windows(spark, window, seed):
     assert got == searched(rows, window)
 
 
+def test_excerpts_are_exchanged_in_passes_and_deleted(spark, monkeypatch):
+    written = []
+
+    def materialized(df, name="round", **options):
+        out = materialize(df, name, **options)
+        written.append((name, out.count(), out))
+        return out
+
+    monkeypatch.setattr(suffixes, "materialize", materialized)
+    out = remove_repeated_bytes(frame(spark, corpus(1, 60)))
+    assert sum(r.n_removed or 0 for r in out.collect()) > 0
+    passes = [n for name, n, _ in written if name == "repeats"]
+    assert len(passes) == suffixes.PASSES > 1 and all(passes)
+    assert [name for name, _, df in written if getattr(df, "_weft_written_path")] == ["ranges"]  # which the result reads
+
+
 def test_odd_tables(spark):
     assert remove_repeated_bytes(frame(spark, [])).count() == 0
     out = remove_repeated_bytes(frame(spark, [(None, "x" * 300), (None, None), (2, "x" * 100)]))

@@ -12,6 +12,10 @@ surroundings, would outgrow that task.  A sample of the texts tells which
 anchors these are.  Their excerpts are cut into single windows, which meet by
 the hash of the whole window: equal ones still in one task, others anywhere.
 
+Excerpts overlap, and in a corpus full of copies they outweigh the texts.  So
+they are written first, in the order of the texts, where compression takes the
+overlap out again.  Then they are exchanged in a few passes, one at a time.
+
 Where excerpts meet, the suffixes that start the windows are sorted deep-shallow: by their
 first bytes as machine words, and where those are equal, by a blind trie, which
 looks at a few bits of a suffix to find its neighbour and at the rest once.
@@ -20,6 +24,7 @@ looks at a few bits of a suffix to find its neighbour and at the rest once.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -29,12 +34,14 @@ from pyspark.sql import functions as F
 
 from weft.llm.key_match import bucket_count, by_document, codes, free_name, in_matches, matched_keys
 from weft.llm.text_arrays import mix, slices, text_bytes, window_hashes
+from weft.session import carry_folder, free_shuffles, materialize, release
 from weft.sources.tables import table_path
 
 _U = np.uint64
 SHALLOW = 16
 # An anchor with more windows than this in the corpus is frequent, judged by one text in so many.
 MOST_WINDOWS, SAMPLED = 1 << 16, 16
+PASSES = 2
 
 
 class BlindTrie:
@@ -253,16 +260,25 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 100, id_col: str = "doc
         return key, row, None
 
     def joined(frame: DataFrame, found: DataFrame) -> DataFrame:
-        """Both joins exchange the texts the same way, so Spark does it once."""
         found = found.select(F.col("match_id").alias(match_id), F.col("matches").alias(matches_col))
         return frame.join(found, frame[id_col] == found[match_id], "left")
 
     plain = docs.select(id_col, text)
-    rows = excerpt_rows(
-        joined(plain, matched_keys(plain, id_col, text, anchors, buckets)).select(id_col, text, matches_col),
-        window, buckets, frequent_anchors(plain, text, window), id_col, text, matches_col)
-    ranges = (rows.groupBy("bucket").applyInArrow(lambda t: _repeated(t, window), "match_id long, matches binary")
-              .groupBy("match_id").agg(F.listagg("matches").alias("matches")))
+    often = frequent_anchors(plain, text, window)
+    shared = materialize(matched_keys(plain, id_col, text, anchors, buckets), "matches", compression="zstd")
+    free_shuffles(docs.sparkSession)  # all keys, before all texts are exchanged
+    excerpts = materialize(excerpt_rows(joined(plain, shared).select(id_col, text, matches_col), window, buckets, often, id_col,
+                                        text, matches_col), "excerpts", compression="zstd")
+    release(shared)
+    parts = []
+    for turn in range(PASSES):
+        free_shuffles(docs.sparkSession)  # the texts, or the excerpts of the pass before
+        parts.append(materialize(excerpts.where(F.col("bucket") % PASSES == turn).groupBy("bucket").applyInArrow(
+            lambda t: _repeated(t, window), "match_id long, matches binary"), "repeats", compression="zstd"))
+    release(excerpts)
+    ranges = materialize(reduce(DataFrame.unionByName, parts).groupBy("match_id").agg(F.listagg("matches").alias("matches")),
+                         "ranges", compression="zstd")
+    release(*parts)
 
     @F.pandas_udf("kept binary, n_removed long, n_spans long")
     def cut(texts: pd.Series, matches: pd.Series) -> pd.DataFrame:
@@ -280,10 +296,11 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 100, id_col: str = "doc
         return pd.DataFrame(out, columns=["kept", "n_removed", "n_spans"])
 
     others = [c for c in docs.columns if c not in ("kept", "n_removed", "n_spans")]
-    return (joined(docs, ranges)
-            .withColumn(done, cut(F.when(F.col(matches_col).isNotNull(), F.col(text)), matches_col))
-            .select(*others, F.coalesce(f"{done}.kept", F.encode(F.coalesce(text, F.lit("")), "UTF-8")).alias("kept"),
-                    f"{done}.n_removed", f"{done}.n_spans"))
+    out = (joined(docs, ranges)
+           .withColumn(done, cut(F.when(F.col(matches_col).isNotNull(), F.col(text)), matches_col))
+           .select(*others, F.coalesce(f"{done}.kept", F.encode(F.coalesce(text, F.lit("")), "UTF-8")).alias("kept"),
+                   f"{done}.n_removed", f"{done}.n_spans"))
+    return carry_folder(out, ranges)
 
 
 def documents_without_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
