@@ -173,3 +173,10 @@ def test_lognormal_degree_histogram_covers_every_vertex(spark, sf0001):
     assert sum(hist.values()) == n and all(0 <= d < n for d in hist)
     degrees = generators.lognormal_out_degrees(spark, n).collect()
     assert hist == dict(collections.Counter(r.degree for r in degrees))
+
+
+def test_a_loop_s_graph_is_read_from_its_written_ends(spark, sf0001):
+    g, plain = ej.written_edge_list_graph(spark, sf0001), ej.edge_list_graph(spark, sf0001)
+    for written, parsed in ((g.vertices, plain.vertices), (g.edges, plain.edges.select("src", "dst"))):
+        assert not any("edge_lines" in f for f in written.inputFiles())
+        assert sorted(written.collect()) == sorted(parsed.collect())

@@ -33,6 +33,14 @@ def test_a_hub_s_edges_span_several_partitions(spark):
     index.close()
 
 
+def test_a_round_sorts_and_sends_only_its_own_vertices(spark):
+    index = EdgeIndex(spark.range(1000).select(F.col("id").alias("src"), (F.col("id") % 7).alias("dst")), "src")
+    plan = index.meet(materialize(spark.range(5)))._jdf.queryExecution().executedPlan().toString().split("InMemoryTableScan")[0]
+    assert "BroadcastHashJoin" not in plan and plan.count("Sort [") == 1
+    assert index.edges.rdd.getNumPartitions() == 2 * spark.sparkContext.defaultParallelism
+    index.close()
+
+
 def test_ranks_and_labels_are_the_same_with_split_hubs(spark, monkeypatch):
     rng = random.Random(2)
     rows = [(0, rng.randrange(40)) for _ in range(90)] + [(rng.randrange(40), rng.randrange(40)) for _ in range(60)]
