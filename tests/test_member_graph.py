@@ -128,3 +128,11 @@ def test_apply_scores_writes_vertex_table(spark, sf0001, scratch):
     result = mg.apply_score_updates(spark, sf0001, out)
     written = spark.read.parquet(out)
     assert written.count() == result.count() == mg.member_graph_build(spark, sf0001).count()
+
+
+def test_a_loop_s_graph_is_the_member_graph_without_a_broadcast(spark, sf0001):
+    plain, g = mg.member_graph(spark, sf0001), mg.written_member_graph(spark, sf0001)
+    assert "BroadcastHashJoin" not in plain.vertices._jdf.queryExecution().executedPlan().toString()
+    assert sorted(g.vertices.collect()) == sorted(plain.vertices.select("id", "is_member").collect())
+    assert sorted(g.edges.collect()) == sorted(plain.edges.select("src", "dst").collect())
+    assert not any("member_links" in f for f in g.edges.inputFiles())

@@ -13,7 +13,7 @@ from pyspark.sql.window import Window
 from weft.operators import algorithms as A
 from weft.operators import graph as G
 from weft.operators.growing import component_history
-from weft.plans.member_graph import LINKS_SQL, VERTICES_SQL, member_graph, member_links, members
+from weft.plans.member_graph import LINKS_SQL, VERTICES_SQL, member_graph, member_links, members, written_member_graph
 from weft.session import materialize, release, scratch_path
 
 RESET = 0.15
@@ -23,8 +23,10 @@ PERSONALIZED_SOURCE = 1
 
 def member_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """``id, rank``: unnormalised PageRank, reset 0.15, tolerance 0.001."""
-    g = member_graph(spark, data_dir)
-    return A.pagerank(g.vertices, g.edges, TOL, RESET)
+    g = written_member_graph(spark, data_dir)
+    ranks = A.pagerank(g.vertices, g.edges, TOL, RESET)
+    release(g.edges)
+    return ranks
 
 
 def member_personalized_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,8 +61,7 @@ def member_profile_job(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     Replaces what ``out_dir`` holds, so that a daily run can keep its place.
     """
-    g = member_graph(spark, data_dir)
-    g = G.Graph(materialize(g.vertices.select("id", "is_member"), "vertices"), materialize(g.edges.select("src", "dst"), "edges"))
+    g = written_member_graph(spark, data_dir)
     components = materialize(A.connected_components(g.vertices, g.edges), "components")
     profile = (g.vertices
                .join(G.in_degrees(g.edges).withColumnRenamed("degree", "in_degree"), "id", "left")
@@ -123,8 +124,10 @@ def max_reachable_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def member_connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """``id, component``: lowest id of each vertex's component, ignoring direction."""
-    g = member_graph(spark, data_dir)
-    return A.connected_components(g.vertices, g.edges)
+    g = written_member_graph(spark, data_dir)
+    components = A.connected_components(g.vertices, g.edges)
+    release(g.edges)
+    return components
 
 
 def member_component_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,21 +140,24 @@ def components_masked_to_known(spark: SparkSession, data_dir: str) -> DataFrame:
     """``id, component``: labels from the whole graph, kept for members only."""
     cc = member_connected_components(spark, data_dir)
     known = members(spark, data_dir).select("id")
-    return cc.join(known, "id", "left_semi")
+    return cc.join(known.hint("merge"), "id", "left_semi")  # all ids are too many to broadcast
 
 
 def member_strong_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """``id, component``: lowest id of each vertex's strongly connected component."""
-    g = member_graph(spark, data_dir)
-    return A.strongly_connected_components(g.vertices, g.edges)
+    g = written_member_graph(spark, data_dir)
+    components = A.strongly_connected_components(g.vertices, g.edges)
+    release(g.edges)
+    return components
 
 
 def strong_components_per_weak(spark: SparkSession, data_dir: str) -> DataFrame:
     """``component, size, strong``: each connected component's size and strong-component count."""
-    g = member_graph(spark, data_dir)
+    g = written_member_graph(spark, data_dir)
     weak = A.connected_components(g.vertices, g.edges)
     strong = A.strongly_connected_components(g.vertices, g.edges).withColumnRenamed("component", "scc")
-    both = weak.join(strong, "id")
+    release(g.edges)
+    both = weak.join(strong.hint("merge"), "id")
     return both.groupBy("component").agg(
         F.count(F.lit(1)).alias("size"), F.count_distinct("scc").alias("strong"))
 

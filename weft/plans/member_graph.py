@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from weft.operators import graph as G
 from weft.operators.sampling import seeded_split
-from weft.session import scratch_path
+from weft.session import materialize, scratch_path
 from weft.sources.tables import read_table
 
 MISSING_ROLE = "Missing"
@@ -44,6 +44,13 @@ def member_graph(spark: SparkSession, data_dir: str) -> G.Graph:
     )
 
 
+def written_member_graph(spark: SparkSession, data_dir: str) -> G.Graph:
+    """:func:`member_graph` with ``id, is_member`` and ``src, dst`` only, written once, for loops that read it often."""
+    links = materialize(member_links(spark, data_dir).select("src", "dst"), "edges")
+    g = G.build_graph(members(spark, data_dir).select("id"), links, known_flag="is_member")
+    return G.Graph(materialize(g.vertices, "vertices"), links)
+
+
 def member_graph_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """``id, name, age, role, score, is_member``: the vertex table."""
     return member_graph(spark, data_dir).vertices
