@@ -41,6 +41,21 @@ def test_a_round_sorts_and_sends_only_its_own_vertices(spark):
     index.close()
 
 
+def test_no_step_of_strong_components_broadcasts_its_labels(spark, monkeypatch):
+    plans = []
+
+    def seen(df, *args, **kwargs):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return written(df, *args, **kwargs)
+
+    written = A.materialize_observed
+    monkeypatch.setattr(A, "materialize_observed", seen)
+    e = spark.createDataFrame([(1, 2), (2, 3), (3, 1), (3, 4)], "src long, dst long")
+    assert as_map(A.strongly_connected_components(spark.range(1, 5), e)) == {1: 1, 2: 1, 3: 1, 4: 4}
+    labels = [p for p in plans if "changed" in p]
+    assert labels and not any("BroadcastHashJoin" in p for p in labels)
+
+
 def test_ranks_and_labels_are_the_same_with_split_hubs(spark, monkeypatch):
     rng = random.Random(2)
     rows = [(0, rng.randrange(40)) for _ in range(90)] + [(rng.randrange(40), rng.randrange(40)) for _ in range(60)]
