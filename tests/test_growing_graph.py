@@ -9,7 +9,7 @@ import random
 
 import pytest
 
-from weft.operators import distances
+from weft.operators import distances, growing
 from weft.operators.algorithms import connected_components
 from weft.operators.growing import component_history, joined_components
 from weft.plans import edge_list_jobs, member_algorithms, stream_jobs
@@ -116,3 +116,17 @@ def test_statistics_of_a_small_graph(spark, scratch):
 def test_statistics_without_edges(spark, scratch):
     spark.createDataFrame([(1, "f", "# nothing")], SCHEMAS["edge_lines"]).write.parquet(os.path.join(scratch, "edge_lines.parquet"))
     assert set(edge_list_jobs.edge_list_statistics_job(spark, scratch).first()) == {0}
+
+
+def test_no_labels_are_broadcast_when_edges_arrive(spark, monkeypatch):
+    plans, written = [], growing.materialize
+
+    def seen(df, *args, **kwargs):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return written(df, *args, **kwargs)
+
+    monkeypatch.setattr(growing, "materialize", seen)
+    known = spark.createDataFrame([(1, 1), (2, 1), (5, 5), (6, 5)], "id long, component long")
+    changed = joined_components(known, spark.createDataFrame([(2, 6), (7, 8)], EDGES))
+    assert {r["id"]: r["component"] for r in changed.collect()} == {5: 1, 6: 1, 7: 7, 8: 7}
+    assert plans and not any("BroadcastHashJoin" in p for p in plans)

@@ -17,19 +17,20 @@ def joined_components(components: DataFrame, edges: DataFrame) -> DataFrame:
     id in each one's component.  Direction, loops and repeated edges don't
     matter.  Only the labels that the new edges join are compared, as a small
     graph of their own, so the loop's work follows the new edges and not the
-    graph.  The result is written once.
+    graph.  The result is written once.  No table is broadcast, as many new
+    edges join many labels.
     """
     ends = materialize(
-        edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct().join(components, "id", "left")
+        edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct().join(components.hint("merge"), "id", "left")
         .select("id", F.coalesce("component", "id").alias("label"), F.col("component").isNull().alias("is_new")), "ends")
-    at = lambda end: ends.select(F.col("id").alias(end), F.col("label").alias(f"_{end}"))
+    at = lambda end: ends.select(F.col("id").alias(end), F.col("label").alias(f"_{end}")).hint("merge")
     joins = materialize(edges.select("src", "dst").join(at("src"), "src").join(at("dst"), "dst").where("_src != _dst")
                         .select(F.col("_src").alias("src"), F.col("_dst").alias("dst")).distinct(), "joins")
     labels = joins.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
     lower = materialize(connected_components(labels, joins).where("id != component")
                         .select(F.col("id").alias("label"), F.col("component").alias("_lower")), "lower-labels")
-    moved = components.select("id", F.col("component").alias("label")).join(lower, "label").select("id", F.col("_lower").alias("component"))
-    fresh = ends.where("is_new").join(lower, "label", "left").select("id", F.coalesce("_lower", "label").alias("component"))
+    moved = components.select("id", F.col("component").alias("label")).join(lower.hint("merge"), "label").select("id", F.col("_lower").alias("component"))
+    fresh = ends.where("is_new").join(lower.hint("merge"), "label", "left").select("id", F.coalesce("_lower", "label").alias("component"))
     changed = materialize(moved.unionByName(fresh), "components")
     release(ends, joins, lower)
     return changed
