@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weft.operators.algorithms import connected_components
-from weft.operators.frontier import Versions
-from weft.session import carry_folder, materialize, release
+from weft.session import materialize, release
 
 
 def joined_components(components: DataFrame, edges: DataFrame) -> DataFrame:
@@ -46,13 +45,16 @@ def component_history(edges: DataFrame, period: str) -> DataFrame:
     spark = edges.sparkSession
     # Sorted by period, so that each period reads only its own part of the files.
     dated = materialize(edges.select(period, "src", "dst").repartitionByRange(period, "src", "dst").sortWithinPartitions(period), "dated-edges")
-    known = Versions(spark.createDataFrame([], "id long, value long"))
+    known = spark.createDataFrame([], "id long, component long")
     rows = []
     for (now,) in dated.select(period).distinct().orderBy(period).collect():
-        changed = joined_components(known.current().withColumnRenamed("value", "component"), dated.where(F.col(period) == F.lit(now)))
-        known.put(carry_folder(changed.withColumnRenamed("component", "value"), changed))
-        sizes = known.current().groupBy("value").agg(F.count(F.lit(1)).alias("n"))
+        changed = joined_components(known, dated.where(F.col(period) == F.lit(now)))
+        same = known.join(changed.select("id").hint("merge"), "id", "left_anti")
+        after = materialize(same.unionByName(changed), "components")
+        release(known, changed)
+        known = after
+        sizes = known.groupBy("component").agg(F.count(F.lit(1)).alias("n"))
         rows.append((now, *sizes.agg(F.sum("n"), F.count("n"), F.max("n")).first()))
-    release(dated, known.close())
+    release(dated, known)
     kind = dated.schema[period].dataType.simpleString()
     return spark.createDataFrame(rows, f"`{period}` {kind}, vertices long, components long, largest long")
