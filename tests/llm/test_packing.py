@@ -28,6 +28,16 @@ def test_remembered_words_give_the_ids_of_the_whole_text(name):
         assert [np.frombuffer(b, encode.dtype).tolist() for b in encode(texts)] == whole_text_ids(texts, name)
 
 
+def test_a_word_that_comes_up_again_stays_in_a_full_memory():
+    encode = TextEncoder(read_tokenizer(None), most_bytes=50_000)
+    learn, learned = encode._learn, []
+    encode._learn = lambda fresh: (learned.extend(fresh), learn(fresh))
+    rng = random.Random(4)
+    texts = ["often " + "".join(rng.choices("abcdefgh", k=9)) + " " + sentence(rng, 20, 10**6) for _ in range(300)]
+    assert [np.frombuffer(encode([t])[0], encode.dtype).tolist() for t in texts] == whole_text_ids(texts)
+    assert learned.count(b"often") == 1 and len(encode._words) + len(encode._older) < len(learned)
+
+
 def test_the_tree_places_like_a_plain_first_fit_decreasing():
     lengths = np.array([random.Random(1).randrange(1, 101) for _ in range(500)])
     room, want = [], {}

@@ -34,8 +34,10 @@ class TextEncoder:
 
     A tokenizer that drops white space gives a text the ids of its words, one
     after the other.  Most words of a corpus are repeats, so looking them up
-    saves nearly all of the work.  The memory is emptied once it takes about
-    ``most_bytes``, so sentences written without spaces can't fill a worker.
+    saves nearly all of the work.  The memory takes about ``most_bytes``, so
+    sentences written without spaces can't fill a worker.  It has two halves:
+    once the newer one is full, the older is dropped, and with it the words that
+    did not come up again in the meantime.
 
     New words are taken apart further where the tokenizer allows it: letters in
     lower case, then closing punctuation.  Words of letters are encoded many at
@@ -50,6 +52,7 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self._words: dict[bytes, bytes] = {}
+        self._older: dict[bytes, bytes] = {}
         self._most, self._taken = most_bytes, 0
         apart = [i for part in ("ab", "c.", "D") for i in self._ids([part])[0]]
         self._by_word = self._ids([" ab \n\tc.  \r\x0b\x0cD\n"])[0] == apart
@@ -107,11 +110,15 @@ class TextEncoder:
         used = split.flatten().dictionary_encode()
         distinct = used.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
         which = used.indices.to_numpy()
-        if self._taken > self._most:
-            self._words.clear()
-            self._taken = 0
+        if 2 * self._taken > self._most:
+            self._older, self._words, self._taken = self._words, {}, 0
         words = self._words
         found = list(map(words.get, distinct))  # one look-up per word: with a large memory each takes its time
+        if self._older and None in found:
+            again = {w: self._older[w] for w, ids in zip(distinct, found) if ids is None and w in self._older}
+            words.update(again)
+            self._taken += len(again) * ENTRY_BYTES + 3 * sum(map(len, again))
+            found = [again.get(w) if ids is None else ids for w, ids in zip(distinct, found)]
         if None in found:
             self._learn({w for w, ids in zip(distinct, found) if ids is None})
             found = [words[w] if ids is None else ids for w, ids in zip(distinct, found)]
